@@ -70,3 +70,22 @@ def price_vs_rating(spark: SparkSession, folder: str) -> DataFrame:
 
 def session_time_rollup(spark: SparkSession, folder: str) -> DataFrame:
     return reports.time_grain_rollup(lakehouse(spark, folder).silver.charging_sessions, "start_time")
+
+
+def row_count_census(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows and distinct keys of every raw table."""
+    from lakecraft.sources.tables import RAW_KEYS, RAW_TABLES
+    bronze = lakehouse(spark, folder).bronze
+    return reports.row_count_census({t: bronze.table(t) for t in RAW_TABLES}, RAW_KEYS)
+
+
+# Dashboard filter applied by the dashboard_filter job: country in these values.
+DASHBOARD_FILTER_COLUMN = "country"
+DASHBOARD_FILTER_VALUES = ("Canada", "canada")
+
+
+def dashboard_filter(spark: SparkSession, folder: str) -> DataFrame:
+    """Row counts of the ten gold datasets before and after a country filter."""
+    gold = lakehouse(spark, folder).gold
+    return reports.dashboard_filter({n: gold.table(n) for n in gold.names()},
+                                    DASHBOARD_FILTER_COLUMN, DASHBOARD_FILTER_VALUES)

@@ -29,6 +29,10 @@ class Layer:
             self._frames[name] = self._builders[name]()
         return self._frames[name]
 
+    def use(self, name: str, df: DataFrame) -> None:
+        """Serve ``name`` from ``df`` (for example a stored copy) from now on."""
+        self._frames[name] = df
+
     def names(self) -> list[str]:
         return list(self._builders)
 

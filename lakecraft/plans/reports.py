@@ -288,3 +288,35 @@ SELECT grain, CAST(date_trunc(grain, start_time) AS TIMESTAMP) AS bucket_start,
        avg(session_duration) AS avg_duration
 FROM s_charging_sessions, grains
 GROUP BY grain, bucket_start"""
+
+
+def row_count_census(tables: dict[str, DataFrame], keys: dict[str, str]) -> DataFrame:
+    """Rows and distinct keys per table, one small aggregate per table."""
+    parts = [df.agg(F.count(F.lit(1)).alias("row_count"),
+                    F.count_distinct(keys[name]).alias("distinct_keys"))
+             .select(F.lit(name).alias("table_name"), "row_count", "distinct_keys")
+             for name, df in tables.items()]
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def dashboard_filter(datasets: dict[str, DataFrame], column: str, values) -> DataFrame:
+    """Apply one value filter to every dataset that has ``column``; rows before and after.
+
+    Column names compare case-insensitively; values compare exactly and a
+    NULL never passes.  Each dataset is measured by one aggregation.
+    """
+    parts = []
+    for name, df in datasets.items():
+        match = next((c for c in df.columns if c.lower() == column.lower()), None)
+        after = (F.count_if(F.col(match).isin(list(values))) if match is not None
+                 else F.count(F.lit(1)))
+        parts.append(df.agg(F.count(F.lit(1)).alias("rows_before"), after.alias("rows_after"))
+                     .select(F.lit(name).alias("dataset"), F.lit(match is not None).alias("filtered"),
+                             "rows_before", "rows_after"))
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
