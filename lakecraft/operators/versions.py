@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from lakecraft.operators.current_state import latest_per_key
 
-LOAD_ORDER = (F.col("loaded_at"), F.col("load_id"))
+LOG_ORDER = ("loaded_at", "load_id")
 
 
 def _snapshot_flag(log: DataFrame) -> Column:
@@ -39,14 +39,14 @@ class VersionedTable:
         """Loads of the given refs, numbered 1.. in (loaded_at, load_id) order."""
         log = self.log.where(F.col("ref").isin(list(refs)))
         return log.withColumn("ordinal", F.row_number().over(
-            Window.partitionBy("table_name").orderBy(*LOAD_ORDER)))
+            Window.partitionBy("table_name").orderBy(*LOG_ORDER)))
 
     def _state(self, visible: DataFrame) -> DataFrame:
         """Newest row per key among the rows of ``visible`` loads, after the
         latest full snapshot among them."""
         flagged = visible.withColumn("_snap", _snapshot_flag(visible))
-        last_snap = F.max(F.when(F.col("_snap"), F.struct(*LOAD_ORDER))).over(Window.partitionBy("table_name"))
-        kept = (flagged.withColumn("_from", last_snap).withColumn("_at", F.struct(*LOAD_ORDER))
+        last_snap = F.max(F.when(F.col("_snap"), F.struct(*LOG_ORDER))).over(Window.partitionBy("table_name"))
+        kept = (flagged.withColumn("_from", last_snap).withColumn("_at", F.struct(*LOG_ORDER))
                 .where(F.col("_from").isNull() | (F.col("_at") >= F.col("_from")))
                 .select(F.col("load_id").alias("_load_id")))
         rows = self.rows.join(kept, "_load_id", "left_semi").select(*self.rows.columns)
