@@ -20,7 +20,8 @@ Predicate = Callable[[Column], Column]
 
 # A present e-mail address: local part of letters, digits and ._%+-, an @,
 # dot-separated domain labels and a final label of two or more letters.
-EMAIL_PATTERN = r"^[A-Za-z0-9._%+-]+@([A-Za-z0-9-]+\.)+[A-Za-z]{2,}\z"
+# Letters and digits are Unicode classes, so accented names are valid.
+EMAIL_PATTERN = r"^[\p{L}\p{Nd}._%+-]+@([\p{L}\p{Nd}-]+\.)+\p{L}{2,}\z"
 
 
 def is_missing(c: Column, dtype: str) -> Column:

@@ -15,6 +15,7 @@ from lakecraft.operators.checks import (EMAIL_PATTERN, Check, duplicate_count, d
                                         missing_columns, missing_count, missing_percent, must,
                                         reference_count, row_count, run_checks, stat, when_value)
 from lakecraft.plans.layers import Layer
+from lakecraft.plans.silver import SILVER_CTES_SQL
 
 # Operational statuses a station may report.
 STATION_STATUSES = ("Active", "Inactive", "Maintenance", "Planned")
@@ -200,3 +201,80 @@ def orphan_sales(sales: DataFrame, customers: DataFrame) -> DataFrame:
     return (sales.where(F.col("customer_id").isNotNull())
                  .join(keys, "customer_id", "left_anti")
                  .select(F.col("id").alias("sale_id"), "customer_id", "sale_date", "sale_price"))
+
+
+def _dup(table: str, col: str) -> str:
+    return (f"(SELECT count(*) FROM (SELECT {col} FROM {table} WHERE {col} IS NOT NULL "
+            f"GROUP BY {col} HAVING count(*) > 1))")
+
+
+def _missing(table: str, col: str, text: bool = True) -> str:
+    cond = f"{col} IS NULL OR {col} = ''" if text else f"{col} IS NULL"
+    return f"(SELECT count(*) FILTER (WHERE {cond}) FROM {table})"
+
+
+_SILVER_VALUES = [
+    ("customers", "row_count > 0", "(SELECT count(*) FROM s_customers)", "v > 0"),
+    ("customers", "duplicate_count(id) = 0", _dup("s_customers", "id"), "v = 0"),
+    ("customers", "missing_count(email) = 0", _missing("s_customers", "email"), "v = 0"),
+    ("customers", "invalid_count(email) = 0",
+     "(SELECT count(*) FILTER (WHERE email IS NOT NULL AND email <> '' AND NOT regexp_full_match(email, "
+     "'[\\p{L}\\p{Nd}._%+-]+@([\\p{L}\\p{Nd}-]+\\.)+\\p{L}{2,}')) FROM s_customers)", "v = 0"),
+    ("sales", "row_count > 0", "(SELECT count(*) FROM s_sales)", "v > 0"),
+    ("sales", "missing_count(customer_id) = 0", _missing("s_sales", "customer_id", False), "v = 0"),
+    ("sales", "missing_count(sale_price) = 0", _missing("s_sales", "sale_price", False), "v = 0"),
+    ("sales", "min(sale_price) >= 0", "(SELECT min(sale_price) FROM s_sales)", "v >= 0"),
+    ("vehicles", "row_count > 0", "(SELECT count(*) FROM s_vehicles)", "v > 0"),
+    ("vehicles", "duplicate_count(id) = 0", _dup("s_vehicles", "id"), "v = 0"),
+    ("product_reviews", "row_count > 0", "(SELECT count(*) FROM s_product_reviews)", "v > 0"),
+    ("product_reviews", "duplicate_count(review_id) = 0", _dup("s_product_reviews", "review_id"), "v = 0"),
+    ("product_reviews", "min(rating) >= 1", "(SELECT min(rating) FROM s_product_reviews)", "v >= 1"),
+    ("product_reviews", "max(rating) <= 5", "(SELECT max(rating) FROM s_product_reviews)", "v <= 5"),
+    ("charging_sessions", "row_count > 0", "(SELECT count(*) FROM s_charging_sessions)", "v > 0"),
+    ("charging_sessions", "duplicate_count(id) = 0", _dup("s_charging_sessions", "id"), "v = 0"),
+    ("charging_sessions", "min(energy_consumed_kwh) >= 0",
+     "(SELECT min(energy_consumed_kwh) FROM s_charging_sessions)", "v >= 0"),
+    ("charging_sessions", "min(cost) >= 0", "(SELECT min(cost) FROM s_charging_sessions)", "v >= 0"),
+    ("stations", "row_count > 0", "(SELECT count(*) FROM s_stations)", "v > 0"),
+    ("stations", "duplicate_count(id) = 0", _dup("s_stations", "id"), "v = 0"),
+    ("stations", "missing_count(city) = 0", _missing("s_stations", "city"), "v = 0"),
+    ("vehicle_health_logs", "row_count > 0", "(SELECT count(*) FROM s_vehicle_health_logs)", "v > 0"),
+    ("vehicle_health_logs", "missing_count(vehicle_id) = 0", _missing("s_vehicle_health_logs", "vehicle_id"),
+     "v = 0"),
+]
+
+# Reference SQL (DuckDB dialect) of the silver suite: measured values and outcomes.
+SILVER_CHECK_SUITE_SQL = SILVER_CTES_SQL + ", measured AS (" + " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, '{c}' AS check, CAST({v} AS DOUBLE) AS v, '{cond}' AS cond"
+    for t, c, v, cond in _SILVER_VALUES) + """)
+SELECT table_name, "check", v AS value,
+       CASE WHEN v IS NULL THEN 'error'
+            WHEN (cond = 'v > 0' AND v > 0) OR (cond = 'v = 0' AND v = 0) OR (cond = 'v >= 0' AND v >= 0)
+              OR (cond = 'v >= 1' AND v >= 1) OR (cond = 'v <= 5' AND v <= 5) THEN 'pass'
+            ELSE 'fail' END AS outcome
+FROM measured"""
+
+SHORT_FIVE_STAR_REVIEWS_SQL = SILVER_CTES_SQL + """
+SELECT review_id, rating, review_text, CAST(length(review_text) AS INTEGER) AS text_length
+FROM s_product_reviews WHERE rating = 5 AND length(review_text) < 10"""
+
+ORPHAN_SALES_SQL = SILVER_CTES_SQL + """
+SELECT s.id AS sale_id, s.customer_id, s.sale_date, s.sale_price
+FROM s_sales s WHERE s.customer_id IS NOT NULL
+  AND NOT EXISTS (SELECT 1 FROM s_customers c WHERE c.id = s.customer_id)"""
+
+SALES_VOLUME_ANOMALY_SQL = """
+WITH loads AS (
+  SELECT l.load_id, l.loaded_at, count(s._load_id) AS row_count
+  FROM load_log l LEFT JOIN vehicle_sales s ON s._load_id = l.load_id
+  WHERE l.table_name = 'vehicle_sales' AND l.ref = 'main'
+  GROUP BY l.load_id, l.loaded_at),
+stats AS (
+  SELECT *, count(*) OVER w AS n_before, avg(row_count) OVER w AS m, stddev_samp(row_count) OVER w AS sd
+  FROM loads WINDOW w AS (ORDER BY loaded_at, load_id ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING))
+SELECT load_id, loaded_at, row_count,
+       CASE WHEN n_before >= 2 THEN m END AS mean_before, CASE WHEN n_before >= 2 THEN sd END AS stddev_before,
+       CASE WHEN n_before < 2 OR sd = 0 THEN 'pass'
+            WHEN abs(row_count - m) > 3 * sd THEN 'fail'
+            WHEN abs(row_count - m) > 2 * sd THEN 'warn' ELSE 'pass' END AS outcome
+FROM stats"""
\ No newline at end of file

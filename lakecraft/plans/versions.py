@@ -71,3 +71,59 @@ def restore(spark: SparkSession, bronze: Bronze, overlay: str, as_of: dt.datetim
     log_row.write.mode("append").parquet(os.path.join(overlay, "load_log"))
     after = stations_versions(bronze, overlay).current()
     return after.select("id", *STATION_BUSINESS_COLUMNS)
+
+
+# Reference SQL (DuckDB dialect) of the version reads over the raw tables.
+_MAIN_STATION_LOADS = ("SELECT load_id, loaded_at, row_number() OVER (ORDER BY loaded_at, load_id) AS ordinal "
+                       "FROM load_log WHERE table_name = 'stations' AND ref = 'main'")
+
+
+def _stations_from(loads_sql: str) -> str:
+    return f"""
+SELECT * FROM stations WHERE _load_id IN ({loads_sql})
+QUALIFY row_number() OVER (PARTITION BY id ORDER BY _loaded_at DESC, _load_id DESC) = 1"""
+
+
+TABLE_AT_LOAD_SQL = _stations_from(
+    f"SELECT load_id FROM ({_MAIN_STATION_LOADS}) "
+    f"WHERE ordinal <= (SELECT least(100, max(ordinal)) FROM ({_MAIN_STATION_LOADS}))")
+
+TABLE_AT_TIME_SQL = _stations_from(
+    "SELECT load_id FROM load_log WHERE table_name = 'stations' AND ref = 'main' "
+    "AND loaded_at <= TIMESTAMP '2023-07-01 00:00:00'")
+
+TABLE_AT_REF_SQL = _stations_from(
+    "SELECT load_id FROM load_log WHERE table_name = 'stations' AND ref IN ('main', 'dev')")
+
+TABLE_HISTORY_SQL = """
+WITH written AS (
+  SELECT 'customers' AS table_name, _load_id AS load_id, count(*) AS n FROM customers GROUP BY 2
+  UNION ALL SELECT 'vehicle_sales', _load_id, count(*) FROM vehicle_sales GROUP BY 2
+  UNION ALL SELECT 'stations', _load_id, count(*) FROM stations GROUP BY 2
+  UNION ALL SELECT 'charging_sessions', _load_id, count(*) FROM charging_sessions GROUP BY 2
+  UNION ALL SELECT 'product_reviews', _load_id, count(*) FROM product_reviews GROUP BY 2
+  UNION ALL SELECT 'vehicle_health', _load_id, count(*) FROM vehicle_health GROUP BY 2)
+SELECT l.load_id, l.table_name, l.ref, l.loaded_at, l.parent_load_id, l.author, l.message,
+       coalesce(w.n, 0) AS rows_written,
+       l.loaded_at = max(l.loaded_at) OVER (PARTITION BY l.table_name, l.ref) AS is_head
+FROM load_log l LEFT JOIN written w ON w.table_name = l.table_name AND w.load_id = l.load_id"""
+
+SNAPSHOT_DIFF_SQL = f"""
+WITH old AS ({_stations_from(
+    "SELECT load_id FROM load_log WHERE table_name = 'stations' AND ref = 'main' "
+    "AND loaded_at <= TIMESTAMP '2023-01-01 00:00:00'")}),
+new AS ({_stations_from("SELECT load_id FROM load_log WHERE table_name = 'stations' AND ref = 'main'")})
+SELECT coalesce(n.id, o.id) AS id,
+       CASE WHEN o.id IS NULL THEN 'added' WHEN n.id IS NULL THEN 'removed' ELSE 'changed' END AS change,
+       o.operational_status AS old_operational_status, n.operational_status AS new_operational_status
+FROM old o FULL OUTER JOIN new n ON o.id = n.id
+WHERE o.id IS NULL OR n.id IS NULL
+   OR o.address IS DISTINCT FROM n.address OR o.city IS DISTINCT FROM n.city
+   OR o.state IS DISTINCT FROM n.state OR o.country IS DISTINCT FROM n.country
+   OR o.station_type IS DISTINCT FROM n.station_type
+   OR o.number_of_chargers IS DISTINCT FROM n.number_of_chargers
+   OR o.operational_status IS DISTINCT FROM n.operational_status"""
+
+RESTORE_LOAD_SQL = f"""
+SELECT id, address, city, state, country, station_type, number_of_chargers, operational_status
+FROM ({TABLE_AT_TIME_SQL})"""
