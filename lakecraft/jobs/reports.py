@@ -89,3 +89,8 @@ def dashboard_filter(spark: SparkSession, folder: str) -> DataFrame:
     gold = lakehouse(spark, folder).gold
     return reports.dashboard_filter({n: gold.table(n) for n in gold.names()},
                                     DASHBOARD_FILTER_COLUMN, DASHBOARD_FILTER_VALUES)
+
+
+def maintenance_cost_by_service(spark: SparkSession, folder: str) -> DataFrame:
+    """Service events, vehicles and cost per model and service type."""
+    return reports.maintenance_cost_by_service(lakehouse(spark, folder).silver.vehicle_health_logs)

@@ -24,12 +24,20 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_SLICES = 64
+MIN_SLICES = 64
+
+
+def default_slices(df: DataFrame) -> int:
+    """Slices grow with the session's shuffle parallelism, so a slice stays a
+    bounded share of the data as the cluster (and its data) grow."""
+    shuffle = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return max(MIN_SLICES, 2 * shuffle)
 
 
 def exact_quantiles(df: DataFrame, value: str, qs: Sequence[float], groups: Sequence[str] = (),
-                    slices: int = DEFAULT_SLICES) -> DataFrame:
+                    slices: int | None = None) -> DataFrame:
     """Quantiles ``qs`` of ``value`` per ``groups`` -> (groups..., q, quantile)."""
+    slices = slices or default_slices(df)
     if not groups:
         whole = exact_quantiles(df.withColumn("_whole", F.lit(0)), value, qs, ["_whole"], slices)
         return whole.drop("_whole")
@@ -64,7 +72,7 @@ def exact_quantiles(df: DataFrame, value: str, qs: Sequence[float], groups: Sequ
 
 
 def quantile_columns(df: DataFrame, value: str, qs: dict[str, float], groups: Sequence[str] = (),
-                     slices: int = DEFAULT_SLICES) -> DataFrame:
+                     slices: int | None = None) -> DataFrame:
     """Exact quantiles as named columns: one row per group."""
     long = exact_quantiles(df, value, list(qs.values()), groups, slices)
     return long.groupBy(*groups).agg(*[

@@ -320,3 +320,37 @@ def dashboard_filter(datasets: dict[str, DataFrame], column: str, values) -> Dat
     for p in parts[1:]:
         out = out.unionByName(p)
     return out
+
+
+# Layout of one service record in a fleet reading's maintenance history.
+SERVICE_RECORD = "array<struct<date:string,service:string,odometer_km:bigint,cost:double>>"
+
+
+def maintenance_cost_by_service(logs: DataFrame) -> DataFrame:
+    """Service events and their cost per vehicle model and service type.
+
+    Each reading carries the vehicle's service history as JSON text, and a
+    vehicle reports many times, so one service event (vehicle, date, service,
+    odometer, cost) is counted once however many readings repeat it.  Cut-off
+    or NULL histories contribute nothing.
+    """
+    records = (logs.select("vehicle_id", "model",
+                           F.explode(F.from_json("maintenance_history", SERVICE_RECORD)).alias("r"))
+               .select("vehicle_id", "model", "r.date", "r.service", "r.odometer_km", "r.cost")
+               .where(F.col("service").isNotNull()))
+    events = records.dropDuplicates(["vehicle_id", "model", "date", "service", "odometer_km", "cost"])
+    return events.groupBy("model", "service").agg(
+        F.count(F.lit(1)).alias("service_events"), F.count_distinct("vehicle_id").alias("vehicles"),
+        F.sum("cost").alias("total_cost"), F.avg("cost").alias("avg_cost"))
+
+
+MAINTENANCE_COST_BY_SERVICE_SQL = _MARTS + """,
+records AS (
+  SELECT vehicle_id, model, unnest(from_json(maintenance_history,
+           '[{"date":"VARCHAR","service":"VARCHAR","odometer_km":"BIGINT","cost":"DOUBLE"}]'), recursive := true)
+  FROM s_vehicle_health_logs WHERE json_valid(maintenance_history)),
+events AS (SELECT DISTINCT vehicle_id, model, date, service, odometer_km, cost FROM records
+           WHERE service IS NOT NULL)
+SELECT model, service, count(*) AS service_events, count(DISTINCT vehicle_id) AS vehicles,
+       sum(cost) AS total_cost, avg(cost) AS avg_cost
+FROM events GROUP BY model, service"""
