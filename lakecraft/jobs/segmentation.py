@@ -24,6 +24,7 @@ SEED = 42
 STARTS = 10
 MAX_ITER = 300
 SWEEP_KS = range(2, 11)
+SWEEP_THREADS = 3
 
 
 class SegmentationRun:
@@ -142,22 +143,27 @@ def kmeans_k_sweep(spark: SparkSession, folder: str) -> DataFrame:
     """Inertia, silhouette and Davies-Bouldin for k = 2..10, with the best k by each score.
 
     The silhouette is the anchor-sample mean (exact up to 10,000 customers).
+    The values of k are fitted from a few driver threads at once, since each
+    fit is a chain of small Spark jobs.
     """
+    from concurrent.futures import ThreadPoolExecutor
+
     from pyspark.sql import Window
     run = SegmentationRun(spark, folder)
     cols = list(rfm.Z_FEATURES)
-    rows = None
-    for k in SWEEP_KS:
-        centres = clustering.fit_kmeans(run.scaled, cols, k, SEED, STARTS, MAX_ITER)
-        labelled = clustering.label_by(run.scaled, cols, centres, "monetary_z").checkpoint()
-        one = (clustering.inertia(labelled, cols)
-               .select(F.lit(k).alias("k"), "inertia",
-                       clustering.silhouette_estimate(labelled, "customer_id", cols)
-                       .select("mean_silhouette").scalar().alias("silhouette"),
-                       clustering.davies_bouldin(labelled, cols).select("davies_bouldin").scalar()
-                       .alias("davies_bouldin")))
-        one = spark.createDataFrame(one.collect(), one.schema)
-        rows = one if rows is None else rows.unionByName(one)
+    scaled = run.scaled
+
+    def score(k: int) -> tuple:
+        centres = clustering.fit_kmeans(scaled, cols, k, SEED, STARTS, MAX_ITER)
+        labelled = clustering.label_by(scaled, cols, centres, "monetary_z").checkpoint()
+        inertia = clustering.inertia(labelled, cols).first()["inertia"]
+        silhouette = clustering.silhouette_estimate(labelled, "customer_id", cols).first()["mean_silhouette"]
+        db = clustering.davies_bouldin(labelled, cols).first()["davies_bouldin"]
+        return k, float(inertia), silhouette, db
+
+    with ThreadPoolExecutor(max_workers=SWEEP_THREADS) as pool:
+        results = list(pool.map(score, SWEEP_KS))
+    rows = spark.createDataFrame(results, "k int, inertia double, silhouette double, davies_bouldin double")
     w = Window.partitionBy()
     best_sil = F.min_by("k", F.struct(-F.col("silhouette"), F.col("k"))).over(w)
     best_db = F.min_by("k", F.struct(F.col("davies_bouldin"), F.col("k"))).over(w)
