@@ -15,7 +15,7 @@ from lakecraft.streaming.hourly_energy import HourlyEnergyStream
 
 # Files per micro-batch of the hourly energy stream; the late-row rules are
 # applied per load, so a batch may hold several loads.
-STREAM_FILES_PER_TRIGGER = 16
+STREAM_FILES_PER_TRIGGER = 256
 # Relative rank error of the approximate percentiles (1 / accuracy).
 QUANTILE_ACCURACY = 10_000
 

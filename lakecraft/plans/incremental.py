@@ -56,23 +56,38 @@ class LoadAppender:
         return [r[self.batch_col] for r in loads if r[self.batch_col] not in done]
 
     def run(self, source: DataFrame, max_batches: int | None = None) -> int:
-        """Append pending loads in order; stop after ``max_batches``. Returns loads committed."""
-        done = 0
-        for load in self.pending(source):
-            if max_batches is not None and done >= max_batches:
-                break
-            self.append_one(source, load)
-            done += 1
-        return done
+        """Append pending loads in order; stop after ``max_batches``. Returns loads committed.
+
+        The pending loads are written by one partitioned job into a private
+        staging folder; each load is then committed on its own, in load
+        order, by renaming its partition into the target.  A stop between
+        two renames leaves a prefix of the loads committed and nothing
+        partial.
+        """
+        loads = self.pending(source)
+        if max_batches is not None:
+            loads = loads[:max_batches]
+        if not loads:
+            return 0
+        staging = os.path.join(self.target, "_staging", uuid.uuid4().hex)
+        (source.where(F.col(self.batch_col).isin(loads))
+               .write.partitionBy(self.batch_col).parquet(staging))
+        for load in loads:
+            self.commit(os.path.join(staging, f"{self.batch_col}={load}"), load)
+        return len(loads)
 
     def append_one(self, source: DataFrame, load: int) -> None:
-        final = os.path.join(self.data_dir, f"{self.batch_col}={load}")
-        if exists(self.spark, final):
-            return
+        """Write and commit a single load (used when loads arrive one by one)."""
         staging = os.path.join(self.target, "_staging", f"{load}-{uuid.uuid4().hex}")
         (source.where(F.col(self.batch_col) == F.lit(load)).drop(self.batch_col)
                .write.parquet(staging))
-        if not rename(self.spark, staging, final) and not exists(self.spark, final):
+        self.commit(staging, load)
+
+    def commit(self, staged: str, load: int) -> None:
+        final = os.path.join(self.data_dir, f"{self.batch_col}={load}")
+        if exists(self.spark, final):
+            return
+        if not rename(self.spark, staged, final) and not exists(self.spark, final):
             raise RuntimeError(f"could not commit load {load}")
 
     def read(self, schema: StructType | None = None) -> DataFrame:
