@@ -26,6 +26,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from lakecraft.session import shared_dir
 from lakecraft.sources.paths import exists
 
 SESSION_SCHEMA = ("id bigint, station_id bigint, session_duration double, energy_consumed_kWh double, "
@@ -40,6 +41,7 @@ class HourlyEnergyStream:
         self.source_dir = source_dir
         self.work_dir = work_dir.rstrip("/")
         self.lateness = lateness
+        shared_dir(spark)
 
     def _path(self, name: str) -> str:
         return os.path.join(self.work_dir, name)
