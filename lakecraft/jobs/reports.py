@@ -94,3 +94,14 @@ def dashboard_filter(spark: SparkSession, folder: str) -> DataFrame:
 def maintenance_cost_by_service(spark: SparkSession, folder: str) -> DataFrame:
     """Service events, vehicles and cost per model and service type."""
     return reports.maintenance_cost_by_service(lakehouse(spark, folder).silver.vehicle_health_logs)
+
+
+def station_weekday_hour_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Charging load per station type, weekday and hour."""
+    silver = lakehouse(spark, folder).silver
+    return reports.station_weekday_hour_load(silver.charging_sessions, silver.stations)
+
+
+def session_data_anomalies(spark: SparkSession, folder: str) -> DataFrame:
+    """Suspicious session records per station."""
+    return reports.session_data_anomalies(lakehouse(spark, folder).silver.charging_sessions)

@@ -354,3 +354,46 @@ events AS (SELECT DISTINCT vehicle_id, model, date, service, odometer_km, cost F
 SELECT model, service, count(*) AS service_events, count(DISTINCT vehicle_id) AS vehicles,
        sum(cost) AS total_cost, avg(cost) AS avg_cost
 FROM events GROUP BY model, service"""
+
+
+def station_weekday_hour_load(sessions: DataFrame, stations: DataFrame) -> DataFrame:
+    """Sessions and energy per station type, weekday (1 = Monday) and hour of start.
+
+    Sessions are first reduced to (station, weekday, hour) counts, so the join
+    with the stations only sees at most 168 rows per station; sessions of
+    unknown stations fall under a NULL station type.
+    """
+    per_station = (sessions.groupBy("station_id",
+                                    ((F.dayofweek("start_time") + 5) % 7 + 1).alias("weekday"),
+                                    F.hour("start_time").alias("hour"))
+                   .agg(F.count(F.lit(1)).alias("sessions"), F.sum("energy_consumed_kwh").alias("energy_kwh")))
+    types = stations.select(F.col("id").alias("station_id"), "station_type")
+    return (per_station.join(types, "station_id", "left")
+            .groupBy("station_type", "weekday", "hour")
+            .agg(F.sum("sessions").alias("sessions"), F.sum("energy_kwh").alias("energy_kwh")))
+
+
+def session_data_anomalies(sessions: DataFrame) -> DataFrame:
+    """Per station: open sessions, negative energy, end before start, missing cost."""
+    return sessions.groupBy("station_id").agg(
+        F.count(F.lit(1)).alias("sessions"),
+        F.count_if(F.col("end_time").isNull()).alias("open_sessions"),
+        F.count_if(F.col("energy_consumed_kwh") < 0).alias("negative_energy"),
+        F.count_if(F.col("end_time") < F.col("start_time")).alias("end_before_start"),
+        F.count_if(F.col("cost").isNull()).alias("missing_cost"))
+
+
+STATION_WEEKDAY_HOUR_LOAD_SQL = _MARTS + """
+SELECT st.station_type, CAST(isodow(cs.start_time) AS INTEGER) AS weekday,
+       CAST(hour(cs.start_time) AS INTEGER) AS hour,
+       count(*) AS sessions, sum(cs.energy_consumed_kwh) AS energy_kwh
+FROM s_charging_sessions cs LEFT JOIN s_stations st ON st.id = cs.station_id
+GROUP BY 1, 2, 3"""
+
+SESSION_DATA_ANOMALIES_SQL = _MARTS + """
+SELECT station_id, count(*) AS sessions,
+       count(*) FILTER (WHERE end_time IS NULL) AS open_sessions,
+       count(*) FILTER (WHERE energy_consumed_kwh < 0) AS negative_energy,
+       count(*) FILTER (WHERE end_time < start_time) AS end_before_start,
+       count(*) FILTER (WHERE cost IS NULL) AS missing_cost
+FROM s_charging_sessions GROUP BY station_id"""
