@@ -34,3 +34,25 @@ def gated_build(spark: SparkSession, folder: str) -> DataFrame:
     lh = lakehouse(spark, folder)
     warehouse = build.Warehouse(spark, new_run_dir(spark, "warehouse"))
     return build.gated_build(lh.bronze, warehouse).results
+
+
+def main(argv: list[str] | None = None) -> int:
+    """Scheduled entry point: ``python -m lakecraft.jobs.builds <raw folder>``.
+
+    Prints the check results and returns exit status 1 when any check
+    failed (gold is then left as it was), 0 otherwise.
+    """
+    import sys
+
+    from lakecraft.session import build_session
+    args = sys.argv[1:] if argv is None else argv
+    spark = build_session()
+    lh = lakehouse(spark, args[0])
+    root = args[1] if len(args) > 1 else new_run_dir(spark, "warehouse")
+    outcome = build.gated_build(lh.bronze, build.Warehouse(spark, root))
+    outcome.results.show(100, truncate=False)
+    return 1 if outcome.failed else 0
+
+
+if __name__ == "__main__":
+    raise SystemExit(main())
