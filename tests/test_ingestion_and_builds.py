@@ -124,3 +124,37 @@ def test_gold_build_reads_stored_silver(spark, folder_small):
     out = {r.object_name: (r.kind, r.row_count) for r in builds.build_gold_layer(spark, folder_small).collect()}
     assert len(out) == 10 and sum(1 for k, _ in out.values() if k == "view") == 3
     assert out["enriched_sales"][1] == lakehouse(spark, folder_small).silver.sales.count()
+
+
+def test_gated_build_builds_and_checks_gold_when_silver_passes(spark, folder_small):
+    """Raw tables filtered to rows that pass every silver check give a full run."""
+    from pyspark.sql import functions as F
+
+    from lakecraft.operators.checks import EMAIL_PATTERN
+    from lakecraft.functions.parsing import parse_decimal
+    from lakecraft.sources.tables import Bronze
+
+    raw = Bronze(spark, folder_small)
+    clean = tempfile.mkdtemp(prefix="clean-", dir="/tmp")
+    keep = {
+        "customers": F.col("email").rlike(EMAIL_PATTERN),
+        "vehicle_sales": F.col("customer_id").isNotNull() & (parse_decimal(F.col("sale_price")) >= 0),
+        "product_reviews": F.col("Rating").between(1, 5),
+        "charging_sessions": (F.col("energy_consumed_kWh") >= 0) & (F.col("cost") >= 0),
+        "stations": F.col("city").isNotNull() & (F.col("city") != ""),
+    }
+    for name in ("customers", "vehicle_sales", "vehicles", "product_reviews", "stations", "charging_sessions",
+                 "vehicle_health", "load_log"):
+        df = raw.table(name)
+        if name in keep:
+            df = df.where(keep[name])
+        df.write.parquet(os.path.join(clean, f"{name}.parquet"))
+    warehouse = build.Warehouse(spark, tempfile.mkdtemp(prefix="wh-", dir="/tmp"))
+    gated = build.gated_build(Bronze(spark, clean), warehouse)
+    rows = gated.results.collect()
+    silver = [r for r in rows if r.stage == "silver"]
+    gold = [r for r in rows if r.stage == "gold"]
+    assert all(r.outcome == "pass" for r in silver), [r for r in silver if r.outcome != "pass"]
+    assert gated.gold_built and len(gold) == 17
+    assert os.path.exists(warehouse.path("gold", "customer_lifetime_value"))
+    assert gated.failed == any(r.outcome == "fail" for r in gold)
