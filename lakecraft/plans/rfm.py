@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakecraft.operators.quantiles import exact_quantiles
+from lakecraft.plans.gold import GOLD_MART_CTES_SQL
 from lakecraft.operators.stats import _long
 
 FEATURES = ("recency", "frequency", "monetary")
@@ -218,3 +219,59 @@ def segment_export(named_df: DataFrame) -> DataFrame:
     return (named_df.select("customer_id", "recency", "frequency", "monetary", F.col("cluster").cast("int"),
                             "cluster_name", priority[F.col("cluster_name")].cast("int").alias("segment_priority"))
             .orderBy("segment_priority", F.col("monetary").desc(), "customer_id"))
+
+
+# Reference SQL (DuckDB dialect) of the deterministic segmentation inputs.
+_RFM_BASE_SQL = GOLD_MART_CTES_SQL + """,
+recency_input AS (SELECT * FROM g_enriched_sales WHERE customer_name IS NOT NULL AND sale_price > 0),
+analysis AS (SELECT max(sale_date) AS d FROM recency_input),
+recency AS (
+  SELECT customer_name, max(sale_date) AS last_purchase,
+         CAST(date_diff('day', max(sale_date), (SELECT d FROM analysis)) AS INTEGER) AS recency,
+         (SELECT d FROM analysis) AS analysis_date
+  FROM recency_input GROUP BY customer_name),
+spenders AS (SELECT * FROM g_customer_lifetime_value WHERE customer_id IS NOT NULL AND total_spent > 0),
+features AS (
+  SELECT c.customer_id, c.first_name, r.recency, c.total_transactions AS frequency, c.total_spent AS monetary
+  FROM spenders c JOIN recency r ON c.first_name = r.customer_name
+  WHERE r.recency IS NOT NULL AND r.recency >= 0 AND c.total_transactions > 0 AND c.total_spent > 0)
+"""
+
+CUSTOMER_RECENCY_SQL = _RFM_BASE_SQL + "SELECT * FROM recency"
+
+RFM_FEATURES_SQL = _RFM_BASE_SQL + "SELECT * FROM features"
+
+RFM_DESCRIBE_SQL = _RFM_BASE_SQL + """,
+long AS (SELECT 'recency' AS feature, CAST(recency AS DOUBLE) AS v FROM features
+         UNION ALL SELECT 'frequency', CAST(frequency AS DOUBLE) FROM features
+         UNION ALL SELECT 'monetary', monetary FROM features)
+SELECT feature, count(v) AS count, avg(v) AS mean, stddev_samp(v) AS std, min(v) AS min,
+       quantile_cont(v, 0.25) AS p25, quantile_cont(v, 0.5) AS p50, quantile_cont(v, 0.75) AS p75,
+       max(v) AS max
+FROM long GROUP BY feature"""
+
+RFM_STANDARDIZE_SQL = _RFM_BASE_SQL + """,
+m AS (SELECT avg(recency) ar, stddev_pop(recency) sr, avg(frequency) af, stddev_pop(frequency) sf,
+             avg(monetary) am, stddev_pop(monetary) sm FROM features)
+SELECT customer_id,
+       CASE WHEN sr > 0 THEN (recency - ar) / sr ELSE 0.0 END AS recency_z,
+       CASE WHEN sf > 0 THEN (frequency - af) / sf ELSE 0.0 END AS frequency_z,
+       CASE WHEN sm > 0 THEN (monetary - am) / sm ELSE 0.0 END AS monetary_z
+FROM features, m"""
+
+RFM_COLUMN_PROFILE_SQL = _RFM_BASE_SQL + """
+SELECT 'clv' AS dataset, 'customer_id' AS column_name, count(DISTINCT customer_id) AS distinct_count,
+       count(*) FILTER (WHERE customer_id IS NULL) AS null_count, count(*) AS row_count,
+       NULL AS min_value, NULL AS max_value FROM spenders
+UNION ALL SELECT 'clv', 'first_name', count(DISTINCT first_name), count(*) FILTER (WHERE first_name IS NULL),
+       count(*), NULL, NULL FROM spenders
+UNION ALL SELECT 'clv', 'total_spent', count(DISTINCT total_spent), count(*) FILTER (WHERE total_spent IS NULL),
+       count(*), NULL, NULL FROM spenders
+UNION ALL SELECT 'clv', 'total_transactions', count(DISTINCT total_transactions),
+       count(*) FILTER (WHERE total_transactions IS NULL), count(*), NULL, NULL FROM spenders
+UNION ALL SELECT 'sales', 'customer_name', count(DISTINCT customer_name),
+       count(*) FILTER (WHERE customer_name IS NULL), count(*), NULL, NULL FROM recency_input
+UNION ALL SELECT 'sales', 'sale_date', count(DISTINCT sale_date), count(*) FILTER (WHERE sale_date IS NULL),
+       count(*), strftime(min(sale_date), '%Y-%m-%d'), strftime(max(sale_date), '%Y-%m-%d') FROM recency_input
+UNION ALL SELECT 'sales', 'sale_price', count(DISTINCT sale_price), count(*) FILTER (WHERE sale_price IS NULL),
+       count(*), NULL, NULL FROM recency_input"""
