@@ -9,9 +9,10 @@ segments.  Each job below builds one run and returns one artefact.
 from __future__ import annotations
 
 import os
+from concurrent.futures import ThreadPoolExecutor
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakecraft.jobs.context import lakehouse
@@ -107,12 +108,8 @@ def rfm_features(spark: SparkSession, folder: str) -> DataFrame:
     return rfm.rfm_features(gold.customer_lifetime_value, rfm.customer_recency(gold.enriched_sales))
 
 
-def _features(spark: SparkSession, folder: str) -> DataFrame:
-    return rfm_features(spark, folder)
-
-
 def rfm_describe(spark: SparkSession, folder: str) -> DataFrame:
-    return stats.describe(_features(spark, folder), rfm.FEATURES)
+    return stats.describe(rfm_features(spark, folder), rfm.FEATURES)
 
 
 def rfm_column_profile(spark: SparkSession, folder: str) -> DataFrame:
@@ -124,15 +121,15 @@ def rfm_column_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def rfm_histograms(spark: SparkSession, folder: str) -> DataFrame:
-    return stats.histogram(_features(spark, folder), rfm.FEATURES, 50)
+    return stats.histogram(rfm_features(spark, folder), rfm.FEATURES, 50)
 
 
 def rfm_correlation(spark: SparkSession, folder: str) -> DataFrame:
-    return stats.correlation_matrix(_features(spark, folder), rfm.FEATURES)
+    return stats.correlation_matrix(rfm_features(spark, folder), rfm.FEATURES)
 
 
 def rfm_standardize(spark: SparkSession, folder: str) -> DataFrame:
-    return stats.standardize(_features(spark, folder), rfm.FEATURES, ["customer_id"])
+    return stats.standardize(rfm_features(spark, folder), rfm.FEATURES, ["customer_id"])
 
 
 def kmeans_segments(spark: SparkSession, folder: str) -> DataFrame:
@@ -146,9 +143,6 @@ def kmeans_k_sweep(spark: SparkSession, folder: str) -> DataFrame:
     The values of k are fitted from a few driver threads at once, since each
     fit is a chain of small Spark jobs.
     """
-    from concurrent.futures import ThreadPoolExecutor
-
-    from pyspark.sql import Window
     run = SegmentationRun(spark, folder)
     cols = list(rfm.Z_FEATURES)
     scaled = run.scaled

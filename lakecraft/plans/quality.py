@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from lakecraft.operators.checks import (EMAIL_PATTERN, Check, duplicate_count, duplicate_percent,
+from lakecraft.operators.checks import (EMAIL_PATTERN, Check, Metric, duplicate_count, duplicate_percent,
                                         failed_rows, freshness_hours, invalid_count, invalid_percent,
                                         missing_columns, missing_count, missing_percent, must,
                                         reference_count, row_count, run_checks, stat, when_value)
@@ -135,7 +135,6 @@ def demo_checks(silver: Layer, sales_anomaly: DataFrame) -> list[Check]:
 
 
 def _anomaly_metric(latest: DataFrame):
-    from lakecraft.operators.checks import Metric
     return Metric(grouped=lambda df: latest.select("value", F.col("outcome").alias("_anomaly_outcome")))
 
 
