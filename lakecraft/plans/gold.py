@@ -47,10 +47,19 @@ def customer_lifetime_value(customers: DataFrame, sales: DataFrame) -> DataFrame
                     "average_transaction_value"))
 
 
-def customer_segmentation(customers: DataFrame, sales: DataFrame, vehicles: DataFrame) -> DataFrame:
-    """Per customer: location, purchase count, mean value and models bought."""
+def _catalogue_small(vehicles: DataFrame, known: bool | None) -> bool:
+    return is_small(vehicles, CATALOGUE_BROADCAST_ROWS) if known is None else known
+
+
+def customer_segmentation(customers: DataFrame, sales: DataFrame, vehicles: DataFrame,
+                          catalogue_small: bool | None = None) -> DataFrame:
+    """Per customer: location, purchase count, mean value and models bought.
+
+    ``catalogue_small`` is the outcome of the catalogue's size check when the
+    caller already made it; otherwise the check runs here.
+    """
     catalogue = broadcast_if(vehicles.select(F.col("id").alias("vehicle_id"), "model_name"),
-                             is_small(vehicles, CATALOGUE_BROADCAST_ROWS))
+                             _catalogue_small(vehicles, catalogue_small))
     per_customer = (sales.where(F.col("customer_id").isNotNull())
                     .join(catalogue, "vehicle_id", "left")
                     .groupBy("customer_id")
@@ -67,12 +76,13 @@ def customer_segmentation(customers: DataFrame, sales: DataFrame, vehicles: Data
                      .alias("preferred_models")))
 
 
-def enriched_sales(sales: DataFrame, customers: DataFrame, vehicles: DataFrame) -> DataFrame:
+def enriched_sales(sales: DataFrame, customers: DataFrame, vehicles: DataFrame,
+                   catalogue_small: bool | None = None) -> DataFrame:
     """One row per sale with the buyer's first name and the model name."""
     buyers = customers.select(F.col("id").alias("customer_id"), F.col("first_name").alias("customer_name"))
     catalogue = broadcast_if(vehicles.select(F.col("id").alias("vehicle_id"),
                                              F.col("model_name").alias("vehicle_model")),
-                             is_small(vehicles, CATALOGUE_BROADCAST_ROWS))
+                             _catalogue_small(vehicles, catalogue_small))
     return (sales.join(buyers, "customer_id", "left")
                  .join(catalogue, "vehicle_id", "left")
                  .select(F.col("id").alias("sale_id"), "sale_date", "sale_price",

@@ -61,12 +61,21 @@ def gold_from_silver(silver: Layer) -> Layer:
     from lakecraft.plans import gold
     marts: dict[str, Callable[[], DataFrame]] = {}
     layer = Layer(marts)
+    checked: dict[str, bool] = {}
+
+    def catalogue_small() -> bool:
+        """The catalogue's size check, made once per layer."""
+        if "small" not in checked:
+            checked["small"] = is_small(silver.vehicles, gold.CATALOGUE_BROADCAST_ROWS)
+        return checked["small"]
+
     marts.update({
         "customers_gold": lambda: gold.customers_gold(silver.customers),
         "customer_lifetime_value": lambda: gold.customer_lifetime_value(silver.customers, silver.sales),
         "customer_segmentation": lambda: gold.customer_segmentation(
-            silver.customers, silver.sales, silver.vehicles),
-        "enriched_sales": lambda: gold.enriched_sales(silver.sales, silver.customers, silver.vehicles),
+            silver.customers, silver.sales, silver.vehicles, catalogue_small()),
+        "enriched_sales": lambda: gold.enriched_sales(silver.sales, silver.customers, silver.vehicles,
+                                                      catalogue_small()),
         "vehicle_usage": lambda: gold.vehicle_usage(silver.vehicles, silver.sales, silver.product_reviews),
         "charging_station_utilization": lambda: gold.charging_station_utilization(
             silver.stations, silver.charging_sessions),
@@ -74,8 +83,7 @@ def gold_from_silver(silver: Layer) -> Layer:
         "customer_vehicle_insights": lambda: gold.customer_vehicle_insights(
             layer.customer_lifetime_value, layer.customer_segmentation),
         "sales_with_ratings": lambda: gold.sales_with_ratings(
-            layer.enriched_sales, layer.vehicle_usage,
-            is_small(silver.vehicles, gold.CATALOGUE_BROADCAST_ROWS)),
+            layer.enriched_sales, layer.vehicle_usage, catalogue_small()),
         "station_performance": lambda: gold.station_performance(layer.charging_station_utilization),
     })
     return layer
