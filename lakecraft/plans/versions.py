@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakecraft.operators.versions import VersionedTable, diff, history, rows_per_load
+from lakecraft.sources.paths import exists
 from lakecraft.sources.tables import Bronze
 
 STATION_BUSINESS_COLUMNS = ("address", "city", "state", "country", "station_type", "number_of_chargers",
@@ -26,7 +27,7 @@ LOADED_TABLES = ("customers", "vehicle_sales", "stations", "charging_sessions",
 
 def stations_versions(bronze: Bronze, overlay: str | None = None) -> VersionedTable:
     rows, log = bronze.stations, bronze.load_log
-    if overlay is not None and os.path.exists(os.path.join(overlay, "load_log")):
+    if overlay is not None and exists(bronze.spark, os.path.join(overlay, "load_log")):
         spark = bronze.spark
         rows = rows.unionByName(spark.read.parquet(os.path.join(overlay, "stations")))
         log = log.unionByName(spark.read.parquet(os.path.join(overlay, "load_log")), allowMissingColumns=True)
@@ -53,10 +54,15 @@ def restore(spark: SparkSession, bronze: Bronze, overlay: str, as_of: dt.datetim
     restored = versions.at_time(as_of)
     head = (versions.loads(["main"]).orderBy(F.col("loaded_at").desc(), F.col("load_id").desc())
             .limit(1).collect())
-    all_ids = versions.log.agg(F.max("load_id")).collect()[0][0]
     last = head[0] if head else None
-    new_id = int(max(all_ids or 0, bronze.load_log.agg(F.max("load_id")).collect()[0][0] or 0)) + 1
-    new_time = (last["loaded_at"] + dt.timedelta(seconds=1)) if last else dt.datetime(1970, 1, 1)
+    # The new load must come after every load of every table and ref.
+    everything = bronze.load_log.select("load_id", "loaded_at")
+    if overlay is not None and exists(spark, os.path.join(overlay, "load_log")):
+        everything = everything.unionByName(
+            spark.read.parquet(os.path.join(overlay, "load_log")).select("load_id", "loaded_at"))
+    top = everything.agg(F.max("load_id").alias("id"), F.max("loaded_at").alias("at")).first()
+    new_id = int(top["id"] or 0) + 1
+    new_time = (top["at"] + dt.timedelta(seconds=1)) if top["at"] is not None else dt.datetime(1970, 1, 1)
     source = f"restore/stations/{new_id}"
     appended = restored.select(*[c for c in bronze.stations.columns if not c.startswith("_")],
                                F.lit(new_id).cast("bigint").alias("_load_id"),
