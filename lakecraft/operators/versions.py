@@ -62,6 +62,12 @@ class VersionedTable:
         return self._state(loads.withColumn("_chosen", chosen).where(F.col("ordinal") <= F.col("_chosen"))
                            .drop("_chosen"))
 
+    def at_load(self, load_id: int, ref: str = "main") -> DataFrame:
+        """State right after the load ``load_id`` of ``ref``."""
+        loads = self.loads([ref])
+        chosen = loads.where(F.col("load_id") == load_id).select(F.col("ordinal").alias("_upto"))
+        return self._state(loads.join(chosen, F.col("ordinal") <= F.col("_upto"), "left_semi"))
+
     def at_time(self, ts, ref: str = "main") -> DataFrame:
         """State of ``ref`` from the loads at or before ``ts``."""
         return self._state(self.loads([ref]).where(F.col("loaded_at") <= F.lit(ts).cast("timestamp_ntz")))
@@ -93,6 +99,14 @@ def rows_per_load(tables: dict[str, DataFrame]) -> DataFrame:
     return out
 
 
+def diff_rows(old: DataFrame, new: DataFrame) -> DataFrame:
+    """Rows only in ``new`` ('added') or only in ``old`` ('removed'), counting
+    repeats, for tables without a key."""
+    added = new.exceptAll(old).withColumn("change", F.lit("added"))
+    removed = old.exceptAll(new).withColumn("change", F.lit("removed"))
+    return added.unionByName(removed)
+
+
 def diff(old: DataFrame, new: DataFrame, key: str, columns: Sequence[str], status: str) -> DataFrame:
     """Keys added, removed or changed between two states (NULL equals NULL)."""
     o = old.select(key, F.struct(*columns).alias("_old"))

@@ -35,8 +35,11 @@ class Warehouse:
     def path(self, layer: str, table: str) -> str:
         return os.path.join(self.root, layer, table)
 
-    def write(self, layer: str, table: str, df: DataFrame) -> None:
-        df.write.mode("overwrite").parquet(self.path(layer, table))
+    def write(self, layer: str, table: str, df: DataFrame, if_exists: str = "replace") -> None:
+        """Store ``df`` as ``layer/table``: ``replace`` an earlier version, or
+        ``refuse`` (raise) when the table already exists."""
+        mode = {"replace": "overwrite", "refuse": "errorifexists"}[if_exists]
+        df.write.mode(mode).parquet(self.path(layer, table))
 
     def layer(self, layer: str, names) -> Layer:
         return stored_layer(self.spark, os.path.join(self.root, layer), list(names))

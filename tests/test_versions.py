@@ -30,3 +30,17 @@ def test_restore_appends_a_snapshot_load_and_is_repeatable(spark, folder_small):
     assert again == expected
     logs = spark.read.parquet(os.path.join(overlay, "load_log")).orderBy("loaded_at").collect()
     assert len(logs) == 2 and logs[1].parent_load_id == logs[0].load_id
+
+
+def test_state_after_a_given_load_and_keyless_diff(spark, folder_small):
+    from lakecraft.operators.versions import diff_rows
+    table = versions.stations_versions(lakehouse(spark, folder_small).bronze)
+    loads = table.loads(["main"]).orderBy("ordinal").collect()
+    third = loads[min(2, len(loads) - 1)]
+    by_id = sorted(tuple(r) for r in table.at_load(third.load_id).collect())
+    by_ordinal = sorted(tuple(r) for r in table.at_load_ordinal(third.ordinal).collect())
+    assert by_id == by_ordinal
+    old = spark.createDataFrame([(1, "a"), (1, "a"), (2, "b")], "k int, v string")
+    new = spark.createDataFrame([(1, "a"), (3, "c")], "k int, v string")
+    assert sorted(tuple(r) for r in diff_rows(old, new).collect()) == [
+        (1, "a", "removed"), (2, "b", "removed"), (3, "c", "added")]
