@@ -109,20 +109,19 @@ def demo_checks(silver: Layer, sales_anomaly: DataFrame) -> list[Check]:
     anomaly_metric_value = latest_anomaly.select(F.col("row_count").cast("double").alias("value"),
                                                  F.col("outcome"))
     return [
-        Check("customers", "freshness(created_at) < 1d", freshness_hours("created_at", F.current_timestamp),
+        Check("customers", "freshness(created_at)", freshness_hours("created_at", F.current_timestamp),
               when_value(">", 24), when_value(">", 12), extra={"column": "created_at"}),
-        Check("customers", "schema: required columns present",
+        Check("customers", "schema",
               missing_columns(["id", "email", "first_name", "city", "state", "country"]), when_value(">", 0)),
-        Check("sales", "anomaly detection for row_count", _anomaly_metric(anomaly_metric_value),
-              lambda v: F.col("_anomaly_outcome") == "fail", lambda v: F.col("_anomaly_outcome") == "warn",
-              extra={"anomaly": True}),
-        Check("sales", "values in (customer_id) must exist in customers (id)",
+        Check("sales", "volume anomaly", _anomaly_metric(anomaly_metric_value),
+              lambda v: F.col("_anomaly_outcome") == "fail", lambda v: F.col("_anomaly_outcome") == "warn"),
+        Check("sales", "reference customer_id in customers.id",
               reference_count("customer_id", lambda: silver.customers, "id"), when_value(">", 0)),
         Check("charging_sessions", "avg(energy_consumed_kwh) between 10 and 100",
               stat("avg", "energy_consumed_kwh"), must("between", 10, 100)),
         Check("charging_sessions", "stddev(energy_consumed_kwh) < 50", stat("stddev", "energy_consumed_kwh"),
               must("<", 50)),
-        Check("product_reviews", "failed rows: five-star reviews under 10 characters",
+        Check("product_reviews", "failed rows where length(review_text) < 10 and rating = 5",
               failed_rows(lambda: (F.length("review_text") < 10) & (F.col("rating") == 5)), when_value(">", 0)),
         Check("stations", "missing_percent(city)", missing_percent("city"), when_value(">=", 5),
               when_value(">=", 2)),
