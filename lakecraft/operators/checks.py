@@ -11,7 +11,7 @@ DataFrame ``(table_name, check, value, outcome)`` with outcome ``pass``,
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -45,12 +45,17 @@ class Metric:
 
 @dataclass
 class Check:
+    """One check: where, as written, what to measure and when it fails or warns.
+
+    ``requires_column`` names a column the metric reads; when the table lacks
+    it, the value is NULL and the outcome ``error`` instead of a failed query.
+    """
     table: str
     check: str
     metric: Metric
     fail_if: Predicate
     warn_if: Predicate | None = None
-    extra: dict = field(default_factory=dict)
+    requires_column: str | None = None
 
 
 # Metric builders -----------------------------------------------------------
@@ -132,12 +137,10 @@ def missing_columns(required: Sequence[str]) -> Metric:
 
 
 def freshness_hours(col: str, now: Callable[[], Column]) -> Metric:
-    """Hours since the newest value of ``col``; unmeasurable when the column is absent."""
-    def static(df: DataFrame):
-        return None
+    """Hours since the newest value of ``col`` (pair it with ``requires_column``)."""
     def scalar(df: DataFrame) -> Column:
         return (F.unix_micros(now().cast("timestamp")) - F.unix_micros(F.max(col).cast("timestamp"))) / 3.6e9
-    return Metric(scalar=scalar, static=static)
+    return Metric(scalar=scalar)
 
 
 # Conditions ------------------------------------------------------------------
@@ -178,9 +181,10 @@ def run_checks(tables: dict[str, DataFrame], checks: Sequence[Check]) -> DataFra
         scalar_cols = []
         for i, chk in items:
             m = chk.metric
-            if m.static is not None and (m.scalar is None or _absent(df, chk)):
-                value = m.static(df)
-                scalar_cols.append(_row(i, chk, F.lit(value).cast("double")))
+            if _absent(df, chk):
+                scalar_cols.append(_row(i, chk, F.lit(None).cast("double")))
+            elif m.static is not None:
+                scalar_cols.append(_row(i, chk, F.lit(m.static(df)).cast("double")))
             elif m.scalar is not None:
                 scalar_cols.append(_row(i, chk, m.scalar(df).cast("double")))
             else:
@@ -196,7 +200,7 @@ def run_checks(tables: dict[str, DataFrame], checks: Sequence[Check]) -> DataFra
 
 
 def _absent(df: DataFrame, chk: Check) -> bool:
-    col = chk.extra.get("column")
+    col = chk.requires_column
     return col is not None and col.lower() not in {c.lower() for c in df.columns}
 
 

@@ -110,7 +110,7 @@ def demo_checks(silver: Layer, sales_anomaly: DataFrame) -> list[Check]:
                                                  F.col("outcome"))
     return [
         Check("customers", "freshness(created_at)", freshness_hours("created_at", F.current_timestamp),
-              when_value(">", 24), when_value(">", 12), extra={"column": "created_at"}),
+              when_value(">", 24), when_value(">", 12), requires_column="created_at"),
         Check("customers", "schema",
               missing_columns(["id", "email", "first_name", "city", "state", "country"]), when_value(">", 0)),
         Check("sales", "volume anomaly", _anomaly_metric(anomaly_metric_value),

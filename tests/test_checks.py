@@ -37,7 +37,7 @@ def test_planted_faults_are_counted(spark, dirty_customers):
         Check("c", "duplicate_percent(id, city) < 100", duplicate_percent("id", "city"), must("<", 100)),
         Check("c", "schema", missing_columns(["id", "EMAIL", "phone"]), when_value(">", 0)),
         Check("c", "freshness(created_at) < 1d", freshness_hours("created_at", F.current_timestamp),
-              when_value(">", 24), extra={"column": "created_at"}),
+              when_value(">", 24), requires_column="created_at"),
     ]
     got = {r.check: (r.value, r.outcome) for r in run_checks({"c": dirty_customers}, checks).collect()}
     assert got["row_count > 0"] == (7.0, "pass")
