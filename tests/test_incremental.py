@@ -12,6 +12,7 @@ import os
 import tempfile
 
 import pandas as pd
+import pytest
 
 from lakecraft.jobs.context import lakehouse
 from lakecraft.plans.incremental import KeyedMerge, LoadAppender
@@ -23,8 +24,9 @@ def _rows(df, cols=None):
     return collections.Counter(tuple(r[c] for c in cols) for r in df.select(*cols).collect())
 
 
-def test_appender_resumes_without_loss_or_repeats(spark, folder_small):
-    source = lakehouse(spark, folder_small).bronze.charging_sessions
+@pytest.mark.parametrize("which", ["folder_small", "folder_odd"])
+def test_appender_resumes_without_loss_or_repeats(spark, request, which):
+    source = lakehouse(spark, request.getfixturevalue(which)).bronze.charging_sessions
     target = tempfile.mkdtemp(prefix="append-", dir="/tmp")
     appender = LoadAppender(spark, target)
     assert appender.run(source, max_batches=3) == 3
@@ -83,8 +85,9 @@ def brute_hourly(pdf: pd.DataFrame, lateness=pd.Timedelta(hours=48)) -> dict:
     return {k: (v[0], v[1] if v[2] else None) for k, v in out.items()}
 
 
-def test_stream_matches_definition_across_a_restart(spark, folder_small):
-    source = lakehouse(spark, folder_small).bronze.charging_sessions
+@pytest.mark.parametrize("which", ["folder_small", "folder_odd"])
+def test_stream_matches_definition_across_a_restart(spark, request, which):
+    source = lakehouse(spark, request.getfixturevalue(which)).bronze.charging_sessions
     root = tempfile.mkdtemp(prefix="stream-", dir="/tmp")
     appender = LoadAppender(spark, os.path.join(root, "bronze"))
     appender.run(source, max_batches=4)
