@@ -143,7 +143,8 @@ def _block_sums(cols: list[str]):
         labels = points["cluster"].to_numpy()
         targets = np.unique(labels)
         out_ids, out_t, out_s, out_n = [], [], [], []
-        step = max(1, 4_000_000 // max(len(p), 1))
+        # anchors per chunk so one distance matrix stays near a million entries
+        step = max(1, 1_000_000 // max(len(p), 1))
         for lo in range(0, len(a), step):
             block = a[lo:lo + step]
             d = np.sqrt(((block[:, None, :] - p[None, :, :]) ** 2).sum(axis=2))
