@@ -13,6 +13,8 @@ found by order-statistic selection:
 4. only the slices holding a wanted rank are scanned again, with a running
    count inside the slice.
 
+The sliced counts are checkpointed (one job), which also cuts the lineage.
+
 The result has one row per group and quantile.  Groups with no non-NULL
 value give no row.
 """
@@ -24,6 +26,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from lakecraft.session import shared_dir
+
 MIN_SLICES = 64
 
 
@@ -45,8 +49,12 @@ def exact_quantiles(df: DataFrame, value: str, qs: Sequence[float], groups: Sequ
     counted = (df.where(F.col(value).isNotNull())
                  .groupBy(*groups, F.col(value).cast("double").alias("v"))
                  .agg(F.count(F.lit(1)).alias("c")))
+    # The slice of a row is the range partition it landed in; the sliced
+    # counts are checkpointed so both later reads see the same assignment.
+    shared_dir(df.sparkSession)
     sliced = (counted.repartitionByRange(slices, *groups, "v")
-                     .withColumn("slice", F.spark_partition_id()))
+                     .withColumn("slice", F.spark_partition_id())
+                     .checkpoint())
     per_slice = sliced.groupBy(*groups, "slice").agg(F.sum("c").alias("slice_n"))
     order = Window.partitionBy(*groups).orderBy("slice")
     starts = (per_slice
