@@ -60,12 +60,19 @@ def exact_quantiles(df: DataFrame, value: str, qs: Sequence[float], groups: Sequ
     starts = (per_slice
               .withColumn("start", F.sum("slice_n").over(order) - F.col("slice_n"))
               .withColumn("n", F.sum("slice_n").over(Window.partitionBy(*groups))))
-    wanted = starts.select(*groups, "n", F.explode(F.array(*[F.lit(float(q)) for q in qs])).alias("q")).distinct()
+    # One row per group with its slices packed in an array (at most `slices`
+    # entries), so each wanted rank finds its slice inside the row.
+    packed = starts.groupBy(*groups).agg(
+        F.max("n").alias("n"), F.collect_list(F.struct("slice", "start", "slice_n")).alias("spans"))
+    wanted = packed.select(*groups, "n", "spans",
+                           F.explode(F.array(*[F.lit(float(q)) for q in qs])).alias("q"))
     pos = F.col("q") * (F.col("n") - 1)
-    ranks = wanted.select(*groups, "q", pos.alias("pos"),
+    ranks = wanted.select(*groups, "q", "spans", pos.alias("pos"),
                           F.explode(F.array_distinct(F.array(F.floor(pos), F.ceil(pos)))).alias("r"))
-    located = ranks.join(starts, groups, "inner").where(
-        (F.col("r") >= F.col("start")) & (F.col("r") < F.col("start") + F.col("slice_n")))
+    span = F.element_at(F.filter("spans", lambda s: (F.col("r") >= s["start"])
+                                 & (F.col("r") < s["start"] + s["slice_n"])), 1)
+    located = ranks.select(*groups, "q", "pos", "r", span["slice"].alias("slice"),
+                           span["start"].alias("start"))
     running = Window.partitionBy(*groups, "slice").orderBy("v").rowsBetween(Window.unboundedPreceding, 0)
     in_slice = (sliced.join(located.select(*groups, "slice").distinct(), groups + ["slice"], "left_semi")
                       .withColumn("upto", F.sum("c").over(running)))
