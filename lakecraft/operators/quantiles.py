@@ -29,6 +29,9 @@ from pyspark.sql import functions as F
 from lakecraft.session import shared_dir
 
 MIN_SLICES = 64
+# Up to this many distinct (group, value) pairs, all of them fit comfortably
+# in one task, so Spark's exact ``percentile`` over the value counts is used.
+SMALL_DISTINCT = 100_000
 
 
 def default_slices(df: DataFrame) -> int:
@@ -39,16 +42,24 @@ def default_slices(df: DataFrame) -> int:
 
 
 def exact_quantiles(df: DataFrame, value: str, qs: Sequence[float], groups: Sequence[str] = (),
-                    slices: int | None = None) -> DataFrame:
-    """Quantiles ``qs`` of ``value`` per ``groups`` -> (groups..., q, quantile)."""
+                    slices: int | None = None, small_distinct: int = SMALL_DISTINCT) -> DataFrame:
+    """Quantiles ``qs`` of ``value`` per ``groups`` -> (groups..., q, quantile).
+
+    A size check on the distinct (group, value) pairs picks the path: small
+    inputs use ``percentile`` with counts as frequencies, larger ones the
+    range-sliced selection below.  Both give the same interpolated values.
+    """
     slices = slices or default_slices(df)
     if not groups:
-        whole = exact_quantiles(df.withColumn("_whole", F.lit(0)), value, qs, ["_whole"], slices)
+        whole = exact_quantiles(df.withColumn("_whole", F.lit(0)), value, qs, ["_whole"], slices,
+                                small_distinct)
         return whole.drop("_whole")
     groups = list(groups)
     counted = (df.where(F.col(value).isNotNull())
                  .groupBy(*groups, F.col(value).cast("double").alias("v"))
                  .agg(F.count(F.lit(1)).alias("c")))
+    if counted.limit(small_distinct + 1).count() <= small_distinct:
+        return _percentile_of_counts(counted, groups, qs)
     # The slice of a row is the range partition it landed in; the sliced
     # counts are checkpointed so both later reads see the same assignment.
     shared_dir(df.sparkSession)
@@ -86,6 +97,14 @@ def exact_quantiles(df: DataFrame, value: str, qs: Sequence[float], groups: Sequ
                                        * (F.col("pos") - F.floor("pos"))).alias("quantile")))
 
 
+def _percentile_of_counts(counted: DataFrame, groups: Sequence[str], qs: Sequence[float]) -> DataFrame:
+    """Exact interpolated quantiles from (groups, v, c) rows of a bounded size."""
+    levels = F.array(*[F.lit(float(q)) for q in qs])
+    per_group = counted.groupBy(*groups).agg(F.percentile("v", levels, F.col("c")).alias("values"))
+    return per_group.select(*groups, F.posexplode("values").alias("i", "quantile")) \
+        .select(*groups, F.element_at(levels, F.col("i") + 1).alias("q"), "quantile")
+
+
 def quantile_columns(df: DataFrame, value: str, qs: dict[str, float], groups: Sequence[str] = (),
                      slices: int | None = None) -> DataFrame:
     """Exact quantiles as named columns: one row per group."""

@@ -26,12 +26,14 @@ def test_exact_quantiles_match_numpy(spark):
     rows += [(9, None), (3, None)]
     df = spark.createDataFrame(rows, "g int, x double")
     qs = [0.0, 0.1, 0.25, 0.5, 0.75, 0.99, 1.0]
-    got = {(r.g, r.q): r.quantile for r in exact_quantiles(df, "x", qs, ["g"], slices=16).collect()}
-    assert 9 not in {g for g, _ in got}
-    for g in range(5):
-        vals = np.array([v for gg, v in rows if gg == g and v is not None])
-        for q in qs:
-            assert got[(g, q)] == pytest.approx(np.quantile(vals, q), abs=1e-12)
+    for small in (0, 1_000_000):  # force the range-sliced path, then the small-input path
+        got = {(r.g, r.q): r.quantile for r in
+               exact_quantiles(df, "x", qs, ["g"], slices=16, small_distinct=small).collect()}
+        assert 9 not in {g for g, _ in got}
+        for g in range(5):
+            vals = np.array([v for gg, v in rows if gg == g and v is not None])
+            for q in qs:
+                assert got[(g, q)] == pytest.approx(np.quantile(vals, q), abs=1e-12)
 
 
 def test_describe_histogram_correlation_standardize(spark):
