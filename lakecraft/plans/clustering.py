@@ -25,7 +25,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 MAX_POLISH_STEPS = 100
-PARALLEL_STARTS = 4
+PARALLEL_STARTS = 10
 SILHOUETTE_BLOCK_ROWS = 4096
 ANCHOR_SAMPLE = 10_000
 
