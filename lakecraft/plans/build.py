@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -23,6 +24,8 @@ from lakecraft.sources.tables import Bronze
 GOLD_TABLES = ("customers_gold", "customer_lifetime_value", "customer_segmentation", "enriched_sales",
                "vehicle_usage", "charging_station_utilization", "vehicle_health_analysis")
 GOLD_VIEWS = ("customer_vehicle_insights", "sales_with_ratings", "station_performance")
+# Table writes submitted at once by a build.
+CONCURRENT_WRITES = 4
 
 
 class Warehouse:
@@ -55,11 +58,18 @@ class Warehouse:
         return out
 
 
+def write_all(warehouse: Warehouse, layer: str, tables: dict[str, DataFrame]) -> None:
+    """Store independent tables with concurrent Spark jobs (small tables alone
+    cannot keep a cluster busy); the first failure is raised."""
+    with ThreadPoolExecutor(max_workers=CONCURRENT_WRITES) as pool:
+        for done in [pool.submit(warehouse.write, layer, name, df) for name, df in tables.items()]:
+            done.result()
+
+
 def build_silver(bronze: Bronze, warehouse: Warehouse) -> DataFrame:
     """Store the seven silver models; returns rows stored per table."""
     silver = silver_from_bronze(bronze)
-    for name in SILVER_MODELS:
-        warehouse.write("silver", name, silver.table(name))
+    write_all(warehouse, "silver", {name: silver.table(name) for name in SILVER_MODELS})
     return warehouse.row_counts("silver", list(SILVER_MODELS))
 
 
@@ -67,8 +77,7 @@ def build_gold(warehouse: Warehouse) -> DataFrame:
     """Store the seven marts from stored silver and define the three views."""
     silver = warehouse.layer("silver", list(SILVER_MODELS))
     gold = gold_from_silver(silver)
-    for name in GOLD_TABLES:
-        warehouse.write("gold", name, gold.table(name))
+    write_all(warehouse, "gold", {name: gold.table(name) for name in GOLD_TABLES})
     stored = stored_gold(warehouse)
     for name in GOLD_VIEWS:
         stored.table(name).createOrReplaceTempView(name)
