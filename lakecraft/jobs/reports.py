@@ -10,66 +10,82 @@ from lakecraft.sources.tables import RAW_KEYS, RAW_TABLES
 
 
 def top_customers(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten customers with the highest lifetime spend."""
     return reports.top_customers(lakehouse(spark, folder).gold.customer_lifetime_value)
 
 
 def top_vehicles(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten vehicles with the highest sales figure."""
     return reports.top_vehicles(lakehouse(spark, folder).gold.vehicle_usage)
 
 
 def busiest_stations(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten stations with the most sessions."""
     return reports.busiest_stations(lakehouse(spark, folder).gold.charging_station_utilization)
 
 
 def revenue_kpis(spark: SparkSession, folder: str) -> DataFrame:
+    """Total revenue, customers, paying customers and mean transaction value."""
     return reports.revenue_kpis(lakehouse(spark, folder).gold.customer_lifetime_value)
 
 
 def fleet_health_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Readings and share per health status."""
     return reports.fleet_health_counts(lakehouse(spark, folder).gold.vehicle_health_analysis)
 
 
 def spend_by_first_name(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten first names with the highest summed spend."""
     return reports.spend_by_first_name(lakehouse(spark, folder).gold.customer_lifetime_value)
 
 
 def sales_by_payment_method(spark: SparkSession, folder: str) -> DataFrame:
+    """Sales, revenue and mean price per payment method."""
     return reports.sales_by_payment_method(lakehouse(spark, folder).gold.enriched_sales)
 
 
 def sessions_by_city(spark: SparkSession, folder: str) -> DataFrame:
+    """Stations and sessions per station city."""
     return reports.sessions_by_city(lakehouse(spark, folder).gold.charging_station_utilization)
 
 
 def energy_by_station_type(spark: SparkSession, folder: str) -> DataFrame:
+    """Stations, sessions and energy per station type."""
     return reports.energy_by_station_type(lakehouse(spark, folder).gold.charging_station_utilization)
 
 
 def customers_by_region(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers per state and per country."""
     return reports.customers_by_region(lakehouse(spark, folder).gold.customer_segmentation)
 
 
 def sales_by_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Sales and revenue per model name."""
     return reports.sales_by_model(lakehouse(spark, folder).gold.enriched_sales)
 
 
 def vehicles_by_year(spark: SparkSession, folder: str) -> DataFrame:
+    """Readings and distinct vehicles per manufacturing year."""
     return reports.vehicles_by_year(lakehouse(spark, folder).gold.vehicle_health_analysis)
 
 
 def vehicles_needing_attention(spark: SparkSession, folder: str) -> DataFrame:
+    """Readings flagged as needing attention."""
     return reports.vehicles_needing_attention(lakehouse(spark, folder).gold.vehicle_health_analysis)
 
 
 def common_health_issues(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten most frequent alert codes."""
     return reports.common_health_issues(lakehouse(spark, folder).silver.vehicle_health_logs)
 
 
 def price_vs_rating(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean price and rating per model and their correlation."""
     return reports.price_vs_rating(lakehouse(spark, folder).gold.sales_with_ratings)
 
 
 def session_time_rollup(spark: SparkSession, folder: str) -> DataFrame:
+    """Sessions, energy and mean duration per time bucket and grain."""
     return reports.time_grain_rollup(lakehouse(spark, folder).silver.charging_sessions, "start_time")
 
 

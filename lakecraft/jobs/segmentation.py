@@ -100,19 +100,23 @@ class SegmentationRun:
 
 
 def customer_recency(spark: SparkSession, folder: str) -> DataFrame:
+    """Days from each buyer name's last purchase to the latest sale date."""
     return rfm.customer_recency(lakehouse(spark, folder).gold.enriched_sales)
 
 
 def rfm_features(spark: SparkSession, folder: str) -> DataFrame:
+    """Recency (matched by first name), frequency and monetary value per spending customer."""
     gold = lakehouse(spark, folder).gold
     return rfm.rfm_features(gold.customer_lifetime_value, rfm.customer_recency(gold.enriched_sales))
 
 
 def rfm_describe(spark: SparkSession, folder: str) -> DataFrame:
+    """Count, mean, deviation, extremes and exact quartiles of the three features."""
     return stats.describe(rfm_features(spark, folder), rfm.FEATURES)
 
 
 def rfm_column_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct, NULL and row counts of the segmentation inputs, with the sales date range."""
     gold = lakehouse(spark, folder).gold
     clv = rfm.spenders(gold.customer_lifetime_value).select(
         "customer_id", "first_name", "total_spent", "total_transactions")
@@ -121,18 +125,22 @@ def rfm_column_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def rfm_histograms(spark: SparkSession, folder: str) -> DataFrame:
+    """Fifty equal-width bins per feature, empty bins included."""
     return stats.histogram(rfm_features(spark, folder), rfm.FEATURES, 50)
 
 
 def rfm_correlation(spark: SparkSession, folder: str) -> DataFrame:
+    """Pearson correlation of every pair of features."""
     return stats.correlation_matrix(rfm_features(spark, folder), rfm.FEATURES)
 
 
 def rfm_standardize(spark: SparkSession, folder: str) -> DataFrame:
+    """Population z-scores of the features per customer."""
     return stats.standardize(rfm_features(spark, folder), rfm.FEATURES, ["customer_id"])
 
 
 def kmeans_segments(spark: SparkSession, folder: str) -> DataFrame:
+    """Five clusters on the z-scores, best of ten seeded starts, converged."""
     return SegmentationRun(spark, folder).labels
 
 
@@ -167,35 +175,43 @@ def kmeans_k_sweep(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def cluster_silhouette(spark: SparkSession, folder: str) -> DataFrame:
+    """Exact silhouette of every labelled customer."""
     return SegmentationRun(spark, folder).silhouettes()
 
 
 def silhouette_estimate(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean silhouette over up to 10,000 hash-chosen anchor customers."""
     run = SegmentationRun(spark, folder)
     return clustering.silhouette_estimate(run.labels, "customer_id", list(rfm.Z_FEATURES))
 
 
 def davies_bouldin_index(spark: SparkSession, folder: str) -> DataFrame:
+    """Davies-Bouldin index of the five-cluster labelling."""
     return SegmentationRun(spark, folder).davies_bouldin()
 
 
 def cluster_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Size, share and rounded means and medians per cluster."""
     return SegmentationRun(spark, folder).profile
 
 
 def name_segments(spark: SparkSession, folder: str) -> DataFrame:
+    """Segment name of each cluster from its rank sum."""
     return SegmentationRun(spark, folder).names
 
 
 def segment_comparison(spark: SparkSession, folder: str) -> DataFrame:
+    """Size and mean features per named segment."""
     return rfm.segment_comparison(SegmentationRun(spark, folder).named)
 
 
 def segment_radar(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean 0-100 feature scores per named segment."""
     return rfm.segment_radar(SegmentationRun(spark, folder).named)
 
 
 def segment_box_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Quartiles, whiskers and outlier counts per segment and feature."""
     return rfm.segment_box_stats(SegmentationRun(spark, folder).named)
 
 
@@ -205,22 +221,26 @@ def _write_csv(df: DataFrame, path: str) -> None:
 
 
 def segment_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """The segment table, also written as a headed CSV file in share order."""
     summary = rfm.segment_summary(SegmentationRun(spark, folder).named)
     _write_csv(summary, os.path.join(new_run_dir(spark, "segments"), "segment_summary"))
     return summary
 
 
 def segment_pareto(spark: SparkSession, folder: str) -> DataFrame:
+    """Running customer and revenue shares and the core segments."""
     return rfm.segment_pareto(rfm.segment_summary(SegmentationRun(spark, folder).named))
 
 
 def segment_export(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers with segment and priority, also written as a headed CSV file."""
     export = rfm.segment_export(SegmentationRun(spark, folder).named)
     _write_csv(export, os.path.join(new_run_dir(spark, "segments"), "segment_export"))
     return export
 
 
 def executive_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """One-row summary of the segmentation run."""
     return SegmentationRun(spark, folder).executive_summary()
 
 
