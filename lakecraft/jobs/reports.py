@@ -121,3 +121,8 @@ def station_weekday_hour_load(spark: SparkSession, folder: str) -> DataFrame:
 def session_data_anomalies(spark: SparkSession, folder: str) -> DataFrame:
     """Suspicious session records per station."""
     return reports.session_data_anomalies(lakehouse(spark, folder).silver.charging_sessions)
+
+
+def repeat_purchase_interval(spark: SparkSession, folder: str) -> DataFrame:
+    """Mean days between purchase days per repeat customer."""
+    return reports.repeat_purchase_interval(lakehouse(spark, folder).silver.sales)

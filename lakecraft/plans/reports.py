@@ -395,3 +395,28 @@ SELECT station_id, count(*) AS sessions,
        count(*) FILTER (WHERE end_time < start_time) AS end_before_start,
        count(*) FILTER (WHERE cost IS NULL) AS missing_cost
 FROM s_charging_sessions GROUP BY station_id"""
+
+
+def repeat_purchase_interval(sales: DataFrame) -> DataFrame:
+    """Mean days between consecutive purchase days per repeat customer.
+
+    Consecutive gaps telescope, so their mean is (last - first) / (days - 1)
+    over the customer's distinct purchase days: plain aggregates with
+    map-side partial aggregation, and no per-customer sort even for a fleet
+    buyer holding a large share of all sales.
+    """
+    dated = sales.where(F.col("customer_id").isNotNull() & F.col("sale_date").isNotNull())
+    per_customer = dated.groupBy("customer_id").agg(
+        F.count(F.lit(1)).alias("purchases"), F.count_distinct("sale_date").alias("purchase_days"),
+        F.min("sale_date").alias("first_purchase"), F.max("sale_date").alias("last_purchase"))
+    return (per_customer.where(F.col("purchase_days") >= 2)
+            .withColumn("mean_days_between", F.datediff("last_purchase", "first_purchase")
+                        / (F.col("purchase_days") - 1)))
+
+
+REPEAT_PURCHASE_INTERVAL_SQL = _MARTS + """
+SELECT customer_id, count(*) AS purchases, count(DISTINCT sale_date) AS purchase_days,
+       min(sale_date) AS first_purchase, max(sale_date) AS last_purchase,
+       date_diff('day', min(sale_date), max(sale_date)) / (count(DISTINCT sale_date) - 1) AS mean_days_between
+FROM s_sales WHERE customer_id IS NOT NULL AND sale_date IS NOT NULL
+GROUP BY customer_id HAVING count(DISTINCT sale_date) >= 2"""
