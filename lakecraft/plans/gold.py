@@ -222,10 +222,13 @@ g_station_performance AS (
 """
 
 # Query text of each mart over the raw tables.
-GOLD_MART_SQL = {
-    name: GOLD_MART_CTES_SQL + f"SELECT * FROM g_{name}"
-    for name in ("customers_gold", "customer_lifetime_value", "customer_segmentation",
-                 "enriched_sales", "vehicle_usage", "charging_station_utilization",
-                 "vehicle_health_analysis", "customer_vehicle_insights",
-                 "sales_with_ratings", "station_performance")
-}
+CUSTOMERS_GOLD_SQL = GOLD_MART_CTES_SQL + "SELECT * FROM g_customers_gold"
+CUSTOMER_LIFETIME_VALUE_SQL = GOLD_MART_CTES_SQL + "SELECT * FROM g_customer_lifetime_value"
+CUSTOMER_SEGMENTATION_SQL = GOLD_MART_CTES_SQL + "SELECT * FROM g_customer_segmentation"
+ENRICHED_SALES_SQL = GOLD_MART_CTES_SQL + "SELECT * FROM g_enriched_sales"
+VEHICLE_USAGE_SQL = GOLD_MART_CTES_SQL + "SELECT * FROM g_vehicle_usage"
+CHARGING_STATION_UTILIZATION_SQL = GOLD_MART_CTES_SQL + "SELECT * FROM g_charging_station_utilization"
+VEHICLE_HEALTH_ANALYSIS_SQL = GOLD_MART_CTES_SQL + "SELECT * FROM g_vehicle_health_analysis"
+CUSTOMER_VEHICLE_INSIGHTS_SQL = GOLD_MART_CTES_SQL + "SELECT * FROM g_customer_vehicle_insights"
+SALES_WITH_RATINGS_SQL = GOLD_MART_CTES_SQL + "SELECT * FROM g_sales_with_ratings"
+STATION_PERFORMANCE_SQL = GOLD_MART_CTES_SQL + "SELECT * FROM g_station_performance"
