@@ -103,6 +103,11 @@ def test_stream_matches_definition_across_a_restart(spark, request, which):
     for k, (n, e) in expected.items():
         assert got[k][0] == n
         assert (got[k][1] is None and e is None) or abs(got[k][1] - e) < 1e-6
+    # hours appended as final were already complete when they were appended
+    final = spark.read.parquet(os.path.join(root, "stream", "final_hours")).collect()
+    assert final and len({(r.station_id, r.hour_start) for r in final}) == len(final)
+    for r in final:
+        assert got[(r.station_id, pd.Timestamp(r.hour_start))][0] == r.sessions
 
 
 def test_late_rows_use_the_watermark_of_earlier_loads(spark):
