@@ -140,8 +140,13 @@ def rfm_standardize(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def kmeans_segments(spark: SparkSession, folder: str) -> DataFrame:
-    """Five clusters on the z-scores, best of ten seeded starts, converged."""
-    return SegmentationRun(spark, folder).labels
+    """Five clusters on the z-scores, best of ten seeded starts, converged.
+
+    The labelled customers are stored for the segment reports and read back.
+    """
+    path = os.path.join(new_run_dir(spark, "segments"), "labelled_customers")
+    SegmentationRun(spark, folder).labels.write.parquet(path)
+    return spark.read.parquet(path)
 
 
 def kmeans_k_sweep(spark: SparkSession, folder: str) -> DataFrame:
