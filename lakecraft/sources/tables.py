@@ -1,6 +1,7 @@
 """Access to the raw (bronze) tables of one lakehouse folder.
 
-Each raw table is a Parquet dataset ``<folder>/<name>.parquet``.  Reads are
+Each raw table is a Parquet dataset ``<folder>/<name>.parquet`` (a file or a
+folder), or a Parquet folder ``<folder>/<name>``.  Reads are
 lazy, so Catalyst prunes columns and pushes filters into the Parquet scan.
 """
 
@@ -10,6 +11,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from lakecraft.sources.paths import exists
+
 # The raw tables that arrive from the business systems.
 RAW_TABLES = (
     "customers", "vehicle_sales", "vehicles", "product_reviews", "stations",
@@ -39,7 +42,11 @@ class Bronze:
         self.folder = folder.rstrip("/")
 
     def path(self, name: str) -> str:
-        return os.path.join(self.folder, f"{name}.parquet")
+        suffixed = os.path.join(self.folder, f"{name}.parquet")
+        plain = os.path.join(self.folder, name)
+        if exists(self.spark, suffixed) or not exists(self.spark, plain):
+            return suffixed
+        return plain
 
     def table(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.path(name))

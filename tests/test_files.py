@@ -49,3 +49,12 @@ def test_json_array_to_jsonl(spark):
                    for f in sorted(os.listdir(part)) if f.startswith("part-"))
     assert [json.loads(line) for line in text.splitlines()] == [{"id": 1, "city": "Ørsta"}, {"id": 2, "n": None}]
     assert "Ørsta" in text
+
+
+def test_raw_tables_may_be_plain_folders(spark):
+    from lakecraft.sources.tables import Bronze
+    folder = tempfile.mkdtemp(prefix="raw-", dir="/tmp")
+    spark.createDataFrame([(1,)], "id long").write.parquet(os.path.join(folder, "vehicles"))
+    spark.createDataFrame([(2,)], "id long").write.parquet(os.path.join(folder, "customers.parquet"))
+    bronze = Bronze(spark, folder)
+    assert bronze.vehicles.first().id == 1 and bronze.customers.first().id == 2
