@@ -27,6 +27,11 @@ def folder_small() -> str:
     return os.path.join(data_root(), "sf0.01")
 
 
+@pytest.fixture(scope="session")
+def folder_tiny() -> str:
+    return os.path.join(data_root(), "sf0.001")
+
+
 @pytest.fixture(scope="session")
 def folder_odd() -> str:
     return os.path.join(data_root(), "odd")

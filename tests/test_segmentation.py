@@ -177,3 +177,14 @@ def test_segmentation_run_laws(spark, folder_small):
     assert keys == sorted(keys) and len(export) == features
     summary_row = run.executive_summary().first()
     assert summary_row.total_customers == features and not math.isnan(summary_row.silhouette)
+
+
+def test_k_sweep_reports_every_k_once(spark, folder_tiny):
+    rows = {r.k: r for r in jobs.kmeans_k_sweep(spark, folder_tiny).collect()}
+    assert sorted(rows) == list(jobs.SWEEP_KS)
+    assert sum(r.best_by_silhouette for r in rows.values()) == 1
+    assert sum(r.best_by_davies_bouldin for r in rows.values()) == 1
+    best = max(rows.values(), key=lambda r: (r.silhouette, -r.k))
+    assert best.best_by_silhouette
+    inertias = [rows[k].inertia for k in sorted(rows)]
+    assert all(i >= 0 for i in inertias) and inertias[-1] <= inertias[0]
