@@ -165,7 +165,7 @@ def station_performance(utilization: DataFrame) -> DataFrame:
                      .alias("avg_energy_per_session")))
 
 
-# Reference SQL (DuckDB dialect) of the marts, written as the literal joins
+# Expected-result SQL (DuckDB dialect) of the marts, written as the literal joins
 # of the business definitions (the sales figure uses the three-way join).
 GOLD_MART_CTES_SQL = SILVER_CTES_SQL + """,
 g_customers_gold AS (

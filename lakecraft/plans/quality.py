@@ -241,7 +241,7 @@ _SILVER_VALUES = [
      "v = 0"),
 ]
 
-# Reference SQL (DuckDB dialect) of the silver suite: measured values and outcomes.
+# Expected-result SQL (DuckDB dialect) of the silver suite: measured values and outcomes.
 SILVER_CHECK_SUITE_SQL = SILVER_CTES_SQL + ", measured AS (" + " UNION ALL ".join(
     f"SELECT '{t}' AS table_name, '{c}' AS check, CAST({v} AS DOUBLE) AS v, '{cond}' AS cond"
     for t, c, v, cond in _SILVER_VALUES) + """)

@@ -202,7 +202,7 @@ def time_grain_rollup(df: DataFrame, ts: str, grains=TIME_GRAINS, energy: str =
                       F.try_divide(F.col("duration_sum"), F.col("duration_n")).alias("avg_duration"))
 
 
-# Reference SQL (DuckDB dialect) of the reports over the raw tables.
+# Expected-result SQL (DuckDB dialect) of the reports over the raw tables.
 from lakecraft.plans.gold import GOLD_MART_CTES_SQL as _MARTS
 
 TOP_CUSTOMERS_SQL = _MARTS + """

@@ -2,8 +2,9 @@
 customer, k-means clusters on their z-scores, named segments and the
 reports the marketing team uses.
 
-Recency follows the segmentation notebook: it is computed per buyer *first
-name* and joined back by name, so namesakes share the latest purchase date.
+Recency is computed per buyer *first name* and joined back by name, so
+namesakes share the latest purchase date, as the marketing team's segment
+definitions expect.
 """
 
 from __future__ import annotations
@@ -25,7 +26,7 @@ SEGMENT_PRIORITY = {"Champions": 1, "Loyal Customers": 2, "Potential Loyalists":
 
 
 def recency_input(enriched: DataFrame) -> DataFrame:
-    """Sales with a buyer name and a positive price (the notebook's input S)."""
+    """Sales with a buyer name and a positive price: the input of recency."""
     return enriched.where(F.col("customer_name").isNotNull() & (F.col("sale_price") > 0))
 
 
@@ -40,7 +41,7 @@ def customer_recency(enriched: DataFrame) -> DataFrame:
 
 
 def spenders(clv: DataFrame) -> DataFrame:
-    """Lifetime-value rows with an id and positive spend (the notebook's input C)."""
+    """Lifetime-value rows with an id and positive spend: the customers segmented."""
     return clv.where(F.col("customer_id").isNotNull() & (F.col("total_spent") > 0))
 
 
@@ -221,7 +222,7 @@ def segment_export(named_df: DataFrame) -> DataFrame:
             .orderBy("segment_priority", F.col("monetary").desc(), "customer_id"))
 
 
-# Reference SQL (DuckDB dialect) of the deterministic segmentation inputs.
+# Expected-result SQL (DuckDB dialect) of the deterministic segmentation inputs.
 _RFM_BASE_SQL = GOLD_MART_CTES_SQL + """,
 recency_input AS (SELECT * FROM g_enriched_sales WHERE customer_name IS NOT NULL AND sale_price > 0),
 analysis AS (SELECT max(sale_date) AS d FROM recency_input),

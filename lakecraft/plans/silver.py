@@ -104,7 +104,7 @@ SILVER_MODELS = {
 }
 
 
-# Reference SQL (DuckDB dialect) of the silver models over the raw tables.
+# Expected-result SQL (DuckDB dialect) of the silver models over the raw tables.
 # Gold and report SQL build on these as common table expressions.
 SILVER_CUSTOMERS_SQL = """
 SELECT id, first_name, last_name, email, phone, address, city, state, country

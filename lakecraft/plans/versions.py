@@ -79,7 +79,7 @@ def restore(spark: SparkSession, bronze: Bronze, overlay: str, as_of: dt.datetim
     return after.select("id", *STATION_BUSINESS_COLUMNS)
 
 
-# Reference SQL (DuckDB dialect) of the version reads over the raw tables.
+# Expected-result SQL (DuckDB dialect) of the version reads over the raw tables.
 _MAIN_STATION_LOADS = ("SELECT load_id, loaded_at, row_number() OVER (ORDER BY loaded_at, load_id) AS ordinal "
                        "FROM load_log WHERE table_name = 'stations' AND ref = 'main'")
 

@@ -1,4 +1,4 @@
-"""Reports without reference SQL, checked against plain-Python versions."""
+"""Reports without expected-result SQL, checked against plain-Python versions."""
 
 from __future__ import annotations
 

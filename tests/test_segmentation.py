@@ -138,7 +138,7 @@ def test_silhouette_of_a_singleton_is_zero(spark):
 
 
 def test_saved_segment_table_names_and_pareto(spark):
-    # The five saved segments: means and sizes as stored with the segmentation notebook.
+    # A saved five-segment table: sizes and rounded means per segment.
     profile = spark.createDataFrame([
         (0, 627, 50.04, 3.37, 215917.52), (1, 242, 56.22, 5.21, 347759.30), (2, 721, 58.60, 1.61, 101732.71),
         (3, 352, 175.10, 2.47, 162521.03), (4, 330, 265.07, 1.18, 75645.27)],
