@@ -19,6 +19,7 @@ from concurrent.futures import ThreadPoolExecutor
 
 import numpy as np
 import pandas as pd
+from pyspark import StorageLevel
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, Window
@@ -53,7 +54,10 @@ def fit_kmeans(points: DataFrame, cols: Sequence[str], k: int = 5, seed: int = 4
     ``points`` should be checkpointed or cached by the caller: every start
     and every polishing step scans it.
     """
-    vectors = VectorAssembler(inputCols=list(cols), outputCol="_features").transform(points)
+    # One cached copy of the vectors serves every start; an unpersisted input
+    # would make each concurrent fit cache its own copy.
+    vectors = (VectorAssembler(inputCols=list(cols), outputCol="_features").transform(points)
+               .persist(StorageLevel.MEMORY_AND_DISK))
 
     def one_start(start: int) -> tuple[float, int, list[list[float]]]:
         model = KMeans(k=k, seed=seed + start, maxIter=max_iter, tol=1e-4,
@@ -62,8 +66,11 @@ def fit_kmeans(points: DataFrame, cols: Sequence[str], k: int = 5, seed: int = 4
 
     # Starts are independent Spark jobs; submitting them from a few threads
     # keeps the cluster busy while each fit waits on its own iterations.
-    with ThreadPoolExecutor(max_workers=min(n_init, PARALLEL_STARTS)) as pool:
-        fits = list(pool.map(one_start, range(n_init)))
+    try:
+        with ThreadPoolExecutor(max_workers=min(n_init, PARALLEL_STARTS)) as pool:
+            fits = list(pool.map(one_start, range(n_init)))
+    finally:
+        vectors.unpersist()
     _, _, best = min(fits, key=lambda f: (f[0], f[1]))
     return polish(points, cols, best, max_steps=MAX_POLISH_STEPS)
 
