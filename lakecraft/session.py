@@ -55,13 +55,14 @@ def shared_dir(spark: SparkSession) -> str:
     path = spark.conf.get("spark.checkpoint.dir", None)
     if path:
         return path.rstrip("/")
-    master = spark.conf.get("spark.master", "")
-    if not master.startswith("local"):
+    context = spark.sparkContext
+    current = context.getCheckpointDir()
+    if current:
+        return current.rstrip("/")
+    if not context.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a shared folder for this cluster")
-    path = tempfile.mkdtemp(prefix="lakecraft-")
-    spark.conf.set("spark.checkpoint.dir", path)
-    spark.sparkContext.setCheckpointDir(path)
-    return path
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="lakecraft-"))
+    return context.getCheckpointDir().rstrip("/")
 
 
 def new_run_dir(spark: SparkSession, label: str) -> str:
