@@ -103,12 +103,3 @@ def _percentile_of_counts(counted: DataFrame, groups: Sequence[str], qs: Sequenc
     per_group = counted.groupBy(*groups).agg(F.percentile("v", levels, F.col("c")).alias("values"))
     return per_group.select(*groups, F.posexplode("values").alias("i", "quantile")) \
         .select(*groups, F.element_at(levels, F.col("i") + 1).alias("q"), "quantile")
-
-
-def quantile_columns(df: DataFrame, value: str, qs: dict[str, float], groups: Sequence[str] = (),
-                     slices: int | None = None) -> DataFrame:
-    """Exact quantiles as named columns: one row per group."""
-    long = exact_quantiles(df, value, list(qs.values()), groups, slices)
-    return long.groupBy(*groups).agg(*[
-        F.max(F.when(F.col("q") == F.lit(float(q)), F.col("quantile"))).alias(name)
-        for name, q in qs.items()])

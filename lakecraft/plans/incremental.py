@@ -76,13 +76,6 @@ class LoadAppender:
             self.commit(os.path.join(staging, f"{self.batch_col}={load}"), load)
         return len(loads)
 
-    def append_one(self, source: DataFrame, load: int) -> None:
-        """Write and commit a single load (used when loads arrive one by one)."""
-        staging = os.path.join(self.target, "_staging", f"{load}-{uuid.uuid4().hex}")
-        (source.where(F.col(self.batch_col) == F.lit(load)).drop(self.batch_col)
-               .write.parquet(staging))
-        self.commit(staging, load)
-
     def commit(self, staged: str, load: int) -> None:
         final = os.path.join(self.data_dir, f"{self.batch_col}={load}")
         if exists(self.spark, final):
