@@ -35,9 +35,10 @@ BLOCK = 64
 NEIGHBOURS = 15
 SCORE_TYPE = "score double, evidence array<struct<id:string,similarity:double,toxic:int>>"
 
-# A term belongs to the vocabulary if its log odds ratio is this many standard errors above zero.
-SIGNIFICANCE = 4.0
-MAX_TERMS = 2000
+# A term belongs to the vocabulary if the odds of meeting it are so many times higher in toxic
+# texts, and the shares of texts that use it differ by so many standard errors.
+ODDS_RATIO, SIGNIFICANCE, MIN_TEXTS = 20.0, 5.5, 4
+MAX_TERMS = 1000
 
 
 def terms(text: bytes | None, known: dict | None = None) -> list[tuple[bytes, int]]:
@@ -56,10 +57,12 @@ def choose_vocabulary(texts: list[bytes], toxic: np.ndarray) -> list[tuple[bytes
     found = []
     for term, a in counts[True].items():
         b = counts[False][term]
-        parts = np.array([a + 0.5, n1 - a + 0.5, b + 0.5, n0 - b + 0.5])
-        z = np.log(parts[0] * parts[3] / (parts[1] * parts[2])) / np.sqrt((1 / parts).sum())
-        if a >= 3 and z >= SIGNIFICANCE:
-            found.append((-z, term))
+        ratio = (a + 0.5) * (n0 - b + 0.5) / ((n1 - a + 0.5) * (b + 0.5))
+        share = (a + b) / (n1 + n0)
+        if a >= MIN_TEXTS and ratio >= ODDS_RATIO and n0:
+            z = (a / n1 - b / n0) / np.sqrt(max(share * (1 - share), 1e-12) * (1 / n1 + 1 / n0))
+            if z >= SIGNIFICANCE:
+                found.append((-z, term))
     return [term for _, term in sorted(found)[:MAX_TERMS]]
 
 
@@ -75,7 +78,6 @@ class ExampleIndex:
     base_rate: float
     calibration: tuple[float, float] = (1.0, 0.0)
     numbers: dict = field(default_factory=dict)
-    maxima: np.ndarray | None = None
 
     def __post_init__(self):
         # Examples with the same leading term lie together, which keeps the bounds of a block low.
@@ -85,8 +87,10 @@ class ExampleIndex:
         self.ids = [self.ids[i] for i in order]
         self.numbers = {term: k for k, term in enumerate(self.vocabulary)}
         self.stems = {stem: None for stem, _ in self.vocabulary}
-        starts = np.arange(0, len(self.vectors), BLOCK)
-        self.maxima = np.maximum.reduceat(self.vectors, starts) if len(starts) else self.vectors
+        padded = np.zeros((-(-len(self.vectors) // BLOCK) * BLOCK, len(self.vocabulary)), np.float32)
+        padded[:len(self.vectors)] = self.vectors
+        self.postings = np.ascontiguousarray(padded.T).reshape(len(self.vocabulary), -1, BLOCK)
+        self.maxima = self.postings.max(axis=2, initial=0)
 
     def numbers_of(self, text: bytes | None) -> tuple[int, ...]:
         return tuple(sorted(self.numbers[t] for t in terms(text, self.stems) if t in self.numbers))
@@ -95,16 +99,23 @@ class ExampleIndex:
         """The most similar examples that share a term, as (cosine, example)."""
         at = np.array(found)
         weights = self.idf[at] / np.sqrt((self.idf[at] ** 2).sum())
-        bounds = self.maxima[:, at] @ weights
-        best: list[tuple[float, int]] = []
-        for block in np.argsort(-bounds, kind="stable"):
-            if bounds[block] <= 1e-9 or len(best) == NEIGHBOURS and bounds[block] < best[-1][0]:
+        bounds = weights @ self.maxima[at]
+        order = np.argsort(-bounds, kind="stable")
+        cosines, examples, read, step = np.zeros(0), np.zeros(0, int), 0, 2
+        while read < len(order):
+            floor = cosines[-1] if len(cosines) == NEIGHBOURS else 1e-6
+            blocks = order[read:read + step]
+            blocks = blocks[bounds[blocks] >= floor]
+            if not len(blocks):
                 break
-            start = int(block) * BLOCK
-            cosines = self.vectors[start:start + BLOCK, at] @ weights
-            best += [(float(c), start + i) for i, c in enumerate(cosines) if c > 1e-9 and start + i != skip]
-            best = sorted(best, key=lambda e: (-e[0], self.ids[e[1]]))[:NEIGHBOURS]
-        return best
+            got = np.tensordot(weights, self.postings[np.ix_(at, blocks)], 1).ravel()
+            which = (blocks[:, None] * BLOCK + np.arange(BLOCK)).ravel()
+            near = (got >= floor) & (which != skip)
+            cosines, examples = np.append(cosines, got[near]), np.append(examples, which[near])
+            best = np.lexsort((examples, -cosines))[:NEIGHBOURS]
+            cosines, examples = cosines[best], examples[best]
+            read, step = read + step, step * 4
+        return [(float(c), int(i)) for c, i in zip(cosines, examples)]
 
     def vote(self, near: list[tuple[float, int]]) -> float:
         """Share of toxic neighbours, each weighted by its closeness, with one
@@ -169,13 +180,14 @@ def train_toxicity_index(docs: DataFrame, labels: DataFrame, text: str = "text",
                          label: str = "toxic", max_examples: int = 8000) -> ExampleIndex | None:
     """Learn from about ``max_examples`` labelled documents, chosen by a hash of
     their key.  A key labelled more than once counts as toxic if any label says
-    so; null keys and labels are left out.  None if no labelled text is left."""
+    so, and copies of a text count once; null keys and labels are left out.  None if no labelled text is left."""
     known = labels.where(F.col(key).isNotNull() & F.col(label).isNotNull()).groupBy(F.col(key).alias("key")).agg(
         F.max(F.col(label).cast("int")).alias("toxic"))
     share = max_examples / max(1, known.count())
     chosen = known.where(F.pmod(F.xxhash64("key", F.lit(29)), F.lit(1 << 30)) < F.lit(share * (1 << 30)))
     texts = docs.select(F.col(key).alias("key"), F.col(text).cast("binary").alias("content")).where(F.col("content").isNotNull())
-    rows = texts.join(F.broadcast(chosen), "key").toPandas().sort_values(["key", "content"])
+    rows = texts.join(F.broadcast(chosen), "key").groupBy("content").agg(
+        F.min("key").alias("key"), F.max("toxic").alias("toxic")).toPandas().sort_values(["key", "content"])
     if not len(rows):
         return None
     examples, toxic = [bytes(t) for t in rows["content"]], rows["toxic"].to_numpy(np.float64)
