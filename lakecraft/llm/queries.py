@@ -6,7 +6,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakecraft.llm.decontaminate import benchmark_overlap
+from lakecraft.llm.html_text import learn_weights, with_main_text
 from lakecraft.llm.language_id import train_language_model, with_language
+from lakecraft.llm.licenses import find_licenses
+from lakecraft.llm.lm_scoring import with_lm_score
 from lakecraft.llm.mixing import mix_sources
 from lakecraft.llm.near_duplicates import near_duplicate_groups
 from lakecraft.llm.toxicity import train_toxicity_index, with_toxicity
@@ -67,3 +70,22 @@ def document_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     return with_toxicity(docs.select("doc_id", "text"), index).select(
         "doc_id", held_out.alias("held_out"), F.col("toxicity.score").alias("score"),
         (F.col("toxicity.score") >= TOXIC_SCORE).cast("int").alias("predicted"), F.col("toxicity.evidence").alias("evidence"))
+
+
+def page_text(spark: SparkSession, folder: str) -> DataFrame:
+    """Main text of every web page."""
+    pages = text_table(spark, folder, "pages")
+    found = with_main_text(pages.select("page_id", "url", "html"), learn_weights(pages), into="text")
+    return found.select("page_id", "url", "text", F.char_length("text").cast("long").alias("n_chars"))
+
+
+def license_notices(spark: SparkSession, folder: str) -> DataFrame:
+    """Licence notices and texts found in the documents."""
+    return find_licenses(text_table(spark, folder, "documents"))
+
+
+def document_likelihood(spark: SparkSession, folder: str) -> DataFrame:
+    """Pseudo-likelihood of every document; ``score`` is the mean per word, null without words."""
+    scored = with_lm_score(text_table(spark, folder, "documents").select("doc_id", "text"))
+    return scored.select("doc_id", "lm.n_tokens", "lm.log_likelihood",
+                         F.try_divide("lm.log_likelihood", "lm.n_tokens").alias("score"))
