@@ -4,7 +4,9 @@ Every line, every paragraph and the whole of a document are compared with
 known licence wordings by the Dice coefficient of their word bigrams.  Dice
 cannot reach the threshold if the sizes differ too much, so passages whose
 length suits no template are dropped before any bigram is built, and each
-remaining one meets only the templates of a suitable size.
+remaining one meets only the templates of a suitable size.  The same bound
+says how many of its bigrams a template can be missing, hence a few words of
+which a match must hold at least one; texts without any are not split at all.
 """
 
 from __future__ import annotations
@@ -65,6 +67,17 @@ def template_bigrams(text: str) -> list[str]:
     return sorted({f"{a} {b}" for a, b in zip(words, words[1:])})
 
 
+def telling_words(bigrams: list[str], reach: float) -> set[str]:
+    """Words, the longest first, that take part in more bigrams than a match can lack."""
+    chosen, covered = set(), set()
+    for word in sorted({w for b in bigrams for w in b.split()}, key=lambda w: (-len(w), w)):
+        if len(covered) > (1 - reach) * len(bigrams):
+            break
+        chosen.add(word)
+        covered |= {b for b in bigrams if word in b.split()}
+    return chosen
+
+
 def find_licenses(docs: DataFrame, text: str = "text", key: str = "doc_id", threshold: float = 0.8,
                   templates: dict[str, list[str]] = TEMPLATES) -> DataFrame:
     """Passages that match a licence: ``key``, ``license``, ``similarity`` and ``passage``.
@@ -82,8 +95,11 @@ def find_licenses(docs: DataFrame, text: str = "text", key: str = "doc_id", thre
         return n.between(size * reach, size / reach)
 
     content = F.col(text)
+    telling = "|".join(sorted(set().union(*[telling_words(bigrams, reach) for _, bigrams in known])))
+    possible = rf"(?i)(?<![a-z0-9])(?:{telling})(?![a-z0-9])"
     passages = F.array_distinct(F.concat(F.split(content, r"[\r\n]+"), F.split(content, r"\r?\n\s*\r?\n"), F.array(content)))
-    units = docs.select(F.col(key).alias("key"), F.explode(passages).alias("passage"))
+    units = docs.where(content.rlike(possible)).select(F.col(key).alias("key"), F.explode(passages).alias("passage"))
+    units = units.where(F.col("passage").rlike(possible))
     # Repeated bigrams count once, so a passage has at most as many as it has words less one.
     spaced = units.withColumn("n", F.regexp_count("passage", F.lit("[A-Za-z0-9]+")) - 1).where(
         F.col("n").between(sizes[0] * reach, 2 * sizes[-1] / reach))
