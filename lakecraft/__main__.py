@@ -41,7 +41,8 @@ def main(argv: list[str] | None = None) -> int:
         result.write.parquet(args.out)
     else:
         result.show(args.rows, truncate=False)
-    return 0
+    # Check suites and gated builds report an outcome per check: a failed one fails the command.
+    return int("outcome" in result.columns and not result.where("outcome IN ('fail', 'error')").isEmpty())
 
 
 if __name__ == "__main__":

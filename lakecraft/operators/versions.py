@@ -43,9 +43,9 @@ class VersionedTable:
 
     def _state(self, visible: DataFrame) -> DataFrame:
         """Newest row per key among the rows of ``visible`` loads, after the
-        latest full snapshot among them."""
+        latest full snapshot of their ref among them."""
         flagged = visible.withColumn("_snap", _snapshot_flag(visible))
-        last_snap = F.max(F.when(F.col("_snap"), F.struct(*LOG_ORDER))).over(Window.partitionBy("table_name"))
+        last_snap = F.max(F.when(F.col("_snap"), F.struct(*LOG_ORDER))).over(Window.partitionBy("table_name", "ref"))
         kept = (flagged.withColumn("_from", last_snap).withColumn("_at", F.struct(*LOG_ORDER))
                 .where(F.col("_from").isNull() | (F.col("_at") >= F.col("_from")))
                 .select(F.col("load_id").alias("_load_id")))
@@ -116,5 +116,5 @@ def diff(old: DataFrame, new: DataFrame, key: str, columns: Sequence[str], statu
                .when(F.col("_new").isNull(), F.lit("removed"))
                .when(~F.col("_old").eqNullSafe(F.col("_new")), F.lit("changed")))
     return (both.withColumn("change", change).where(F.col("change").isNotNull())
-                .select(key, "change", F.col(f"_old.{status}").alias(f"old_{status}"),
-                        F.col(f"_new.{status}").alias(f"new_{status}")))
+                .select(key, "change", F.col(f"_old.{status}").alias("old_status"),
+                        F.col(f"_new.{status}").alias("new_status")))

@@ -164,7 +164,7 @@ def segment_box_stats(named_df: DataFrame) -> DataFrame:
     fences = quart.withColumn("iqr", F.col("q3") - F.col("q1")) \
                   .withColumn("lo_fence", F.col("q1") - 1.5 * F.col("iqr")) \
                   .withColumn("hi_fence", F.col("q3") + 1.5 * F.col("iqr"))
-    judged = long.where(F.col("value").isNotNull()).join(fences, ["cluster_name", "feature"])
+    judged = long.where(F.col("value").isNotNull()).join(F.broadcast(fences), ["cluster_name", "feature"])
     whiskers = judged.groupBy("cluster_name", "feature").agg(
         F.min(F.when(F.col("value") >= F.col("lo_fence"), F.col("value"))).alias("lower_whisker"),
         F.max(F.when(F.col("value") <= F.col("hi_fence"), F.col("value"))).alias("upper_whisker"),

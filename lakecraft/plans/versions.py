@@ -121,7 +121,7 @@ WITH old AS ({_stations_from(
 new AS ({_stations_from("SELECT load_id FROM load_log WHERE table_name = 'stations' AND ref = 'main'")})
 SELECT coalesce(n.id, o.id) AS id,
        CASE WHEN o.id IS NULL THEN 'added' WHEN n.id IS NULL THEN 'removed' ELSE 'changed' END AS change,
-       o.operational_status AS old_operational_status, n.operational_status AS new_operational_status
+       o.operational_status AS old_status, n.operational_status AS new_status
 FROM old o FULL OUTER JOIN new n ON o.id = n.id
 WHERE o.id IS NULL OR n.id IS NULL
    OR o.address IS DISTINCT FROM n.address OR o.city IS DISTINCT FROM n.city

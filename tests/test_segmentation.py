@@ -137,23 +137,18 @@ def test_silhouette_of_a_singleton_is_zero(spark):
     assert got[1] == 0.0 and got[2] > 0.9
 
 
-def test_saved_segment_table_names_and_pareto(spark):
-    # A saved five-segment table: sizes and rounded means per segment.
-    profile = spark.createDataFrame([
-        (0, 627, 50.04, 3.37, 215917.52), (1, 242, 56.22, 5.21, 347759.30), (2, 721, 58.60, 1.61, 101732.71),
-        (3, 352, 175.10, 2.47, 162521.03), (4, 330, 265.07, 1.18, 75645.27)],
-        "cluster int, customers long, recency_mean double, frequency_mean double, monetary_mean double")
+def test_segment_names_follow_rank_sums_and_pareto_stops_at_four_fifths(spark):
+    # Made up for the test: cluster k is the k-th best on all three means.
+    profile = spark.createDataFrame([(k, 10, 10.0 * (k + 1), 9.0 - k, 900.0 - 100 * k) for k in range(5)],
+                                    "cluster int, customers long, recency_mean double, frequency_mean double, monetary_mean double")
     names = {r.cluster: (r.rank_sum, r.cluster_name) for r in rfm.name_segments(profile).collect()}
-    assert names == {0: (5.0, "Loyal Customers"), 1: (4.0, "Champions"), 2: (11.0, "At Risk"),
-                     3: (10.0, "Potential Loyalists"), 4: (15.0, "Lost Customers")}
-    summary = spark.createDataFrame([
-        ("Loyal Customers", 627, 36.10), ("Champions", 242, 22.44), ("At Risk", 721, 19.56),
-        ("Potential Loyalists", 352, 15.25), ("Lost Customers", 330, 6.66)],
-        "cluster_name string, customer_count long, revenue_contribution_pct double")
+    assert names == {0: (3.0, "Champions"), 1: (6.0, "Loyal Customers"), 2: (9.0, "Potential Loyalists"),
+                     3: (12.0, "At Risk"), 4: (15.0, "Lost Customers")}
+    summary = spark.createDataFrame([("a", 5, 50.0), ("b", 5, 25.0), ("c", 5, 15.0), ("d", 5, 10.0)],
+                                    "cluster_name string, customer_count long, revenue_contribution_pct double")
     pareto = {r.cluster_name: r for r in rfm.segment_pareto(summary).collect()}
-    assert [n for n, r in sorted(pareto.items(), key=lambda kv: kv[1].order_no) if r.core] == [
-        "Loyal Customers", "Champions", "At Risk", "Potential Loyalists"]
-    assert pareto["Lost Customers"].cum_revenue_pct == pytest.approx(100.01)
+    assert [n for n, r in sorted(pareto.items(), key=lambda kv: kv[1].order_no) if r.core] == ["a", "b", "c"]
+    assert pareto["d"].cum_revenue_pct == pytest.approx(100.0)
 
 
 def test_tied_means_share_the_average_rank(spark):
