@@ -57,10 +57,12 @@ def no_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def target_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The training mix: every document as often as its source's target asks,
-    numbered by ``copy_no``; documents that are not taken are left out."""
+    numbered by ``copy_no``; documents that are not taken are left out.
+    Documents without an id stay once."""
     taken = mix_sources(docs).where("copies > 0").select("doc_id", F.explode(
         F.sequence(F.lit(1), F.col("copies").cast("int"))).alias("copy_no"))
-    return docs.join(taken, "doc_id")
+    unnamed = docs.where("doc_id IS NULL").withColumn("copy_no", F.lit(1))
+    return docs.join(taken, "doc_id").unionByName(unnamed)
 
 
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [
