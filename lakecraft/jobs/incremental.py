@@ -13,9 +13,6 @@ from lakecraft.plans.incremental import KeyedMerge, LoadAppender
 from lakecraft.session import new_run_dir, shared_dir
 from lakecraft.streaming.hourly_energy import HourlyEnergyStream
 
-# Files per micro-batch of the hourly energy stream; the late-row rules are
-# applied per load, so a batch may hold several loads.
-STREAM_FILES_PER_TRIGGER = 256
 # Relative rank error of the approximate percentiles (1 / accuracy).
 QUANTILE_ACCURACY = 10_000
 
@@ -57,7 +54,7 @@ def stream_station_hourly_energy(spark: SparkSession, folder: str) -> DataFrame:
     root = new_run_dir(spark, "hourly-energy")
     appender = load_sessions(spark, folder, os.path.join(root, "bronze"))
     stream = HourlyEnergyStream(spark, appender.data_dir, os.path.join(root, "stream"))
-    stream.start(max_files_per_trigger=STREAM_FILES_PER_TRIGGER).awaitTermination()
+    stream.start().awaitTermination()
     return stream.result()
 
 

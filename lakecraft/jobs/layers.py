@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lakecraft.jobs.context import lakehouse
+from lakecraft.operators.current_state import record_history
 
 
 def silver_customers(spark: SparkSession, folder: str) -> DataFrame:
@@ -12,6 +13,12 @@ def silver_customers(spark: SparkSession, folder: str) -> DataFrame:
     return lakehouse(spark, folder).silver.customers
 
 
+def customer_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Every version of each customer record with its period of validity."""
+    return record_history(lakehouse(spark, folder).bronze.customers, "id", [
+        "first_name", "last_name", "email", "phone", "address", "city", "state", "country"])
+
+
 def silver_sales(spark: SparkSession, folder: str) -> DataFrame:
     """Current sales with parsed dates and prices."""
     return lakehouse(spark, folder).silver.sales

@@ -19,6 +19,12 @@ def gold_check_suite(spark: SparkSession, folder: str) -> DataFrame:
     return quality.run_gold_suite(lakehouse(spark, folder).gold)
 
 
+def schema_test_suite(spark: SparkSession, folder: str) -> DataFrame:
+    """The 32 schema tests of the silver and gold models with their failures."""
+    lh = lakehouse(spark, folder)
+    return quality.run_schema_tests(lh.silver, lh.gold)
+
+
 def failing_check_suite(spark: SparkSession, folder: str) -> DataFrame:
     """Six checks that must fail on real data, with the number that failed."""
     return quality.run_failing_suite(lakehouse(spark, folder).silver)

@@ -126,3 +126,9 @@ def session_data_anomalies(spark: SparkSession, folder: str) -> DataFrame:
 def repeat_purchase_interval(spark: SparkSession, folder: str) -> DataFrame:
     """Mean days between purchase days per repeat customer."""
     return reports.repeat_purchase_interval(lakehouse(spark, folder).silver.sales)
+
+
+def station_peak_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Most simultaneous sessions per station and minutes above its chargers."""
+    silver = lakehouse(spark, folder).silver
+    return reports.station_peak_load(silver.stations, silver.charging_sessions)

@@ -31,6 +31,23 @@ def latest_per_key(df: DataFrame, keys: str | Sequence[str],
               .drop("_version_rank"))
 
 
+def record_history(df: DataFrame, key: str, columns: Sequence[str], order: Sequence[str] = LOAD_ORDER) -> DataFrame:
+    """Every version of each record with its period of validity.
+
+    A load starts a new version of a key when any of ``columns`` differs from
+    the key's load before (NULL equals NULL).  Returns ``key``, ``version``
+    (from 1), ``columns``, ``valid_from``, ``valid_to`` (NULL for the current
+    version) and ``is_current``; times are the first ``order`` column.
+    """
+    loads = Window.partitionBy(key).orderBy(*order)
+    values = F.struct(*columns)
+    starts = F.row_number().over(loads).eqNullSafe(1) | ~values.eqNullSafe(F.lag(values).over(loads))
+    following = F.lead(order[0]).over(loads)
+    return (df.withColumn("_starts", starts).where("_starts")
+              .select(key, F.row_number().over(loads).alias("version"), *columns, F.col(order[0]).alias("valid_from"),
+                      following.alias("valid_to"), following.isNull().alias("is_current")))
+
+
 def loads_of(load_log: DataFrame, table: str, ref: str | None = "main") -> DataFrame:
     """Load ids of one table (and ref) from the load log."""
     log = load_log.where(F.col("table_name") == table)

@@ -109,32 +109,80 @@ def demo_checks(silver: Layer, sales_anomaly: DataFrame) -> list[Check]:
     anomaly_metric_value = latest_anomaly.select(F.col("row_count").cast("double").alias("value"),
                                                  F.col("outcome"))
     return [
-        Check("customers", "freshness(created_at)", freshness_hours("created_at", F.current_timestamp),
+        Check("customers", "freshness(created_at) < 1d", freshness_hours("created_at", F.current_timestamp),
               when_value(">", 24), when_value(">", 12), requires_column="created_at"),
         Check("customers", "schema",
               missing_columns(["id", "email", "first_name", "city", "state", "country"]), when_value(">", 0)),
-        Check("sales", "volume anomaly", _anomaly_metric(anomaly_metric_value),
+        Check("sales", "anomaly detection for row_count", _anomaly_metric(anomaly_metric_value),
               lambda v: F.col("_anomaly_outcome") == "fail", lambda v: F.col("_anomaly_outcome") == "warn"),
-        Check("sales", "reference customer_id in customers.id",
+        Check("sales", "values in (customer_id) must exist in customers (id)",
               reference_count("customer_id", lambda: silver.customers, "id"), when_value(">", 0)),
         Check("charging_sessions", "avg(energy_consumed_kwh) between 10 and 100",
               stat("avg", "energy_consumed_kwh"), must("between", 10, 100)),
         Check("charging_sessions", "stddev(energy_consumed_kwh) < 50", stat("stddev", "energy_consumed_kwh"),
               must("<", 50)),
-        Check("product_reviews", "failed rows where length(review_text) < 10 and rating = 5",
+        Check("product_reviews", "failed rows",
               failed_rows(lambda: (F.length("review_text") < 10) & (F.col("rating") == 5)), when_value(">", 0)),
-        Check("stations", "missing_percent(city)", missing_percent("city"), when_value(">=", 5),
+        Check("stations", "missing_percent(city) < 5%", missing_percent("city"), when_value(">=", 5),
               when_value(">=", 2)),
-        Check("stations", "invalid_percent(operational_status) < 1",
+        Check("stations", "invalid_percent(operational_status) < 1%",
               invalid_percent("operational_status", valid=STATION_STATUSES), must("<", 1)),
         Check("vehicle_health_logs", "row_count >= 1000", row_count(), must(">=", 1000)),
-        Check("vehicle_health_logs", "duplicate_percent(vehicle_id, model) < 100",
+        Check("vehicle_health_logs", "duplicate_percent(vehicle_id, model) < 100%",
               duplicate_percent("vehicle_id", "model"), must("<", 100)),
     ]
 
 
+VEHICLE_MODELS = ("Voltaro", "Nimbra S", "Arvo", "Arvo Max", "Quellis (AWD)", "Zephyx+")
+VEHICLE_TYPES = ("Sedan", "SUV", "Hatchback", "Coupe", "Crossover")
+# Keys of the models: required and unique.
+SCHEMA_KEYS = {
+    "silver": [("customers", "id"), ("sales", "id"), ("vehicles", "id"), ("product_reviews", "review_id"),
+               ("charging_sessions", "id"), ("stations", "id")],
+    "gold": [("customers_gold", "customer_id"), ("customer_lifetime_value", "customer_id"),
+             ("customer_segmentation", "customer_id"), ("enriched_sales", "sale_id"), ("vehicle_usage", "vehicle_id"),
+             ("charging_station_utilization", "station_id")],
+}
+# Further columns that every row must fill.
+SCHEMA_REQUIRED = {
+    "silver": [("customers", "email"), ("sales", "customer_id"), ("product_reviews", "customer_id"),
+               ("vehicle_health_logs", "vehicle_id")],
+    "gold": [("vehicle_health_analysis", "vehicle_id")],
+}
+
+
+def run_schema_tests(silver: Layer, gold: Layer) -> DataFrame:
+    """Required values, unique keys, references and accepted values of both layers.
+
+    ``failures`` counts the NULL rows, the repeated keys, or the rows whose
+    value has no parent or is not on the list; NULL passes the last two.
+    """
+    def null_count(column: str) -> Metric:
+        return Metric(scalar=lambda df: F.count_if(F.col(column).isNull()))
+
+    def unlisted(column: str, values: tuple[str, ...]) -> Metric:
+        return Metric(scalar=lambda df: F.count_if(~F.col(column).isin(*values)))
+
+    tests = []
+    for layer, keys in SCHEMA_KEYS.items():
+        tests += [(layer, t, c, "not_null", null_count(c)) for t, c in keys + SCHEMA_REQUIRED[layer]]
+        tests += [(layer, t, c, "unique", duplicate_count(c)) for t, c in keys]
+    tests += [("silver", "sales", "customer_id", "relationships",
+               reference_count("customer_id", lambda: silver.customers, "id")),
+              ("silver", "vehicles", "model_name", "accepted_values", unlisted("model_name", VEHICLE_MODELS)),
+              ("silver", "vehicles", "model_type", "accepted_values", unlisted("model_type", VEHICLE_TYPES))]
+    layers = {"silver": silver, "gold": gold}
+    tables = {f"{layer}.{table}": layers[layer].table(table) for layer, table, *_ in tests}
+    results = run_checks(tables, [Check(f"{layer}.{table}", f"{column}.{test}", metric, must("=", 0))
+                                  for layer, table, column, test, metric in tests])
+    table, column = F.split("table_name", r"\."), F.split("check", r"\.")
+    return results.select(table[0].alias("layer"), table[1].alias("table_name"), column[0].alias("column_name"),
+                          column[1].alias("test"), F.col("value").cast("bigint").alias("failures"), "outcome")
+
+
 def _anomaly_metric(latest: DataFrame):
-    return Metric(grouped=lambda df: latest.select("value", F.col("outcome").alias("_anomaly_outcome")))
+    """Row count and outcome of the latest load; null without any load."""
+    return Metric(grouped=lambda df: latest.agg(F.first("value").alias("value"), F.first("outcome").alias("_anomaly_outcome")))
 
 
 def volume_anomaly(table: DataFrame, load_log: DataFrame, table_name: str, ref: str = "main",
@@ -181,7 +229,8 @@ def run_gold_suite(gold: Layer) -> DataFrame:
 
 
 def run_failing_suite(silver: Layer) -> DataFrame:
-    results = run_checks(silver_tables(silver), failing_checks())
+    # A condition on a value that cannot be measured (no rows) does not hold.
+    results = run_checks(silver_tables(silver), failing_checks()).replace("error", "fail", "outcome")
     return results.withColumn("failed_total", F.count_if(F.col("outcome") == "fail")
                               .over(Window.partitionBy()).cast("int"))
 

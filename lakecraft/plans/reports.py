@@ -420,3 +420,32 @@ SELECT customer_id, count(*) AS purchases, count(DISTINCT sale_date) AS purchase
        date_diff('day', min(sale_date), max(sale_date)) / (count(DISTINCT sale_date) - 1) AS mean_days_between
 FROM s_sales WHERE customer_id IS NOT NULL AND sale_date IS NOT NULL
 GROUP BY customer_id HAVING count(DISTINCT sale_date) >= 2"""
+
+
+def station_peak_load(stations: DataFrame, sessions: DataFrame) -> DataFrame:
+    """Most sessions running at once per station, and minutes above its number of chargers.
+
+    A session runs from its start up to its end, the end excluded.  Starts and
+    ends are summed per instant; the running total is taken day by day on top
+    of each day's opening balance, so a busy station is spread over many tasks.
+    """
+    valid = sessions.where("end_time > start_time AND station_id IS NOT NULL")
+    changes = valid.select("station_id", F.explode(F.array(
+        F.struct(F.col("start_time").alias("at"), F.lit(1).alias("change")),
+        F.struct(F.col("end_time").alias("at"), F.lit(-1).alias("change")))).alias("e")).groupBy(
+        "station_id", F.col("e.at").alias("at")).agg(F.sum("e.change").alias("change")).withColumn("day", F.to_date("at"))
+    days = Window.partitionBy("station_id").orderBy("day")
+    balances = changes.groupBy("station_id", "day").agg(F.sum("change").alias("net"), F.min("at").alias("first")).select(
+        "station_id", "day", (F.sum("net").over(days) - F.col("net")).alias("opening"), F.lead("first").over(days).alias("next_day"))
+    day = Window.partitionBy("station_id", "day").orderBy("at")
+    until = F.coalesce(F.lead("at").over(day), F.col("next_day"))
+    spans = changes.join(balances, ["station_id", "day"]).select(
+        "station_id", "at", (F.col("opening") + F.sum("change").over(day)).alias("running"),
+        F.timestamp_diff("MICROSECOND", F.col("at"), until).alias("micros"))
+    # One row per station and number of running sessions.
+    levels = spans.groupBy("station_id", "running").agg(F.min("at").alias("since"), F.sum("micros").alias("micros"))
+    over = F.sum(F.when(F.col("running") > F.col("number_of_chargers"), F.col("micros")).otherwise(0)) / 6e7
+    return (stations.select(F.col("id").alias("station_id"), "number_of_chargers").join(levels, "station_id", "left")
+            .groupBy("station_id", "number_of_chargers")
+            .agg(F.coalesce(F.max("running"), F.lit(0)).alias("peak_sessions"), F.max_by("since", "running").alias("peak_start"),
+                 F.when(F.col("number_of_chargers").isNotNull(), F.coalesce(over, F.lit(0.0))).alias("minutes_over_capacity")))

@@ -9,13 +9,15 @@ import uuid
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: UTC wall-clock timestamps, AQE re-planning
-# (partition coalescing and skew-join splitting) and Arrow for pandas hops.
+# (partition coalescing and skew-join splitting), Arrow for pandas hops, and
+# JSON objects that repeat a key read with its last value.
 RECOMMENDED_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
 

@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from lakecraft.sources.landing import json_elements, output_name
+
 CORRUPT = "_corrupt_record"
 
 
@@ -54,19 +56,17 @@ def json_array_to_jsonl(spark: SparkSession, src: str, dst: str) -> DataFrame:
 
     Each file is read whole (one task per file); files that are not arrays
     (objects, cut-off or empty text) are skipped and returned.  Output goes
-    to ``dst/source=<file name>/``, one element per line in array order,
+    to ``dst/source=<file name>-<hash of path>/``, one element per line in array order,
     non-ASCII kept as is.
     """
     files = (spark.read.option("wholetext", True).text(src)
-             .select(F.col("_metadata.file_path").alias("path"), F.try_parse_json("value").alias("doc")))
-    is_array = F.coalesce(F.schema_of_variant("doc").startswith("ARRAY"), F.lit(False))
-    lines = (files.where(is_array)
-             .select("path", F.posexplode(F.try_variant_get("doc", "$", "array<variant>")).alias("position", "e"))
-             .select(F.regexp_extract("path", r"([^/]+)$", 1).alias("source"), "position",
+             .select(F.col("_metadata.file_path").alias("path"), json_elements(F.col("value")).alias("elements")))
+    lines = (files.select("path", F.posexplode("elements").alias("position", "e"))
+             .select(output_name(F.col("path")).alias("source"), "position",
                      F.to_json("e").alias("value")))
     (lines.repartition("source").sortWithinPartitions("source", "position")
           .select("source", "value").write.partitionBy("source").text(dst))
-    return files.where(~is_array).select("path")
+    return files.where("elements IS NULL").select("path")
 
 
 def to_bronze(df: DataFrame, loaded_at: dt.datetime, load_id: int) -> DataFrame:

@@ -1,8 +1,9 @@
 """Streaming sessions and energy per station and hour, with late sessions dropped.
 
 The stream reads the append-only bronze session table written load by
-load.  Each micro-batch may hold one or more loads (or part of one); the
-semantics are defined per load, in load order:
+load.  Each run takes all loads committed since the last one as a single
+micro-batch, so the order in which their files were written does not matter;
+the semantics are defined per load, in load order:
 
 * the watermark of a load is the greatest session start time of all earlier
   loads minus the allowed lateness (no watermark for the first load);
@@ -77,14 +78,10 @@ class HourlyEnergyStream:
             Window.partitionBy("id").orderBy("_loaded_at", "_load_id"))).where(F.col("_n") == 1)
         seen = self._before("seen", batch_id)
         if seen is not None:
-            # Ids counted before and starting before every watermark of this
-            # batch cannot meet an on-time row again, so that state is pruned.
-            oldest = batch_marks.agg(F.min("watermark")).first()[0]
-            if oldest is not None:
-                seen = seen.where(F.col("start_time") >= F.lit(oldest))
-            first = first.join(seen.select("id").distinct(), "id", "left_anti")
+            # All ids are kept: a late correction may move a session to any later start time.
+            first = first.join(seen.select("id"), "id", "left_anti")
         first = first.checkpoint()
-        self._write(first.select("id", "start_time"), "seen", batch_id)
+        self._write(first.select("id"), "seen", batch_id)
         self._write(first.groupBy("station_id", F.date_trunc("hour", "start_time").cast("timestamp_ntz")
                                   .alias("hour_start"))
                     .agg(F.count(F.lit(1)).alias("sessions"), F.sum("energy_consumed_kWh").alias("energy_kwh"),
@@ -112,11 +109,8 @@ class HourlyEnergyStream:
                       F.when(F.sum("energy_n") > 0, F.sum("energy_kwh")).alias("energy_kwh")))
         self._write(final, "final_hours", batch_id)
 
-    def start(self, checkpoint: str | None = None, max_files_per_trigger: int | None = 1) -> StreamingQuery:
-        reader = self.spark.readStream.schema(SESSION_SCHEMA).option("basePath", self.source_dir)
-        if max_files_per_trigger:
-            reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-        stream = reader.parquet(self.source_dir)
+    def start(self, checkpoint: str | None = None) -> StreamingQuery:
+        stream = self.spark.readStream.schema(SESSION_SCHEMA).option("basePath", self.source_dir).parquet(self.source_dir)
         return (stream.writeStream.foreachBatch(self.process)
                 .option("checkpointLocation", checkpoint or self._path("_checkpoint"))
                 .trigger(availableNow=True).start())

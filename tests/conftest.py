@@ -16,6 +16,10 @@ def data_root() -> str:
     return os.environ["TEST_DATA_DIR"]
 
 
+# One test reads a single file of 143 MB.
+os.environ.setdefault("PYSPARK_SUBMIT_ARGS", "--driver-memory 4g pyspark-shell")
+
+
 @pytest.fixture(scope="session")
 def spark():
     session = build_session("local[8]", app_name="lakecraft-tests", shuffle_partitions=8)

@@ -62,11 +62,11 @@ def test_gold_and_demo_suites(spark, folder_small):
     assert len(gold) == 17 and {r.outcome for r in gold} <= {"pass", "fail", "error"}
     demo = {(r.table_name, r.check): r for r in jobs.demo_check_suite(spark, folder_small).collect()}
     assert len(demo) == 11
-    assert demo[("customers", "freshness(created_at)")].outcome == "error"
+    assert demo[("customers", "freshness(created_at) < 1d")].outcome == "error"
     assert demo[("customers", "schema")].value == 0.0
     orphans = jobs.orphan_sales(spark, folder_small).count()
-    assert demo[("sales", "reference customer_id in customers.id")].value == orphans
+    assert demo[("sales", "values in (customer_id) must exist in customers (id)")].value == orphans
     latest = jobs.sales_volume_anomaly(spark, folder_small).orderBy(F.col("loaded_at").desc()).first()
-    assert demo[("sales", "volume anomaly")].outcome == latest.outcome
+    assert demo[("sales", "anomaly detection for row_count")].outcome == latest.outcome
     short = jobs.short_five_star_reviews(spark, folder_small).count()
-    assert demo[("product_reviews", "failed rows where length(review_text) < 10 and rating = 5")].value == short
+    assert demo[("product_reviews", "failed rows")].value == short

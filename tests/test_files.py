@@ -44,7 +44,8 @@ def test_json_array_to_jsonl(spark):
     skipped = sorted(os.path.basename(r.path) for r in files.json_array_to_jsonl(
         spark, os.path.join(folder, "*.json"), os.path.join(out, "lines")).collect())
     assert skipped == ["cut.json", "obj.json"]
-    part = os.path.join(out, "lines", "source=ok.json")
+    (source,) = [d for d in os.listdir(os.path.join(out, "lines")) if d.startswith("source=ok.json-")]
+    part = os.path.join(out, "lines", source)
     text = "".join(open(os.path.join(part, f), encoding="utf-8").read()
                    for f in sorted(os.listdir(part)) if f.startswith("part-"))
     assert [json.loads(line) for line in text.splitlines()] == [{"id": 1, "city": "Ørsta"}, {"id": 2, "n": None}]

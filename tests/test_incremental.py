@@ -92,11 +92,10 @@ def test_stream_matches_definition_across_a_restart(spark, request, which):
     appender = LoadAppender(spark, os.path.join(root, "bronze"))
     appender.run(source, max_batches=4)
     stream = HourlyEnergyStream(spark, appender.data_dir, os.path.join(root, "stream"))
-    stream.start(max_files_per_trigger=3).awaitTermination()
+    stream.start().awaitTermination()
     appender.run(source)
     # restart: same checkpoint and state folder, only the new loads are processed
-    HourlyEnergyStream(spark, appender.data_dir, os.path.join(root, "stream")).start(
-        max_files_per_trigger=3).awaitTermination()
+    HourlyEnergyStream(spark, appender.data_dir, os.path.join(root, "stream")).start().awaitTermination()
     got = {(r.station_id, pd.Timestamp(r.hour_start)): (r.sessions, r.energy_kwh) for r in stream.result().collect()}
     expected = brute_hourly(source.toPandas())
     assert set(got) == set(expected)
@@ -127,7 +126,29 @@ def test_late_rows_use_the_watermark_of_earlier_loads(spark):
     appender = LoadAppender(spark, os.path.join(root, "bronze"))
     appender.run(df)
     stream = HourlyEnergyStream(spark, appender.data_dir, os.path.join(root, "stream"))
-    stream.start(max_files_per_trigger=None).awaitTermination()
+    stream.start().awaitTermination()
     got = {(r.hour_start, r.sessions, r.energy_kwh) for r in stream.result().collect()}
     assert got == {(dt.datetime(2024, 1, 3, 10), 1, 1.0), (dt.datetime(2024, 1, 1, 10), 1, 3.0)}
     assert stream.dropped().first().dropped == 1
+
+
+def test_stream_counts_a_session_once_whatever_the_file_order(spark):
+    # Made-up sessions: the file of load 2 is written first; load 3 moves session 1 far past its first start time.
+    t = dt.datetime(2024, 1, 3, 10)
+    rows = [(2, [(1, 9.0, t)]), (1, [(1, 1.0, t)]), (3, [(1, 5.0, t + dt.timedelta(days=30)), (2, 7.0, t + dt.timedelta(days=30))])]
+    root = tempfile.mkdtemp(prefix="order-", dir="/tmp")
+    source = os.path.join(root, "data")
+
+    def write(load, sessions):
+        spark.createDataFrame([(i, 7, e, start, dt.datetime(2024, 2, load)) for i, e, start in sessions],
+                              "id long, station_id long, energy_consumed_kWh double, start_time timestamp_ntz, "
+                              "_loaded_at timestamp_ntz").write.parquet(os.path.join(source, f"_load_id={load}"))
+
+    for load, sessions in rows[:2]:
+        write(load, sessions)
+    HourlyEnergyStream(spark, source, os.path.join(root, "stream")).start().awaitTermination()
+    write(*rows[2])
+    stream = HourlyEnergyStream(spark, source, os.path.join(root, "stream"))
+    stream.start().awaitTermination()
+    got = {(r.hour_start, r.sessions, r.energy_kwh) for r in stream.result().collect()}
+    assert got == {(t, 1, 1.0), (t + dt.timedelta(days=30), 1, 7.0)}

@@ -158,3 +158,33 @@ def test_gated_build_builds_and_checks_gold_when_silver_passes(spark, folder_sma
     assert gated.gold_built and len(gold) == 17
     assert os.path.exists(warehouse.path("gold", "customer_lifetime_value"))
     assert gated.failed == any(r.outcome == "fail" for r in gold)
+
+
+def test_long_fields_and_repeated_names_stop_no_file(spark):
+    # Made-up landing files: a field of 400,000 characters with quotes, a carriage return inside a
+    # field, a header that repeats names, a repeated JSON key and text after a JSON object.
+    long = '""x,' * 100_000
+    rows = [("landing/customers/a.csv", "csv", f'id,City,city,id\n1,"{long}",Oslo,2\n3,a\rb,"say ""hi""",4\n5,"open\n'),
+            ("landing/stations/b.jsonl", "jsonl", '{"id": 1, "id": 2}\n{"id": 3} x\n'),
+            ("landing/stations/c.json", "json", '[{"id": 4, "id": 5}] x')]
+    raw = spark.createDataFrame(rows, "path string, format string, content string")
+    units = landing.parse_units(raw)
+    report = {r.path: (r.records, r.rejected) for r in landing.file_report(raw, units).collect()}
+    assert report == {"landing/customers/a.csv": (2, 1), "landing/stations/b.jsonl": (1, 1),
+                      "landing/stations/c.json": (0, 1)}
+    fields = {r.unit: r.fields for r in units.where("entity = 'customers' AND accepted").collect()}
+    assert fields[2] == {"id": "1", "City": long.replace('""', '"'), "city": "Oslo", "id (column 4)": "2"}
+    assert fields[3] == {"id": "3", "City": "a\rb", "city": 'say "hi"', "id (column 4)": "4"}
+    merged, _ = landing.merged_csv_rows(units, raw)
+    assert {r["city (column 3)"] for r in merged["customers"].collect()} == {"Oslo", 'say "hi"'}
+    assert landing.bronze_rows(units, "stations", 1, "2024-01-01 00:00:00").first().id == 2
+
+
+def test_json_arrays_have_no_size_limit(spark):
+    # A made-up array of 143 MB, more than one parsed JSON value may hold.
+    raw = spark.range(1).selectExpr(
+        "'landing/stations/big.json' AS path", "'json' AS format",
+        """concat('[', repeat(concat('{"id": 1, "notes": "', repeat('x', 1000000), '"},'), cast(143 + id AS int)),
+                  '{"id": 2}]') AS content""")
+    assert landing.json_array_lines(raw).count() == 144
+    assert landing.skipped_json_files(raw).isEmpty()
