@@ -7,10 +7,14 @@ warehouse passes its own root to the plan functions instead.
 
 from __future__ import annotations
 
+import argparse
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lakecraft.jobs.context import lakehouse
-from lakecraft.plans import build
+from lakecraft.plans import build, corrected, rfm
 from lakecraft.session import new_run_dir
 
 
@@ -36,20 +40,57 @@ def gated_build(spark: SparkSession, folder: str) -> DataFrame:
     return build.gated_build(lh.bronze, warehouse).results
 
 
+def partial_builds(spark: SparkSession, folder: str) -> DataFrame:
+    """Every partial run in turn on one warehouse, the whole build first; one row per step."""
+    lh = lakehouse(spark, folder)
+    warehouse = build.Warehouse(spark, new_run_dir(spark, "warehouse"))
+    runs = [build.partial_run(lh.bronze, warehouse, run_type) for run_type in build.RUN_TYPES]
+    return reduce(DataFrame.unionByName, runs)
+
+
+def corrected_marts(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the marts that shared names distort in corrected form; each
+    distorted figure beside the true one."""
+    lh = lakehouse(spark, folder)
+    warehouse = build.Warehouse(spark, new_run_dir(spark, "warehouse"))
+    silver, gold = lh.silver, lh.gold
+    recency = rfm.customer_recency(gold.enriched_sales)
+    features = rfm.rfm_features(gold.customer_lifetime_value, recency)
+    stored = {}
+
+    def store(name: str, mart: DataFrame) -> None:
+        warehouse.write("corrected", name, mart)
+        stored[name] = spark.read.parquet(warehouse.path("corrected", name))
+
+    store("vehicle_usage", corrected.unit_sales(silver.vehicles, silver.sales, gold.vehicle_usage))
+    store("sales_with_ratings", corrected.rated_sales(gold.enriched_sales, stored["vehicle_usage"]))
+    store("rfm_features", corrected.own_recency(features, silver.sales, recency.agg(F.max("analysis_date")).scalar()))
+    return corrected.compare_figures(gold.vehicle_usage, stored["vehicle_usage"], stored["sales_with_ratings"],
+                                     features, stored["rfm_features"])
+
+
 def main(argv: list[str] | None = None) -> int:
-    """Scheduled entry point: ``python -m lakecraft.jobs.builds <raw folder>``.
+    """Scheduled entry point: ``python -m lakecraft.jobs.builds <raw folder>
+    [<warehouse root>] [--run TYPE]``.
 
-    Prints the check results and returns exit status 1 when any check
-    failed (gold is then left as it was), 0 otherwise.
+    Does the gated build, or the partial run named by ``--run``, prints its
+    results and returns exit status 1 when any check failed, 0 otherwise.  A
+    gated build then leaves gold as it was.
     """
-    import sys
-
     from lakecraft.session import build_session
-    args = sys.argv[1:] if argv is None else argv
+    parser = argparse.ArgumentParser(prog="python -m lakecraft.jobs.builds")
+    parser.add_argument("folder")
+    parser.add_argument("root", nargs="?")
+    parser.add_argument("--run", choices=list(build.RUN_TYPES))
+    args = parser.parse_args(argv)
     spark = build_session()
-    lh = lakehouse(spark, args[0])
-    root = args[1] if len(args) > 1 else new_run_dir(spark, "warehouse")
-    outcome = build.gated_build(lh.bronze, build.Warehouse(spark, root))
+    lh = lakehouse(spark, args.folder)
+    warehouse = build.Warehouse(spark, args.root or new_run_dir(spark, "warehouse"))
+    if args.run:
+        steps = build.partial_run(lh.bronze, warehouse, args.run)
+        steps.show(truncate=False)
+        return int(steps.first()["run_status"] == "failed")
+    outcome = build.gated_build(lh.bronze, warehouse)
     outcome.results.show(100, truncate=False)
     return 1 if outcome.failed else 0
 

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from lakecraft.jobs.context import lakehouse
 from lakecraft.operators import stats
-from lakecraft.plans import clustering, rfm
+from lakecraft.plans import churn, clustering, gold, rfm, segment_reports
 from lakecraft.session import new_run_dir, shared_dir
 
 K = 5
@@ -26,6 +26,7 @@ STARTS = 10
 MAX_ITER = 300
 SWEEP_KS = range(2, 11)
 SWEEP_THREADS = 3
+QUARTER_DAYS = 90
 
 
 class SegmentationRun:
@@ -82,6 +83,13 @@ class SegmentationRun:
     def named(self) -> DataFrame:
         return rfm.named(self.labelled, self.names)
 
+    @cached_property
+    def segments(self) -> DataFrame:
+        """The segment of each customer, stored for follow-up reports and read back."""
+        path = os.path.join(new_run_dir(self.spark, "segments"), "customer_segments")
+        self.named.select("customer_id", "cluster", "cluster_name").write.parquet(path)
+        return self.spark.read.parquet(path)
+
     def silhouettes(self) -> DataFrame:
         return clustering.silhouette_exact(self.labels, "customer_id", list(rfm.Z_FEATURES))
 
@@ -244,6 +252,46 @@ def segment_export(spark: SparkSession, folder: str) -> DataFrame:
     return export
 
 
+def repeat_purchase_interval_by_segment(spark: SparkSession, folder: str) -> DataFrame:
+    """Median days between purchase days per segment, to time follow-up offers."""
+    run = SegmentationRun(spark, folder)
+    return segment_reports.purchase_intervals(run.segments, run.lh.silver.sales)
+
+
+def segment_product_affinity(spark: SparkSession, folder: str) -> DataFrame:
+    """Vehicle models that each segment buys more or less often than all segments do."""
+    run = SegmentationRun(spark, folder)
+    return segment_reports.product_affinity(run.segments, run.lh.silver.sales, run.lh.silver.vehicles)
+
+
+def segment_movement(spark: SparkSession, folder: str) -> DataFrame:
+    """Customers per pair of segment one quarter ago and segment now.
+
+    Both labels of every customer and the cluster means that placed them are
+    stored beside each other.
+    """
+    run = SegmentationRun(spark, folder)
+    root = new_run_dir(spark, "movement")
+    silver = run.lh.silver
+    latest = run.recency.agg(F.max("analysis_date")).first()[0]
+    sales = silver.sales.where(F.col("sale_date") <= F.date_sub(F.lit(latest).cast("date"), QUARTER_DAYS))
+    before = rfm.rfm_features(gold.customer_lifetime_value(silver.customers, sales),
+                              rfm.customer_recency(gold.enriched_sales(sales, silver.customers, silver.vehicles)))
+    means = run.labels.groupBy("cluster").agg(*[F.avg(z).alias(z) for z in rfm.Z_FEATURES])
+    means.write.parquet(os.path.join(root, "cluster_means"))
+    means = spark.read.parquet(os.path.join(root, "cluster_means")).orderBy("cluster").collect()
+    names = {row["cluster"]: row["cluster_name"] for row in run.names.collect()}
+    earlier = segment_reports.earlier_segments(before, run.features, means, names)
+    segment_reports.both_segments(earlier, run.segments).write.parquet(os.path.join(root, "customer_segments"))
+    return segment_reports.movement(spark.read.parquet(os.path.join(root, "customer_segments")))
+
+
+def churn_prediction(spark: SparkSession, folder: str) -> DataFrame:
+    """Probability that a buyer does not buy again within a year, beside the outcome."""
+    silver = lakehouse(spark, folder).silver
+    return churn.churn_prediction(silver.sales, silver.customers)
+
+
 def executive_summary(spark: SparkSession, folder: str) -> DataFrame:
     """One-row summary of the segmentation run."""
     return SegmentationRun(spark, folder).executive_summary()

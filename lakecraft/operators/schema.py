@@ -33,6 +33,15 @@ def schema_changes(stored: StructType, incoming: StructType) -> list[tuple]:
     return out
 
 
+def backfill(stored: DataFrame, source: DataFrame, key: str, column: str) -> DataFrame:
+    """``stored`` with ``column`` as ``source`` now holds it for each row's ``key``.
+
+    ``source`` has one row per key.  Rows whose key it lacks, or that have no
+    key, get NULL; filling again changes nothing.
+    """
+    return stored.drop(column).join(source.select(key, column), key, "left")
+
+
 def evolve(stored: DataFrame, incoming: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Union ``stored`` and ``incoming`` under the union of their columns, and report changes."""
     old = {f.name.lower(): f for f in stored.schema.fields}

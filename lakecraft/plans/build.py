@@ -103,6 +103,56 @@ def stored_gold(warehouse: Warehouse) -> Layer:
     return layer
 
 
+# Steps (layer, action) of the runs that can be started beside the gated build.
+RUN_TYPES = {
+    "build_all": (("silver", "build"), ("gold", "build")),
+    "build_silver": (("silver", "build"),),
+    "build_gold": (("gold", "build"),),
+    "silver_checked": (("silver", "build"), ("silver", "check")),
+    "gold_checked": (("gold", "build"), ("gold", "check")),
+    "checks_only": (("silver", "check"), ("gold", "check")),
+}
+STEP_SCHEMA = ("run_type string, step int, layer string, action string, items bigint, row_count bigint, "
+               "failed bigint, run_status string")
+
+
+def check_layer(warehouse: Warehouse, layer: str) -> DataFrame:
+    """Outcomes of the layer's check suite on its stored tables, computed once."""
+    found = (run_silver_suite(warehouse.layer("silver", list(SILVER_MODELS))) if layer == "silver"
+             else run_gold_suite(stored_gold(warehouse)))
+    found = found.select(F.lit(layer).alias("stage"), "table_name", "check", "value", "outcome")
+    return warehouse.spark.createDataFrame(found.collect(), found.schema)
+
+
+def store_results(warehouse: Warehouse, results: DataFrame, run_at: dt.datetime | None) -> None:
+    """Append check results to ``<root>/checks/results`` with the run time (default: now, UTC)."""
+    run_at = run_at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
+    (results.withColumn("run_at", F.lit(run_at).cast("timestamp_ntz"))
+            .write.mode("append").parquet(os.path.join(warehouse.root, "checks", "results")))
+
+
+def partial_run(bronze: Bronze, warehouse: Warehouse, run_type: str, run_at: dt.datetime | None = None) -> DataFrame:
+    """Do the steps of one of ``RUN_TYPES`` and report each.
+
+    Layers that the run doesn't build are read as last stored and left
+    untouched.  All steps run whatever an earlier one finds; ``run_status`` is
+    'failed' on every row when any check failed.
+    """
+    steps = []
+    for layer, action in RUN_TYPES[run_type]:
+        if action == "build":
+            counts = (build_silver(bronze, warehouse) if layer == "silver" else build_gold(warehouse)).collect()
+            steps.append((layer, action, len(counts), sum(r["row_count"] for r in counts), 0))
+        else:
+            results = check_layer(warehouse, layer)
+            store_results(warehouse, results, run_at)
+            outcomes = [r["outcome"] for r in results.collect()]
+            steps.append((layer, action, len(outcomes), None, sum(o in ("fail", "error") for o in outcomes)))
+    status = "failed" if any(step[-1] for step in steps) else "succeeded"
+    return warehouse.spark.createDataFrame(
+        [(run_type, number, *step, status) for number, step in enumerate(steps, 1)], STEP_SCHEMA)
+
+
 @dataclass
 class GatedBuildResult:
     results: DataFrame
@@ -116,22 +166,14 @@ def gated_build(bronze: Bronze, warehouse: Warehouse, run_at: dt.datetime | None
     Check results are appended to ``<root>/checks/results`` with the run
     time.  Only the small results table is collected to decide the gate.
     """
-    run_at = run_at or dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
     build_silver(bronze, warehouse).collect()
-    silver = warehouse.layer("silver", list(SILVER_MODELS))
-    silver_results = run_silver_suite(silver).withColumn("stage", F.lit("silver"))
-    silver_rows = silver_results.collect()
-    results = warehouse.spark.createDataFrame(silver_rows, silver_results.schema)
-    blocked = any(r["outcome"] in ("fail", "error") for r in silver_rows)
+    results = check_layer(warehouse, "silver")
+    blocked = not results.where("outcome IN ('fail', 'error')").isEmpty()
     gold_built = False
     if not blocked:
         build_gold(warehouse).collect()
         gold_built = True
-        gold_results = run_gold_suite(stored_gold(warehouse)).withColumn("stage", F.lit("gold"))
-        results = results.unionByName(warehouse.spark.createDataFrame(gold_results.collect(),
-                                                                      gold_results.schema))
-    results = results.select("stage", "table_name", "check", "value", "outcome")
-    (results.withColumn("run_at", F.lit(run_at).cast("timestamp_ntz"))
-            .write.mode("append").parquet(os.path.join(warehouse.root, "checks", "results")))
-    failed = blocked or results.where(F.col("outcome") == "fail").limit(1).count() > 0
+        results = results.unionByName(check_layer(warehouse, "gold"))
+    store_results(warehouse, results, run_at)
+    failed = not results.where("outcome IN ('fail', 'error')").isEmpty()
     return GatedBuildResult(results, failed, gold_built)

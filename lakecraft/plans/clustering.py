@@ -25,7 +25,6 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-MAX_POLISH_STEPS = 100
 PARALLEL_STARTS = 10
 SILHOUETTE_BLOCK_ROWS = 4096
 ANCHOR_SAMPLE = 10_000
@@ -35,7 +34,7 @@ def _sq_dist(cols: Sequence[str], centre: Sequence[float]) -> Column:
     return sum(((F.col(c) - F.lit(float(x))) ** 2 for c, x in zip(cols, centre)), F.lit(0.0))
 
 
-def _assign(df: DataFrame, cols: Sequence[str], centres: list[list[float]], out: str) -> DataFrame:
+def nearest_centre(df: DataFrame, cols: Sequence[str], centres: list[list[float]], out: str) -> DataFrame:
     """Label each row with the index of its nearest centre (ties to the lower index)."""
     dists = F.array(*[_sq_dist(cols, c) for c in centres])
     return df.withColumn(out, (F.array_position(dists, F.array_min(dists)) - 1).cast("int"))
@@ -72,30 +71,30 @@ def fit_kmeans(points: DataFrame, cols: Sequence[str], k: int = 5, seed: int = 4
     finally:
         vectors.unpersist()
     _, _, best = min(fits, key=lambda f: (f[0], f[1]))
-    return polish(points, cols, best, max_steps=MAX_POLISH_STEPS)
+    return polish(points, cols, best)
 
 
-def polish(points: DataFrame, cols: Sequence[str], centres: list[list[float]],
-           max_steps: int = MAX_POLISH_STEPS) -> list[list[float]]:
-    """Lloyd steps until the labels stop changing.
+def polish(points: DataFrame, cols: Sequence[str], centres: list[list[float]]) -> list[list[float]]:
+    """Lloyd steps until the labels, and with them the centres, stop changing.
 
-    An emptied cluster is re-seeded with the point farthest from its centre,
+    Every step lowers the total distance, so this ends without a limit.
+
+    An emptied cluster is re-seeded with the point farthest from any centre,
     so k clusters stay non-empty while there are k distinct points.
     """
     k = len(centres)
-    for _ in range(max_steps):
-        labelled = _assign(points, cols, centres, "_c")
+    while True:
+        labelled = nearest_centre(points, cols, centres, "_c")
         means = _centres(labelled, cols, "_c", k)
         if any(m is None for m in means):
-            far = (labelled.withColumn("_d", F.array_max(F.array(*[_sq_dist(cols, c) for c in centres])))
+            far = (labelled.withColumn("_d", F.array_min(F.array(*[_sq_dist(cols, c) for c in centres])))
                    .orderBy(F.col("_d").desc()).limit(k).collect())
             fill = iter([[float(r[c]) for c in cols] for r in far])
             means = [m if m is not None else next(fill) for m in means]
         moved = max(max(abs(a - b) for a, b in zip(m, c)) for m, c in zip(means, centres))
         centres = means
-        if moved < 1e-12:
-            break
-    return centres
+        if moved < 1e-9:
+            return centres
 
 
 def label_by(points: DataFrame, cols: Sequence[str], centres: list[list[float]],
@@ -104,7 +103,7 @@ def label_by(points: DataFrame, cols: Sequence[str], centres: list[list[float]],
     idx = cols.index(order_col)
     ranking = sorted(range(len(centres)), key=lambda i: (centres[i][idx], i))
     renumber = F.create_map(*[x for new, old in enumerate(ranking) for x in (F.lit(old), F.lit(new))])
-    return _assign(points, cols, centres, "_raw").withColumn("cluster", renumber[F.col("_raw")]).drop("_raw")
+    return nearest_centre(points, cols, centres, "_raw").withColumn("cluster", renumber[F.col("_raw")]).drop("_raw")
 
 
 def inertia(labelled: DataFrame, cols: Sequence[str]) -> DataFrame:

@@ -223,7 +223,7 @@ def segment_export(named_df: DataFrame) -> DataFrame:
 
 
 # Expected-result SQL (DuckDB dialect) of the deterministic segmentation inputs.
-_RFM_BASE_SQL = GOLD_MART_CTES_SQL + """,
+GOLD_RFM_CTES_SQL = GOLD_MART_CTES_SQL + """,
 recency_input AS (SELECT * FROM g_enriched_sales WHERE customer_name IS NOT NULL AND sale_price > 0),
 analysis AS (SELECT max(sale_date) AS d FROM recency_input),
 recency AS (
@@ -238,11 +238,11 @@ features AS (
   WHERE r.recency IS NOT NULL AND r.recency >= 0 AND c.total_transactions > 0 AND c.total_spent > 0)
 """
 
-CUSTOMER_RECENCY_SQL = _RFM_BASE_SQL + "SELECT * FROM recency"
+CUSTOMER_RECENCY_SQL = GOLD_RFM_CTES_SQL + "SELECT * FROM recency"
 
-RFM_FEATURES_SQL = _RFM_BASE_SQL + "SELECT * FROM features"
+RFM_FEATURES_SQL = GOLD_RFM_CTES_SQL + "SELECT * FROM features"
 
-RFM_DESCRIBE_SQL = _RFM_BASE_SQL + """,
+RFM_DESCRIBE_SQL = GOLD_RFM_CTES_SQL + """,
 long AS (SELECT 'recency' AS feature, CAST(recency AS DOUBLE) AS v FROM features
          UNION ALL SELECT 'frequency', CAST(frequency AS DOUBLE) FROM features
          UNION ALL SELECT 'monetary', monetary FROM features)
@@ -251,7 +251,7 @@ SELECT feature, count(v) AS count, avg(v) AS mean, stddev_samp(v) AS std, min(v)
        max(v) AS max
 FROM long GROUP BY feature"""
 
-RFM_STANDARDIZE_SQL = _RFM_BASE_SQL + """,
+RFM_STANDARDIZE_SQL = GOLD_RFM_CTES_SQL + """,
 m AS (SELECT avg(recency) ar, stddev_pop(recency) sr, avg(frequency) af, stddev_pop(frequency) sf,
              avg(monetary) am, stddev_pop(monetary) sm FROM features)
 SELECT customer_id,
@@ -260,7 +260,7 @@ SELECT customer_id,
        CASE WHEN sm > 0 THEN (monetary - am) / sm ELSE 0.0 END AS monetary_z
 FROM features, m"""
 
-RFM_COLUMN_PROFILE_SQL = _RFM_BASE_SQL + """
+RFM_COLUMN_PROFILE_SQL = GOLD_RFM_CTES_SQL + """
 SELECT 'clv' AS dataset, 'customer_id' AS column_name, count(DISTINCT customer_id) AS distinct_count,
        count(*) FILTER (WHERE customer_id IS NULL) AS null_count, count(*) AS row_count,
        NULL AS min_value, NULL AS max_value FROM spenders
