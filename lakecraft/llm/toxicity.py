@@ -1,17 +1,17 @@
 """Toxicity scores from the nearest labelled examples.
 
-A text is described by *terms*: the first six bytes of a word (a crude stem
-that works for any spaced language), with the first, second, fourth and eighth
-occurrence counting as terms of their own, so that repeated abuse differs from
-a chance word.  The vocabulary holds the terms that labelled toxic texts use
-significantly more often than others.
-
-Labelled examples lie in an inverted index cut into blocks.  For every term a
-block keeps the largest weight among its examples, which bounds the cosine any
-of them can reach; blocks are read from the highest bound down until no unread
-block can improve the nearest neighbours, so the neighbours are exact.  Their
-distance-weighted vote is calibrated on the examples themselves, each left out
-of its own vote.
+Texts are compared by the cosine of their TF-IDF vectors over all whole words
+that labelled examples use.  Words that toxic examples use more often than
+others weigh more, the more certain the difference, so that a few abusive
+words show in a long text; no word is left out.
+
+Labelled examples lie in an inverted index.  Rare words have short lists of
+examples, which are read whole.  For common words the examples are cut into
+blocks, and a block keeps the largest weight among its examples, which bounds
+the cosine any of them can reach; blocks are read from the highest bound down
+until no unread block can improve the nearest neighbours, so the neighbours
+are exact.  Their distance-weighted vote is calibrated on the examples
+themselves, each left out of its own vote.
 
 Learning uses at most about ``max_examples`` labelled texts; document
 frequencies come from all documents and every text is scored whole.
@@ -20,7 +20,7 @@ frequencies come from all documents and every text is scored whole.
 from __future__ import annotations
 
 from collections import Counter
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
@@ -29,93 +29,85 @@ from pyspark.sql import functions as F
 
 from lakecraft.llm.words import plain_words
 
-STEM_BYTES = 6
-LEVELS = (1, 2, 4, 8)
 BLOCK = 64
+# A word is common if at least one in so many examples uses it.
+COMMON = 16
 NEIGHBOURS = 15
 SCORE_TYPE = "score double, evidence array<struct<id:string,similarity:double,toxic:int>>"
 
-# A term belongs to the vocabulary if the odds of meeting it are so many times higher in toxic
-# texts, and the shares of texts that use it differ by so many standard errors.
-ODDS_RATIO, SIGNIFICANCE, MIN_TEXTS = 20.0, 5.5, 4
-MAX_TERMS = 1000
-
-
-def terms(text: bytes | None, known: dict | None = None) -> list[tuple[bytes, int]]:
-    """Stems with the occurrence levels they reach; only those in ``known`` if given."""
-    stems = [w[:STEM_BYTES] for w in plain_words(text)]
-    counts = Counter(stems if known is None else [s for s in stems if s in known])
-    return [(stem, level) for stem, n in counts.items() for level in LEVELS if n >= level]
-
-
-def choose_vocabulary(texts: list[bytes], toxic: np.ndarray) -> list[tuple[bytes, int]]:
-    """Terms that speak for toxicity, most significant first."""
-    counts = {True: Counter(), False: Counter()}
-    for text, label in zip(texts, toxic):
-        counts[bool(label)].update(terms(text))
-    n1, n0 = float(toxic.sum()), float(len(toxic) - toxic.sum())
-    found = []
-    for term, a in counts[True].items():
-        b = counts[False][term]
-        ratio = (a + 0.5) * (n0 - b + 0.5) / ((n1 - a + 0.5) * (b + 0.5))
-        share = (a + b) / (n1 + n0)
-        if a >= MIN_TEXTS and ratio >= ODDS_RATIO and n0:
-            z = (a / n1 - b / n0) / np.sqrt(max(share * (1 - share), 1e-12) * (1 / n1 + 1 / n0))
-            if z >= SIGNIFICANCE:
-                found.append((-z, term))
-    return [term for _, term in sorted(found)[:MAX_TERMS]]
+
+def number_words(texts: list[bytes]) -> dict[bytes, int]:
+    """All words of ``texts``, numbered from the most widely used down."""
+    counts = Counter()
+    for text in texts:
+        counts.update(dict.fromkeys(plain_words(text)).keys())
+    return {word: k for k, (word, _) in enumerate(counts.most_common())}
+
+
+def known_words(text: bytes | None, numbers: dict[bytes, int]) -> tuple[np.ndarray, np.ndarray]:
+    """Numbers of the words of a text that have one, and how often each occurs."""
+    counts = Counter(plain_words(text))
+    at = np.fromiter((numbers.get(w, -1) for w in counts), np.int64, len(counts))
+    return at[at >= 0], np.fromiter(counts.values(), np.int64, len(counts))[at >= 0]
+
+
+def toxic_weight(toxic_texts: np.ndarray, other_texts: np.ndarray, n_toxic: float, n_other: float) -> np.ndarray:
+    """Factor of at least 1 by which a word counts more: one plus the square of
+    the standard errors by which toxic texts use it more often than others."""
+    a, b = toxic_texts + 0.5, other_texts + 0.5
+    errors = np.log(a / (n_toxic + 1) * (n_other + 1) / b) / np.sqrt(1 / a + 1 / b)
+    return 1 + np.maximum(errors, 0) ** 2
 
 
 @dataclass
 class ExampleIndex:
-    """Labelled examples as unit TF-IDF vectors, in blocks with per-term maxima."""
-
-    vocabulary: list[tuple[bytes, int]]
-    idf: np.ndarray
-    vectors: np.ndarray
+    """Labelled examples as unit vectors: the postings of word ``k`` are
+    ``examples`` and ``values`` from ``starts[k]`` to ``starts[k + 1]``; the
+    first words, the common ones, also lie in blocks with their maxima."""
+
+    numbers: dict[bytes, int]
+    weights: np.ndarray
+    starts: np.ndarray
+    examples: np.ndarray
+    values: np.ndarray
+    common: np.ndarray
+    maxima: np.ndarray
     toxic: np.ndarray
     ids: list[str]
     base_rate: float
     calibration: tuple[float, float] = (1.0, 0.0)
-    numbers: dict = field(default_factory=dict)
-
-    def __post_init__(self):
-        # Examples with the same leading term lie together, which keeps the bounds of a block low.
-        lead = self.vectors.argmax(axis=1) if self.vectors.size else np.zeros(0, int)
-        order = np.lexsort((self.toxic, lead))
-        self.vectors, self.toxic = self.vectors[order], self.toxic[order]
-        self.ids = [self.ids[i] for i in order]
-        self.numbers = {term: k for k, term in enumerate(self.vocabulary)}
-        self.stems = {stem: None for stem, _ in self.vocabulary}
-        padded = np.zeros((-(-len(self.vectors) // BLOCK) * BLOCK, len(self.vocabulary)), np.float32)
-        padded[:len(self.vectors)] = self.vectors
-        self.postings = np.ascontiguousarray(padded.T).reshape(len(self.vocabulary), -1, BLOCK)
-        self.maxima = self.postings.max(axis=2, initial=0)
-
-    def numbers_of(self, text: bytes | None) -> tuple[int, ...]:
-        return tuple(sorted(self.numbers[t] for t in terms(text, self.stems) if t in self.numbers))
-
-    def nearest(self, found: tuple[int, ...], skip: int = -1) -> list[tuple[float, int]]:
-        """The most similar examples that share a term, as (cosine, example)."""
-        at = np.array(found)
-        weights = self.idf[at] / np.sqrt((self.idf[at] ** 2).sum())
-        bounds = weights @ self.maxima[at]
+
+    def nearest(self, text: bytes | None, skip: int = -1) -> list[tuple[float, int]]:
+        """The most similar examples that share a word, as (cosine, example)."""
+        at, counts = known_words(text, self.numbers)
+        if not len(at):
+            return []
+        weights = self.weights[at] * (1 + np.log(counts))
+        weights /= np.sqrt((weights ** 2).sum())
+        rare = at >= len(self.common)
+        first, n = self.starts[at[rare]], self.starts[at[rare] + 1] - self.starts[at[rare]]
+        places = np.repeat(first - np.cumsum(n) + n, n) + np.arange(n.sum())
+        by_rare = np.bincount(self.examples[places], np.repeat(weights[rare], n) * self.values[places],
+                              self.common.shape[1] * BLOCK).reshape(-1, BLOCK)
+        at, weights = at[~rare], weights[~rare].astype(np.float32)
+        bounds = by_rare.max(axis=1) + weights @ self.maxima[at]
         order = np.argsort(-bounds, kind="stable")
         cosines, examples, read, step = np.zeros(0), np.zeros(0, int), 0, 2
         while read < len(order):
             floor = cosines[-1] if len(cosines) == NEIGHBOURS else 1e-6
             blocks = order[read:read + step]
-            blocks = blocks[bounds[blocks] >= floor]
+            # The margin covers rounding, since bound and cosine are summed in different orders.
+            blocks = blocks[bounds[blocks] >= floor - 1e-5]
             if not len(blocks):
                 break
-            got = np.tensordot(weights, self.postings[np.ix_(at, blocks)], 1).ravel()
+            got = by_rare[blocks].ravel() + weights @ self.common[at[:, None], blocks].reshape(len(at), len(blocks) * BLOCK)
             which = (blocks[:, None] * BLOCK + np.arange(BLOCK)).ravel()
             near = (got >= floor) & (which != skip)
             cosines, examples = np.append(cosines, got[near]), np.append(examples, which[near])
             best = np.lexsort((examples, -cosines))[:NEIGHBOURS]
             cosines, examples = cosines[best], examples[best]
             read, step = read + step, step * 4
-        return [(float(c), int(i)) for c, i in zip(cosines, examples)]
+        return [(min(float(c), 1.0), int(i)) for c, i in zip(cosines, examples)]
 
     def vote(self, near: list[tuple[float, int]]) -> float:
         """Share of toxic neighbours, each weighted by its closeness, with one
@@ -124,10 +116,10 @@ class ExampleIndex:
         labels = np.array([self.toxic[i] for _, i in near])
         return float((votes @ labels + self.base_rate) / (votes.sum() + 1))
 
-    def score(self, found: tuple[int, ...]) -> tuple[float, list]:
-        near = self.nearest(found) if found else []
+    def score(self, text: bytes | None) -> tuple[float, list]:
+        near = self.nearest(text)
         if not near:
-            return self.base_rate, []
+            return 0.0, []
         slope, shift = self.calibration
         value = 1 / (1 + np.exp(-(slope * _logit(self.vote(near)) + shift)))
         return float(value), [(self.ids[i], c, int(self.toxic[i])) for c, i in near]
@@ -150,27 +142,40 @@ def _calibrate(votes: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
     return float(w[0]), float(w[1])
 
 
-def build_index(ids: list[str], texts: list[bytes], toxic: np.ndarray, vocabulary: list[tuple[bytes, int]],
-                frequencies: dict[tuple[bytes, int], int], n_docs: int) -> ExampleIndex:
-    """Index the examples that use the vocabulary; the others fix the base rate
-    of texts in which nothing speaks for toxicity."""
-    idf = np.array([np.log((1 + n_docs) / (1 + frequencies.get(t, 0))) + 1 for t in vocabulary], np.float32)
-    index = ExampleIndex(vocabulary, idf, np.zeros((0, len(vocabulary)), np.float32), np.zeros(0), [], 0.0)
-    found = [index.numbers_of(t) for t in texts]
-    silent = np.array([not f for f in found], bool)
-    base = float((toxic[silent].sum() + 0.1) / (silent.sum() + 1))
-    used = [i for i, f in enumerate(found) if f]
-    vectors = np.zeros((len(used), len(vocabulary)), np.float32)
-    for row, i in enumerate(used):
-        at = list(found[i])
-        vectors[row, at] = idf[at] / np.sqrt((idf[at] ** 2).sum())
-    index = ExampleIndex(vocabulary, idf, vectors, toxic[used], [ids[i] for i in used], base)
+def build_index(ids: list[str], texts: list[bytes], toxic: np.ndarray, numbers: dict[bytes, int],
+                frequencies: np.ndarray, n_docs: int) -> ExampleIndex:
+    """Index every word of every example; ``frequencies`` has the number of
+    documents with each word."""
+    found = [known_words(t, numbers) for t in texts]
+    rows = np.repeat(np.arange(len(texts)), [len(at) for at, _ in found])
+    words, counts = (np.concatenate(part) for part in zip(*found))
+    uses = np.bincount(words, minlength=len(numbers))
+    in_toxic = np.bincount(words, toxic[rows], len(numbers))
+    weights = (np.log((1 + n_docs) / (1 + frequencies)) + 1) * toxic_weight(
+        in_toxic, uses - in_toxic, toxic.sum(), len(toxic) - toxic.sum())
+    values = weights[words] * (1 + np.log(counts))
+    values /= np.sqrt(np.bincount(rows, values ** 2, len(texts)))[rows]
+
+    # Examples with the same leading common word lie together, which keeps the bounds of a block low.
+    n_common = int((uses * COMMON >= len(texts)).sum())
+    common = np.zeros((n_common, -(-len(texts) // BLOCK) * BLOCK), np.float32)
+    often = words < n_common
+    common[words[often], rows[often]] = values[often]
+    lead = common[:, :len(texts)].argmax(axis=0) if n_common else np.zeros(len(texts), int)
+    order = np.lexsort((toxic, lead))
+    common[:, :len(texts)] = common[:, order]
+    common = common.reshape(n_common, -1, BLOCK)
+    place = np.argsort(order)
+    by_word = np.argsort(words, kind="stable")
+    index = ExampleIndex(
+        numbers, weights, np.append(0, np.cumsum(uses)), place[rows[by_word]], values[by_word].astype(np.float32),
+        common, common.max(axis=2, initial=0), toxic[order], [ids[i] for i in order], float(toxic.mean()))
     votes, labels = [], []
-    for i in range(len(index.vectors)):
-        near = index.nearest(tuple(np.flatnonzero(index.vectors[i])), skip=i)
+    for i, text in enumerate(texts):
+        near = index.nearest(text, skip=int(place[i]))
         if near:
             votes.append(index.vote(near))
-            labels.append(index.toxic[i])
+            labels.append(toxic[i])
     if votes:
         index.calibration = _calibrate(np.array(votes), np.array(labels))
     return index
@@ -191,27 +196,30 @@ def train_toxicity_index(docs: DataFrame, labels: DataFrame, text: str = "text",
     if not len(rows):
         return None
     examples, toxic = [bytes(t) for t in rows["content"]], rows["toxic"].to_numpy(np.float64)
-    vocabulary = choose_vocabulary(examples, toxic)
-    frequencies, n_docs = document_frequencies(docs, text, vocabulary)
-    return build_index([str(k) for k in rows["key"]], examples, toxic, vocabulary, frequencies, n_docs)
+    numbers = number_words(examples)
+    frequencies, n_docs = document_frequencies(docs, text, numbers)
+    return build_index([str(k) for k in rows["key"]], examples, toxic, numbers, frequencies, n_docs)
 
 
-def document_frequencies(docs: DataFrame, text: str, vocabulary: list[tuple[bytes, int]]):
-    """In how many documents each term of the vocabulary occurs, and the number of documents."""
-    shared = docs.sparkSession.sparkContext.broadcast({stem: None for stem, _ in vocabulary})
+def document_frequencies(docs: DataFrame, text: str, numbers: dict[bytes, int]) -> tuple[np.ndarray, int]:
+    """In how many documents each numbered word occurs, and the number of documents."""
+    shared = docs.sparkSession.sparkContext.broadcast(numbers)
 
     def count(batches):
-        counts, n = Counter(), 0
+        # The last place counts the documents.
+        counts = np.zeros(len(shared.value) + 1, np.int64)
         for batch in batches:
-            n += len(batch)
+            counts[-1] += len(batch)
             for content in batch["content"]:
-                counts.update(terms(content, shared.value))
-        yield pd.DataFrame({"stem": [s for s, _ in counts] + [b""], "level": [k for _, k in counts] + [0],
-                            "n": [*counts.values(), n]})
+                counts[known_words(content, shared.value)[0]] += 1
+        used = np.flatnonzero(counts)
+        yield pd.DataFrame({"word": used, "n": counts[used]})
 
-    partial = docs.select(F.col(text).cast("binary").alias("content")).mapInPandas(count, "stem binary, level int, n long")
-    got = {(bytes(r["stem"]), r["level"]): r["n"] for r in partial.groupBy("stem", "level").agg(F.sum("n").alias("n")).collect()}
-    return got, got.pop((b"", 0), 0)
+    partial = docs.select(F.col(text).cast("binary").alias("content")).mapInPandas(count, "word int, n long")
+    got = partial.groupBy("word").agg(F.sum("n").alias("n")).toPandas()
+    totals = np.zeros(len(numbers) + 1, np.int64)
+    totals[got["word"]] = got["n"]
+    return totals[:-1], int(totals[-1])
 
 
 def with_toxicity(docs: DataFrame, index: ExampleIndex | None, text: str = "text",
@@ -219,9 +227,9 @@ def with_toxicity(docs: DataFrame, index: ExampleIndex | None, text: str = "text
     """``docs`` with a struct column ``into``: ``score``, the probability of a
     toxic label, and ``evidence``, the nearest labelled examples.
 
-    Texts in which nothing speaks for toxicity, null and empty ones included,
-    get the share of toxic labels among such examples and no evidence; without
-    an index every score is 0.  A column already named ``into`` is replaced.
+    Texts that share no word with any example, null and empty ones included,
+    have no evidence and score 0, as does every text without an index.  A
+    column already named ``into`` is replaced.
     """
     if index is None:
         return docs.withColumn(into, F.from_json(F.lit('{"score": 0.0, "evidence": []}'), SCORE_TYPE))
@@ -229,13 +237,10 @@ def with_toxicity(docs: DataFrame, index: ExampleIndex | None, text: str = "text
 
     @F.pandas_udf(SCORE_TYPE)
     def score(texts: pd.Series) -> pd.DataFrame:
-        index, seen, rows = shared.value, {}, []
+        rows = []
         for content in texts:
-            found = index.numbers_of(content)
-            if found not in seen:
-                value, near = index.score(found)
-                seen[found] = value, [{"id": i, "similarity": c, "toxic": t} for i, c, t in near]
-            rows.append(seen[found])
+            value, near = shared.value.score(content)
+            rows.append((value, [{"id": i, "similarity": c, "toxic": t} for i, c, t in near]))
         return pd.DataFrame(rows, columns=["score", "evidence"])
 
     return docs.withColumn(into, score(F.col(text).cast("binary")))

@@ -98,6 +98,16 @@ def test_toxic_words_are_learned(spark):
     assert with_toxicity(df, train_toxicity_index(df, labels.where("false"))).where("toxicity.score > 0").isEmpty()
 
 
+def test_toxic_examples_with_rare_words_are_found(spark):
+    insults = ["подлец", "подлог", "scoundrel", "scoundrels"]  # made up for the test; each in one labelled text only
+    rows = [(i, made_up(i, 40) + (f" {insults[i // 10]}" if i % 10 == 0 else "")) for i in range(40)]
+    df = spark.createDataFrame(rows + [(i + 100, text) for i, text in rows], "doc_id long, text string")
+    labels = df.where("doc_id < 100").select("doc_id", (F.col("doc_id") % 10 == 0).cast("int").alias("toxic"))
+    copies = with_toxicity(df, train_toxicity_index(df, labels)).where("doc_id >= 100").collect()
+    assert all((r.toxicity.score >= 0.3) == (r.doc_id % 10 == 0) for r in copies)
+    assert all(r.toxicity.evidence[0].similarity == pytest.approx(1) for r in copies)
+
+
 def test_fingerprints_follow_order(spark):
     w = made_up(5, 300).split()
     rows = [(1, " ".join(w)), (2, " ".join(w[:280])), (3, " ".join(w[150:] + w[:150])), (4, " ".join(w)), (5, None), (6, ""), (7, "a a a a")]
