@@ -160,7 +160,7 @@ def kmeans_segments(spark: SparkSession, folder: str) -> DataFrame:
 def kmeans_k_sweep(spark: SparkSession, folder: str) -> DataFrame:
     """Inertia, silhouette and Davies-Bouldin for k = 2..10, with the best k by each score.
 
-    The silhouette is the anchor-sample mean (exact up to 10,000 customers).
+    The silhouette is the exact mean over all customers.
     The values of k are fitted from a few driver threads at once, since each
     fit is a chain of small Spark jobs.
     """
@@ -172,7 +172,7 @@ def kmeans_k_sweep(spark: SparkSession, folder: str) -> DataFrame:
         centres = clustering.fit_kmeans(scaled, cols, k, SEED, STARTS, MAX_ITER)
         labelled = clustering.label_by(scaled, cols, centres, "monetary_z").checkpoint()
         inertia = clustering.inertia(labelled, cols).first()["inertia"]
-        silhouette = clustering.silhouette_estimate(labelled, "customer_id", cols).first()["mean_silhouette"]
+        silhouette = clustering.silhouette_exact(labelled, "customer_id", cols).agg(F.avg("silhouette")).first()[0]
         db = clustering.davies_bouldin(labelled, cols).first()["davies_bouldin"]
         return k, float(inertia), silhouette, db
 

@@ -183,3 +183,10 @@ def test_k_sweep_reports_every_k_once(spark, folder_tiny):
     assert best.best_by_silhouette
     inertias = [rows[k].inertia for k in sorted(rows)]
     assert all(i >= 0 for i in inertias) and inertias[-1] <= inertias[0]
+
+
+def test_k_sweep_scores_all_customers(spark, folder_tiny, monkeypatch):
+    monkeypatch.setattr(jobs, "SWEEP_KS", [5])
+    monkeypatch.setattr(clustering.silhouette_estimate, "__defaults__", (5, clustering.SILHOUETTE_BLOCK_ROWS))
+    exact = jobs.cluster_silhouette(spark, folder_tiny).agg({"silhouette": "avg"}).first()[0]
+    assert jobs.kmeans_k_sweep(spark, folder_tiny).first().silhouette == pytest.approx(exact)
