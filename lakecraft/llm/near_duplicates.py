@@ -10,8 +10,9 @@ Texts are compared by their sets of five-word shingles.  The steps:
    each other.  A *region* is a stretch that agrees in the first four values; a
    crowded one is read in blocks of its sorted order, that is, at whatever
    greater depth keeps the closest neighbours together.  Signatures that
-   agree well enough put their classes into one *family*.  A pair at the
-   default similarity is missed in all 16 orders about once in 100,000 cases.
+   agree well enough put their classes into one *family*.  A pair at
+   85 percent is missed in all 16 orders about once in 135,000 cases, one at
+   80 percent about once in 4,600.
 3. Within a family, texts are linked by the exact similarity of their sets.
    Only sets that share one of their rarest shingles can be similar enough, so
    heavily edited copies find no candidates instead of meeting all others.  A
@@ -218,7 +219,7 @@ def confirmed_links(docs: DataFrame, families: DataFrame, text: str, key: str, p
         link, "a binary, b binary")
 
 
-def near_duplicate_groups(docs: DataFrame, text: str = "text", key: str = "doc_id", percent: int = 85) -> DataFrame:
+def near_duplicate_groups(docs: DataFrame, text: str = "text", key: str = "doc_id", percent: int = 80) -> DataFrame:
     """Groups of documents linked by a similarity of at least ``percent``.
 
     Returns one row per row of ``docs``: ``key``, ``n_shingles`` and

@@ -57,8 +57,8 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
-    """Near-duplicate group of every document; the smallest id of a group is kept."""
-    return near_duplicate_groups(text_table(spark, folder, "documents")).withColumn(
+    """Near-duplicate group of every document, at 85 percent; the smallest id of a group is kept."""
+    return near_duplicate_groups(text_table(spark, folder, "documents"), percent=85).withColumn(
         "kept", F.coalesce(F.col("doc_id") == F.col("component_id"), F.lit(True)))
 
 

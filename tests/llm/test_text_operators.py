@@ -48,11 +48,19 @@ def test_near_duplicates_match_brute_force(docs):
             for j, b in sets:
                 if i is not None and j is not None and a and b and 100 * len(a & b) >= 85 * len(a | b):
                     label[i] = label[j] = min(label[i], label[j])
-    got = near_duplicate_groups(docs).collect()
+    got = near_duplicate_groups(docs, percent=85).collect()
     assert sorted((r.doc_id or -1, r.n_shingles) for r in got) == sorted((i or -1, len(s)) for i, s in sets)
     assert all(r.component_id == label.get(r.doc_id) for r in got)
 
 
+def test_near_duplicates_start_at_four_fifths(spark):
+    base = made_up(1, 55).split()
+    near = base[:25] + ["changed"] + base[26:]  # 46 of 56 shingles are shared: 82 percent
+    df = spark.createDataFrame([(1, " ".join(base)), (2, " ".join(near))], "doc_id long, text string")
+    assert {r.component_id for r in near_duplicate_groups(df).collect()} == {1}
+    assert {r.component_id for r in near_duplicate_groups(df, percent=85).collect()} == {1, 2}
+
+
 def test_benchmark_windows_match_brute_force(spark, docs):
     long = made_up(2, 3000).split()
     items = spark.createDataFrame([(1, " ".join(long[100:115])), (2, "Two"), (3, None), (4, "..."), (5, "never seen words")],
