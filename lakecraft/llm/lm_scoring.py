@@ -6,9 +6,9 @@ prediction has two parts: a small network gives the probability of the word's
 class, and the corpus counts give the word's share of its class.  Frequent
 words are classes of their own.
 
-Counts cover all documents.  The network is trained in rounds: each task
-improves a copy on its part of the training documents, a fixed share of the
-corpus, and the copies are averaged by Spark.
+Counts and training cover all documents.  The network is trained in rounds:
+each task improves a copy on its part of the documents, and the copies are
+averaged by Spark.
 """
 
 from __future__ import annotations
@@ -30,7 +30,7 @@ OWN_CLASS, CLASSES = 200, 256
 UNKNOWN, EDGE = CLASSES - 1, CLASSES
 SIDES = (-2, -1, 1, 2)
 HIDDEN = 32
-BATCH, CHUNK, FLUSH = 512, 8192, 500_000
+BATCH, FLUSH = 512, 500_000
 SCORE_TYPE = "n_tokens long, log_likelihood double"
 
 
@@ -103,19 +103,20 @@ def improve(network: np.ndarray, classes: np.ndarray, inputs: np.ndarray, rate:
     hidden, logp = _forward(network, inputs)
     error = np.exp(logp)
     error[np.arange(len(classes)), classes] -= 1
-    error *= rate / len(classes) ** 0.5
+    error *= np.float32(rate / len(classes) ** 0.5)
     back = (error @ network[-CLASSES:, 1:]) * (1 - hidden ** 2)
     network[-CLASSES:, 1:] -= error.T @ hidden
     network[-CLASSES:, 0] -= error.sum(axis=0)
-    for k in range(len(SIDES)):
-        np.subtract.at(network[:, 1:], inputs[:, k], back)
+    # One product adds up the steps of all positions that read the same row.
+    readers = np.zeros((len(network) - CLASSES, len(classes)), np.float32)
+    readers[inputs.T, np.arange(len(classes))] = 1
+    network[:-CLASSES, 1:] -= readers @ back
 
 
-def train_network(docs: DataFrame, text: str, key: str, lexicon, share: float, rounds: int = 2, rate: float = 0.02) -> np.ndarray:
-    """Train on a hashed ``share`` of the documents, averaging the tasks' copies after each round."""
+def train_network(docs: DataFrame, text: str, lexicon, rounds: int = 2, rate: float = 0.02) -> np.ndarray:
+    """Train on all documents, averaging the tasks' copies after each round."""
     context, network = docs.sparkSession.sparkContext, initial_network()
-    chosen = docs.where(F.pmod(F.xxhash64(F.col(key), F.lit(41)), F.lit(1 << 20)) < F.lit(share * (1 << 20)))
-    content = chosen.select(F.col(text).cast("binary").alias("content"))
+    content = docs.select(F.col(text).cast("binary").alias("content"))
     for _ in range(rounds):
         start = context.broadcast(network)
 
@@ -143,19 +144,19 @@ def pseudo_likelihood(network: np.ndarray, lexicon: Lexicon, text: bytes | None)
     """Number of words and the sum of their conditional log-probabilities."""
     classes, within = lexicon.read(text)
     inputs, total = _inputs(classes), float(within.sum())
-    for at in range(0, len(classes), CHUNK):
-        _, logp = _forward(network, inputs[at:at + CHUNK])
-        total += float(logp[np.arange(len(logp)), classes[at:at + CHUNK]].sum(dtype=np.float64))
+    for at in range(0, len(classes), BATCH):
+        _, logp = _forward(network, inputs[at:at + BATCH])
+        total += float(logp[np.arange(len(logp)), classes[at:at + BATCH]].sum(dtype=np.float64))
     return len(classes), total
 
 
-def with_lm_score(docs: DataFrame, text: str = "text", key: str = "doc_id", into: str = "lm", share: float = 0.02) -> DataFrame:
+def with_lm_score(docs: DataFrame, text: str = "text", into: str = "lm") -> DataFrame:
     """``docs`` with a struct column ``into``: ``n_tokens`` and ``log_likelihood``,
     the summed log-probability of all words.  Null and empty texts have no
     words and 0.  A column already named ``into`` is replaced."""
     context = docs.sparkSession.sparkContext
     lexicon = context.broadcast(build_lexicon(docs, text))
-    network = context.broadcast(train_network(docs, text, key, lexicon, share))
+    network = context.broadcast(train_network(docs, text, lexicon))
 
     @F.pandas_udf(SCORE_TYPE)
     def score(texts: pd.Series) -> pd.DataFrame:

@@ -158,6 +158,12 @@ def test_license_notices(spark):
 
 def test_likely_texts_score_higher(spark):
     rows = [(i, "the cat sat on the mat and " * 20) for i in range(50)] + [(90, "mat the and on sat cat the " * 20), (91, None)]
-    got = {r.doc_id: r.lm for r in with_lm_score(spark.createDataFrame(rows, "doc_id long, text string"), share=1.0).collect()}
+    got = {r.doc_id: r.lm for r in with_lm_score(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
     assert got[1].n_tokens == got[90].n_tokens == 140 and got[1].log_likelihood > got[90].log_likelihood
     assert (got[91].n_tokens, got[91].log_likelihood) == (0, 0.0)
+
+
+def test_scores_learn_from_every_document(spark):
+    rows = [(i, "the cat sat on the mat and " * 100) for i in range(110, 122)] + [(190, "mat the and on sat cat the " * 100)]
+    got = {r.doc_id: r.lm for r in with_lm_score(spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)).collect()}
+    assert (got[110].log_likelihood - got[190].log_likelihood) / got[110].n_tokens > 0.5
