@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakecraft.llm.decontaminate import benchmark_overlap
+from lakecraft.llm.exact_duplicates import exact_copies, one_spaced
 from lakecraft.llm.html_text import learn_weights, with_main_text
 from lakecraft.llm.language_id import train_language_model, with_language
 from lakecraft.llm.licenses import find_licenses
@@ -13,6 +16,7 @@ from lakecraft.llm.lm_scoring import with_lm_score
 from lakecraft.llm.mixing import mix_sources
 from lakecraft.llm.near_duplicates import near_duplicate_groups
 from lakecraft.llm.toxicity import train_toxicity_index, with_toxicity
+from lakecraft.llm.vector_clusters import cluster_vectors, whole_vectors
 from lakecraft.session import apply_conf
 from lakecraft.sources.tables import Bronze
 
@@ -89,3 +93,27 @@ def document_likelihood(spark: SparkSession, folder: str) -> DataFrame:
     scored = with_lm_score(text_table(spark, folder, "documents").select("doc_id", "text"))
     return scored.select("doc_id", "lm.n_tokens", "lm.log_likelihood",
                          F.try_divide("lm.log_likelihood", "lm.n_tokens").alias("score"))
+
+
+def equal_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """Documents with equal texts, but for white space; the one with the smallest id is kept."""
+    digest = F.sha2(one_spaced(F.col("text")).cast("binary"), 256)
+    return exact_copies(text_table(spark, folder, "documents"), text_sha256=digest).select(
+        "doc_id", "keep_id", "group_size", "kept", "text_sha256")
+
+
+def embedding_clusters(spark: SparkSession, folder: str) -> DataFrame:
+    """Sixteen clusters of the embeddings after three rounds, with their spread.
+
+    The first centroids are the vectors whose ids have the smallest digests, so reruns agree.
+    """
+    vectors = whole_vectors(text_table(spark, folder, "embeddings").select("vec_id", "embedding"), "embedding", dims=64, scale=64)
+    drawn = F.sha2(F.concat(F.lit("1:"), F.col("vec_id").cast("string")).cast("binary"), 256)
+    first = vectors.orderBy(drawn.asc_nulls_last(), "embedding").limit(16).collect()
+    found = cluster_vectors(vectors, [r["embedding"] for r in first], rounds=3, vector="embedding")
+    inertia = {r["cluster"]: r["total"] for r in found.vectors.groupBy("cluster").agg(F.sum("distance").alias("total")).collect()}
+    digests = [hashlib.sha256(",".join(map(str, c)).encode()).hexdigest() for c in found.centroids]
+    spread = spark.createDataFrame([(c, total, sum(inertia.values()), digests[c]) for c, total in inertia.items()],
+                                   "cluster int, cluster_inertia long, inertia long, centroid_sha256 string")
+    return found.vectors.join(F.broadcast(spread), "cluster").select(
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
