@@ -69,11 +69,11 @@ def _pieces() -> Column:
 
 
 def with_fingerprint(texts: DataFrame) -> DataFrame:
-    """``texts`` (binary ``content``, its ``n_bytes`` and others) with ``fingerprint``.
+    """``texts`` (binary ``content``, its ``n_bytes``, ``long`` and others) with ``fingerprint``.
 
-    Texts of more than one piece are hashed piece by piece in tasks of their own.
+    ``long`` texts are hashed piece by piece in tasks of their own; all others have one piece.
     """
-    one = F.col("n_bytes") <= PIECE_BYTES
+    one = ~F.col("long")
     short = texts.where(one).withColumn("values", piece_values("content", F.lit(0)))
     # Long texts that share a checksum share a fingerprint; the comparison tells them apart if they differ.
     long = texts.where(~one).withColumn("checksum", F.xxhash64("content"))
@@ -82,8 +82,8 @@ def with_fingerprint(texts: DataFrame) -> DataFrame:
     hashed = pieces.withColumn("values", piece_values("piece", after)).groupBy("checksum", "n_bytes", "at").agg(
         F.max("values").alias("values")).groupBy("checksum", "n_bytes").agg(
         _joined(F.sum("values.a"), F.sum("values.b")).alias("fingerprint"))
-    return short.withColumn("fingerprint", _joined(F.col("values.a"), F.col("values.b"))).drop("values").unionByName(
-        long.join(hashed, ["checksum", "n_bytes"]).drop("checksum"))
+    return short.withColumn("fingerprint", _joined(F.col("values.a"), F.col("values.b"))).drop("values", "long").unionByName(
+        long.join(hashed, ["checksum", "n_bytes"]).drop("checksum", "long"))
 
 
 def differing_groups(texts: DataFrame, repeated: DataFrame) -> DataFrame:
@@ -106,7 +106,9 @@ def exact_copies(docs: DataFrame, key: str = "doc_id", text: str = "text", finge
     stays; rows without a key only stay if no row with one has their text.
     Texts of any length are compared whole; an empty table gives no rows.
     """
-    read = docs.select(F.col(key).alias("key"), one_spaced(F.col(text)).cast("binary").alias("content"),
+    # The length as stored bounds that of the content and is known without reading the text through.
+    stored = F.coalesce(F.octet_length(text), F.lit(0))
+    read = docs.select(F.col(key).alias("key"), (stored > PIECE_BYTES).alias("long"), one_spaced(F.col(text)).cast("binary").alias("content"),
                        F.struct(F.lit(0).alias("_"), *[c.alias(n) for n, c in carried.items()]).alias("carried"))
     texts = fingerprinted(read.withColumn("n_bytes", F.octet_length("content").cast("long")))
     columns = ["key", "carried", "fingerprint", "n_bytes"]
