@@ -10,7 +10,7 @@ them, each step one distributed aggregation.
 Documents of one source and size are interchangeable, so everything up to the
 final choice of documents runs on counts per (source, size).  Rates become
 whole copies by largest remainders, and leftover words go to short documents,
-so a source misses its target by less than a small document's size.
+so a source misses its target by half of a small document's size at most.
 """
 
 from __future__ import annotations
@@ -98,16 +98,25 @@ def round_rates(cells: DataFrame, tilts: DataFrame, max_copies: int = MAX_COPIES
         "rest", expected - F.col("copies"))
     source, size = Window.partitionBy("part"), F.col("size")
 
-    def fill(df: DataFrame, *order: Column) -> DataFrame:
-        """One more copy for the cells, in the given order, whose words still fit under the target."""
-        free = F.col("target") - F.sum(F.col("copies") * size).over(source)
-        able = (size > 0) & (F.col("copies") < F.col("n") * max_copies)
-        running = source.orderBy(*order, size).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        taken = F.sum(F.when(able, size).otherwise(0)).over(running)
-        return df.withColumn("more", (able & (taken <= free)).cast("int")).withColumn(
-            "copies", F.col("copies") + F.col("more"))
-
-    return fill(fill(whole, F.col("rest").desc()), size.asc()).select("part", "size", "n", "copies")
+    free = F.col("target") - F.sum(F.col("copies") * size).over(source)
+    spare = F.when(size > 0, F.col("n") * max_copies - F.col("copies")).otherwise(0)
+
+    # One more copy for the cells with the largest rests, as long as their words fit under the target.
+    running = source.orderBy(F.col("rest").desc(), size).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    taken = F.sum(F.when(spare > 0, size).otherwise(0)).over(running)
+    nearly = whole.withColumn("more", ((spare > 0) & (taken <= free)).cast("int")).withColumn(
+        "copies", F.col("copies") + F.col("more"))
+
+    # What is left goes to the shortest documents, each as often as it may be taken.
+    before = F.coalesce(F.sum(spare * size).over(source.orderBy(size).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    fits = F.coalesce(F.floor(F.try_divide(free - before, size)), F.lit(0))
+    filled = nearly.withColumn("more", F.greatest(F.lit(0), F.least(spare, fits))).withColumn(
+        "copies", F.col("copies") + F.col("more"))
+    # The smallest document with copies to spare may pass the target where that ends nearer to it.
+    over = F.when(spare > 0, size)
+    short = filled.withColumn("short", free).withColumn("next", F.min(over).over(source))
+    last = F.coalesce((over == F.col("next")) & (F.abs(F.col("next") - F.col("short")) < F.col("short")), F.lit(False))
+    return short.withColumn("copies", F.col("copies") + last.cast("int")).select("part", "size", "n", "copies")
 
 
 def mix_sources(docs: DataFrame, text: str = "text", source: str = "source", key: str = "doc_id",

@@ -167,3 +167,14 @@ def test_scores_learn_from_every_document(spark):
     rows = [(i, "the cat sat on the mat and " * 100) for i in range(110, 122)] + [(190, "mat the and on sat cat the " * 100)]
     got = {r.doc_id: r.lm for r in with_lm_score(spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)).collect()}
     assert (got[110].log_likelihood - got[190].log_likelihood) / got[110].n_tokens > 0.5
+
+
+def test_mix_of_small_sources_ends_near_its_targets(spark):
+    sizes = {"a": [120], "b": [7, 300], "c": [50, 50, 400], "d": [3, 3, 90, 90]}
+    rows = [(100 * ord(source) + i, "word " * n, source) for source, found in sizes.items() for i, n in enumerate(found)]
+    mixed = mix_sources(spark.createDataFrame(rows, "doc_id long, text string, source string")).collect()
+    for source, found in sizes.items():
+        mine = [r for r in mixed if r.doc_id // 100 == ord(source)]
+        short = mine[0].target - sum(r["size"] * r.copies for r in mine)
+        spare = [r["size"] for r in mine if r.copies < 3]
+        assert -max(found) / 2 <= short and (not spare or short <= min(spare) / 2)
