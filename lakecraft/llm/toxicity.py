@@ -14,19 +14,25 @@ are exact.  Their distance-weighted vote is calibrated on the examples
 themselves, each left out of its own vote.
 
 Learning uses at most about ``max_examples`` labelled texts; document
-frequencies come from all documents and every text is scored whole.
+frequencies come from all documents and every text is scored whole.  The index
+is built in a task; the driver only passes it on, packed.
 """
 
 from __future__ import annotations
 
+import pickle
+import zlib
 from collections import Counter
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from lakecraft.llm.storage import durable
 from lakecraft.llm.words import plain_words
 
 BLOCK = 64
@@ -113,13 +119,11 @@ class ExampleIndex:
         """Share of toxic neighbours, each weighted by its closeness, with one
         vote at the base rate so that a single distant neighbour decides little."""
         votes = np.array([1 / (1.05 - c) for c, _ in near])
-        labels = np.array([self.toxic[i] for _, i in near])
+        labels = np.array([self.toxic[i] for _, i in near], float)
         return float((votes @ labels + self.base_rate) / (votes.sum() + 1))
 
     def score(self, text: bytes | None) -> tuple[float, list]:
         near = self.nearest(text)
-        if not near:
-            return 0.0, []
         slope, shift = self.calibration
         value = 1 / (1 + np.exp(-(slope * _logit(self.vote(near)) + shift)))
         return float(value), [(self.ids[i], c, int(self.toxic[i])) for c, i in near]
@@ -182,8 +186,8 @@ def build_index(ids: list[str], texts: list[bytes], toxic: np.ndarray, numbers:
 
 
 def train_toxicity_index(docs: DataFrame, labels: DataFrame, text: str = "text", key: str = "doc_id",
-                         label: str = "toxic", max_examples: int = 8000) -> ExampleIndex | None:
-    """Learn from about ``max_examples`` labelled documents, chosen by a hash of
+                         label: str = "toxic", max_examples: int = 8000) -> bytes | None:
+    """A packed ``ExampleIndex`` learned from about ``max_examples`` labelled documents, chosen by a hash of
     their key.  A key labelled more than once counts as toxic if any label says
     so, and copies of a text count once; null keys and labels are left out.  None if no labelled text is left."""
     known = labels.where(F.col(key).isNotNull() & F.col(label).isNotNull()).groupBy(F.col(key).alias("key")).agg(
@@ -191,44 +195,65 @@ def train_toxicity_index(docs: DataFrame, labels: DataFrame, text: str = "text",
     share = max_examples / max(1, known.count())
     chosen = known.where(F.pmod(F.xxhash64("key", F.lit(29)), F.lit(1 << 30)) < F.lit(share * (1 << 30)))
     texts = docs.select(F.col(key).alias("key"), F.col(text).cast("binary").alias("content")).where(F.col("content").isNotNull())
-    rows = texts.join(F.broadcast(chosen), "key").groupBy("content").agg(
-        F.min("key").alias("key"), F.max("toxic").alias("toxic")).toPandas().sort_values(["key", "content"])
-    if not len(rows):
+    examples = durable(texts.join(F.broadcast(chosen), "key").groupBy("content").agg(
+        F.min("key").cast("string").alias("key"), F.max("toxic").cast("double").alias("toxic")))
+    numbers = _in_one_task(examples, lambda rows: number_words(rows["content"]))
+    if numbers is None:
         return None
-    examples, toxic = [bytes(t) for t in rows["content"]], rows["toxic"].to_numpy(np.float64)
-    numbers = number_words(examples)
     frequencies, n_docs = document_frequencies(docs, text, numbers)
-    return build_index([str(k) for k in rows["key"]], examples, toxic, numbers, frequencies, n_docs)
+    shared = docs.sparkSession.sparkContext.broadcast((numbers, frequencies))
+    return _in_one_task(examples, lambda rows: build_index(
+        list(rows["key"]), list(rows["content"]), rows["toxic"].to_numpy(), _unpacked(shared.value[0]), shared.value[1], n_docs))
 
 
-def document_frequencies(docs: DataFrame, text: str, numbers: dict[bytes, int]) -> tuple[np.ndarray, int]:
-    """In how many documents each numbered word occurs, and the number of documents."""
-    shared = docs.sparkSession.sparkContext.broadcast(numbers)
+def _in_one_task(rows: DataFrame, work: Callable[[pd.DataFrame], object]) -> bytes | None:
+    """What ``work`` makes of all ``rows``, a sample of bounded size, packed; None without rows."""
+    def run(batches):
+        found = [batch for batch in batches if len(batch)]
+        if found:
+            frame = pd.concat(found).sort_values(["key", "content"], ignore_index=True)
+            yield pd.DataFrame({"made": [zlib.compress(pickle.dumps(work(frame)), 1)]})
+
+    made = rows.repartition(1).mapInPandas(run, "made binary").collect()
+    return bytes(made[0]["made"]) if made else None
+
+
+@lru_cache(maxsize=2)
+def _unpacked(packed: bytes):
+    return pickle.loads(zlib.decompress(packed))
+
+
+def document_frequencies(docs: DataFrame, text: str, packed_numbers: bytes) -> tuple[np.ndarray, int]:
+    """In how many documents each numbered word occurs, from the most widely used
+    example word down, and the number of documents."""
+    shared = docs.sparkSession.sparkContext.broadcast(packed_numbers)
 
     def count(batches):
-        # The last place counts the documents.
-        counts = np.zeros(len(shared.value) + 1, np.int64)
+        # Place 0 counts the documents, place k + 1 those with word k.
+        numbers = _unpacked(shared.value)
+        counts = np.zeros(len(numbers) + 1, np.int64)
         for batch in batches:
-            counts[-1] += len(batch)
+            counts[0] += len(batch)
             for content in batch["content"]:
-                counts[known_words(content, shared.value)[0]] += 1
+                counts[known_words(content, numbers)[0] + 1] += 1
         used = np.flatnonzero(counts)
         yield pd.DataFrame({"word": used, "n": counts[used]})
 
     partial = docs.select(F.col(text).cast("binary").alias("content")).mapInPandas(count, "word int, n long")
     got = partial.groupBy("word").agg(F.sum("n").alias("n")).toPandas()
-    totals = np.zeros(len(numbers) + 1, np.int64)
+    totals = np.zeros(got["word"].max() + 1, np.int64)
     totals[got["word"]] = got["n"]
-    return totals[:-1], int(totals[-1])
+    return totals[1:], int(totals[0])
 
 
-def with_toxicity(docs: DataFrame, index: ExampleIndex | None, text: str = "text",
+def with_toxicity(docs: DataFrame, index: bytes | None, text: str = "text",
                   into: str = "toxicity") -> DataFrame:
     """``docs`` with a struct column ``into``: ``score``, the probability of a
     toxic label, and ``evidence``, the nearest labelled examples.
 
     Texts that share no word with any example, null and empty ones included,
-    have no evidence and score 0, as does every text without an index.  A
+    have no evidence and score as the examples do on average; without an index
+    every text scores 0.  A
     column already named ``into`` is replaced.
     """
     if index is None:
@@ -239,7 +264,7 @@ def with_toxicity(docs: DataFrame, index: ExampleIndex | None, text: str = "text
     def score(texts: pd.Series) -> pd.DataFrame:
         rows = []
         for content in texts:
-            value, near = shared.value.score(content)
+            value, near = _unpacked(shared.value).score(content)
             rows.append((value, [{"id": i, "similarity": c, "toxic": t} for i, c, t in near]))
         return pd.DataFrame(rows, columns=["score", "evidence"])
 
