@@ -23,6 +23,7 @@ from lakecraft.session import new_run_dir
 # Texts whose language is less certain than this are rejected.
 LANGUAGE_SCORE = 0.5
 VERDICT = "_stage_verdict"
+ROW = "_stage_row"
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -39,14 +40,19 @@ def not_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     return with_toxicity(docs, index, into=VERDICT).where(F.col(VERDICT)["score"] < TOXIC_SCORE).drop(VERDICT)
 
 
+def _with_row(docs: DataFrame) -> DataFrame:
+    """``docs`` with a key that only rows with equal id and text share; it sorts by id, rows without one last."""
+    number = F.coalesce(F.lpad(F.col("doc_id").cast("string"), 20, "0"), F.lit("~"))
+    return docs.withColumn(ROW, F.concat_ws(":", number, F.hex(F.xxhash64("text"))))
+
+
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each near-duplicate group, the one with the
-    smallest id; of rows that repeat this id, one stays.  Documents without an
-    id all stay."""
-    groups = near_duplicate_groups(docs)
-    kept = groups.where(F.col("doc_id") == F.col("component_id")).select("doc_id").distinct()
-    named = docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-    return named.unionByName(docs.where("doc_id IS NULL"))
+    smallest id; one without an id only if none of the group has one.  Of rows that repeat
+    id and text, one stays; different texts that share an id are documents of their own."""
+    rows = _with_row(docs)
+    kept = near_duplicate_groups(rows, key=ROW).where(F.col(ROW) == F.col("component_id")).select(ROW).distinct()
+    return rows.join(kept, ROW, "left_semi").dropDuplicates([ROW]).drop(ROW)
 
 
 def no_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,12 +63,12 @@ def no_benchmark_text(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 def target_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The training mix: every document as often as its source's target asks,
-    numbered by ``copy_no``; documents that are not taken are left out.
-    Documents without an id stay once."""
-    taken = mix_sources(docs).where("copies > 0").select("doc_id", F.explode(
-        F.sequence(F.lit(1), F.col("copies").cast("int"))).alias("copy_no"))
-    unnamed = docs.where("doc_id IS NULL").withColumn("copy_no", F.lit(1))
-    return docs.join(taken, "doc_id").unionByName(unnamed)
+    numbered by ``copy_no`` (a column of that name is replaced); documents that
+    are not taken are left out.  Rows that repeat id and text share their copies."""
+    rows = _with_row(docs.drop("copy_no"))
+    taken = mix_sources(rows, key=ROW).groupBy(ROW).agg(F.sum("copies").alias("copies")).where("copies > 0")
+    numbered = taken.select(ROW, F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))).alias("copy_no"))
+    return rows.dropDuplicates([ROW]).join(numbered, ROW).drop(ROW)
 
 
 STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] = [
