@@ -59,8 +59,9 @@ def corrected_marts(spark: SparkSession, folder: str) -> DataFrame:
     stored = {}
 
     def store(name: str, mart: DataFrame) -> None:
-        warehouse.write("corrected", name, mart)
-        stored[name] = spark.read.parquet(warehouse.path("corrected", name))
+        """Later marts read earlier ones, so each is stored as a layer of its own."""
+        warehouse.write(f"corrected_{name}", {name: mart})
+        stored[name] = spark.read.parquet(warehouse.path(f"corrected_{name}", name))
 
     store("vehicle_usage", corrected.unit_sales(silver.vehicles, silver.sales, gold.vehicle_usage))
     store("sales_with_ratings", corrected.rated_sales(gold.enriched_sales, stored["vehicle_usage"]))

@@ -1,8 +1,8 @@
 """Layer builds: store silver and gold tables and gate gold on silver checks.
 
-A warehouse is a folder with one sub-folder per layer; each table is a
-Parquet folder replaced as a whole on every build, so running a build twice
-on the same input leaves the same tables.  The gated build stores check
+A warehouse is a folder with one sub-folder per layer; a build replaces all
+tables of a layer at once, so running it twice on the same input leaves the
+same tables.  The gated build stores check
 results with the run time and never touches gold when a silver check fails.
 """
 
@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+import uuid
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 from lakecraft.plans.layers import Layer, gold_from_silver, silver_from_bronze, stored_layer
 from lakecraft.plans.quality import run_gold_suite, run_silver_suite
 from lakecraft.plans.silver import SILVER_MODELS
+from lakecraft.sources.paths import exists, list_dirs, rename
 from lakecraft.sources.tables import Bronze
 
 GOLD_TABLES = ("customers_gold", "customer_lifetime_value", "customer_segmentation", "enriched_sales",
@@ -29,23 +31,44 @@ CONCURRENT_WRITES = 4
 
 
 class Warehouse:
-    """Folder layout of stored layers: ``<root>/<layer>/<table>``."""
+    """Stored layers: ``<root>/<layer>/version=<n>/<table>``.
+
+    The newest version of a layer is the current one.  All tables of a version
+    are written aside and one rename makes them current together, so a build
+    that stops half-way leaves the layer as it was, and readers of an earlier
+    version keep their files.
+    """
 
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
 
-    def path(self, layer: str, table: str) -> str:
-        return os.path.join(self.root, layer, table)
+    def version(self, layer: str) -> int:
+        """Number of the current version, 0 if the layer was never stored."""
+        found = [int(name.split("=")[1]) for name in list_dirs(self.spark, os.path.join(self.root, layer)) if name.startswith("version=")]
+        return max(found, default=0)
 
-    def write(self, layer: str, table: str, df: DataFrame, if_exists: str = "replace") -> None:
-        """Store ``df`` as ``layer/table``: ``replace`` an earlier version, or
-        ``refuse`` (raise) when the table already exists."""
-        mode = {"replace": "overwrite", "refuse": "errorifexists"}[if_exists]
-        df.write.mode(mode).parquet(self.path(layer, table))
+    def path(self, layer: str, table: str) -> str:
+        return os.path.join(self.root, layer, f"version={self.version(layer)}", table)
+
+    def write(self, layer: str, tables: dict[str, DataFrame], if_exists: str = "replace") -> None:
+        """Store independent ``tables`` as the new version of ``layer``, or ``refuse``
+        (raise) when the layer already exists.  They are written by concurrent Spark
+        jobs, since small tables alone cannot keep a cluster busy."""
+        version = self.version(layer)
+        if version and if_exists == "refuse":
+            raise FileExistsError(f"{layer} is already stored")
+        staged = os.path.join(self.root, "_staging", uuid.uuid4().hex)
+        with ThreadPoolExecutor(max_workers=CONCURRENT_WRITES) as pool:
+            for done in [pool.submit(df.write.parquet, os.path.join(staged, name)) for name, df in tables.items()]:
+                done.result()
+        final = os.path.join(self.root, layer, f"version={version + 1}")
+        if exists(self.spark, final) or not rename(self.spark, staged, final):
+            raise RuntimeError(f"another build stored {layer} at the same time")
 
     def layer(self, layer: str, names) -> Layer:
-        return stored_layer(self.spark, os.path.join(self.root, layer), list(names))
+        folder = os.path.join(self.root, layer, f"version={self.version(layer)}")
+        return stored_layer(self.spark, folder, list(names))
 
     def row_counts(self, layer: str, names) -> DataFrame:
         """Rows stored per table, one small aggregate per table, unioned."""
@@ -58,18 +81,10 @@ class Warehouse:
         return out
 
 
-def write_all(warehouse: Warehouse, layer: str, tables: dict[str, DataFrame]) -> None:
-    """Store independent tables with concurrent Spark jobs (small tables alone
-    cannot keep a cluster busy); the first failure is raised."""
-    with ThreadPoolExecutor(max_workers=CONCURRENT_WRITES) as pool:
-        for done in [pool.submit(warehouse.write, layer, name, df) for name, df in tables.items()]:
-            done.result()
-
-
 def build_silver(bronze: Bronze, warehouse: Warehouse) -> DataFrame:
     """Store the seven silver models; returns rows stored per table."""
     silver = silver_from_bronze(bronze)
-    write_all(warehouse, "silver", {name: silver.table(name) for name in SILVER_MODELS})
+    warehouse.write("silver", {name: silver.table(name) for name in SILVER_MODELS})
     return warehouse.row_counts("silver", list(SILVER_MODELS))
 
 
@@ -77,7 +92,7 @@ def build_gold(warehouse: Warehouse) -> DataFrame:
     """Store the seven marts from stored silver and define the three views."""
     silver = warehouse.layer("silver", list(SILVER_MODELS))
     gold = gold_from_silver(silver)
-    write_all(warehouse, "gold", {name: gold.table(name) for name in GOLD_TABLES})
+    warehouse.write("gold", {name: gold.table(name) for name in GOLD_TABLES})
     stored = stored_gold(warehouse)
     for name in GOLD_VIEWS:
         stored.table(name).createOrReplaceTempView(name)
