@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 
 from lakecraft.jobs.context import lakehouse
 from lakecraft.plans.incremental import KeyedMerge, LoadAppender
+from lakecraft.plans.incremental_marts import CUSTOMER_VALUE, STATION_USE, IncrementalMart
+from lakecraft.plans.silver import main_rows
 from lakecraft.session import new_run_dir, shared_dir
 from lakecraft.streaming.hourly_energy import HourlyEnergyStream
 
@@ -48,6 +50,22 @@ def upsert_customers(spark: SparkSession, folder: str) -> DataFrame:
     return _upsert(spark, folder, "customers")
 
 
+def update_marts(spark: SparkSession, folder: str, root: str) -> list[IncrementalMart]:
+    """Customer value and station use under ``root``, current with every load of ``folder``."""
+    bronze = lakehouse(spark, folder).bronze
+    value = IncrementalMart(spark, os.path.join(root, CUSTOMER_VALUE.name), CUSTOMER_VALUE)
+    value.run(bronze.customers, bronze.vehicle_sales)
+    use = IncrementalMart(spark, os.path.join(root, STATION_USE.name), STATION_USE)
+    use.run(main_rows(bronze.stations, bronze.load_log, "stations"), bronze.charging_sessions)
+    return [value, use]
+
+
+def incremental_marts(spark: SparkSession, folder: str) -> DataFrame:
+    """Every changed figure of both marts, load by load."""
+    value, use = update_marts(spark, folder, new_run_dir(spark, "marts"))
+    return value.changes().unionByName(use.changes())
+
+
 def stream_station_hourly_energy(spark: SparkSession, folder: str) -> DataFrame:
     """Load the session bronze target, stream it, and return the hourly result."""
     shared_dir(spark)

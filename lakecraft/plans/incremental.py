@@ -8,11 +8,12 @@ the set of committed partitions *is* the progress.  A restart (or a re-run
 with nothing new) skips committed loads; an interrupted batch is written
 again from scratch.
 
-``KeyedMerge`` keeps the current state of a keyed table: each merge unions
-the previous state with the new loads and keeps the newest row per key, and
-writes the result as a new generation.  Because the newest row is chosen by
-load time, merging loads one at a time gives the same state as merging them
-all at once, and merging a load twice changes nothing.
+``KeyedMerge`` keeps the current state of a keyed table in hash buckets.  A
+merge rewrites only the buckets that hold keys of the new loads; the new files,
+the list of merged loads and the list of current buckets become visible
+together by one rename.  Because the newest row is chosen by load time, merging
+loads one at a time gives the same state as merging them all at once, and
+merging a load twice changes nothing.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ import os
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -92,47 +93,83 @@ class LoadAppender:
 
 
 class KeyedMerge:
-    """Current state by key, merged from loads, stored as numbered generations."""
+    """Current state by key, merged from loads.
+
+    ``generation=<n>`` holds the buckets that merge ``n`` wrote (``rows``), all
+    loads merged so far (``loads``) and, for every bucket, the generation with
+    its current rows (``buckets``).  Older buckets stay, so readers of an
+    earlier generation are never disturbed.  The number of ``buckets`` is fixed
+    by the first merge; choose it so that one bucket suits one task.
+    """
 
     def __init__(self, spark: SparkSession, root: str, key: str | Sequence[str],
-                 order: Sequence[str] = LOAD_ORDER):
+                 order: Sequence[str] = LOAD_ORDER, buckets: int = 64):
         self.spark = spark
         self.root = root.rstrip("/")
-        self.key = key
+        self.keys = [key] if isinstance(key, str) else list(key)
         self.order = order
+        self.buckets = buckets
+
+    def generation(self) -> int:
+        """Number of the newest merge, 0 before the first."""
+        found = [int(d.split("=")[1]) for d in list_dirs(self.spark, self.root) if d.startswith("generation=")]
+        return max(found, default=0)
+
+    def _path(self, generation: int, *parts: str) -> str:
+        return os.path.join(self.root, f"generation={generation}", *parts)
+
+    def current_buckets(self) -> dict[int, int]:
+        """Generation with the current rows of each bucket, 0 for an empty bucket."""
+        newest = self.generation()
+        if not newest:
+            return dict.fromkeys(range(self.buckets), 0)
+        return {r["bucket"]: r["generation"] for r in self.spark.read.parquet(self._path(newest, "buckets")).collect()}
 
-    def _generations(self) -> list[int]:
-        return sorted(int(d.split("=")[1]) for d in list_dirs(self.spark, os.path.join(self.root, "state"))
-                      if d.startswith("generation="))
+    def _rows(self, current: dict[int, int]) -> DataFrame | None:
+        paths = [self._path(n, "rows", f"_bucket={bucket}") for bucket, n in current.items() if n]
+        return self.spark.read.parquet(*paths) if paths else None
 
     def state(self) -> DataFrame | None:
-        gens = self._generations()
-        if not gens:
-            return None
-        return self.spark.read.parquet(os.path.join(self.root, "state", f"generation={gens[-1]}"))
+        """The current row of every key; None before the first merge."""
+        return self._rows(self.current_buckets())
 
     def merged_loads(self) -> DataFrame | None:
-        path = os.path.join(self.root, "merged_loads")
-        return self.spark.read.parquet(path) if exists(self.spark, path) else None
+        newest = self.generation()
+        return self.spark.read.parquet(self._path(newest, "loads")) if newest else None
+
+    def _bucket(self, buckets: int) -> Column:
+        return F.pmod(F.xxhash64(*self.keys), F.lit(buckets)).cast("int")
+
+    def rows_for(self, changes: DataFrame) -> DataFrame | None:
+        """The current rows of the keys in ``changes``, read from their buckets only."""
+        current = self.current_buckets()
+        touched = {r[0] for r in changes.select(self._bucket(len(current))).distinct().collect()}
+        rows = self._rows({bucket: n for bucket, n in current.items() if bucket in touched})
+        return rows if rows is None else rows.join(changes.select(*self.keys).distinct(), self.keys, "left_semi")
 
     def merge(self, changes: DataFrame) -> None:
-        """Merge ``changes`` (one or more loads) into the state as a new generation.
+        """Merge ``changes`` (one or more loads) into the state.
 
         Loads already recorded as merged are ignored, so a repeated merge
         writes nothing.
         """
-        current = self.state()
         merged = self.merged_loads()
-        fresh = changes if merged is None else changes.join(
-            merged.select("_load_id").distinct(), "_load_id", "left_anti").select(*changes.columns)
-        if fresh.limit(1).count() == 0:
-            return
+        fresh = changes if merged is None else changes.join(merged, "_load_id", "left_anti").select(*changes.columns)
         loads = fresh.select("_load_id").distinct()
-        incoming = fresh if current is None else current.select(*changes.columns).unionByName(fresh)
-        gens = self._generations()
-        nxt = (gens[-1] + 1) if gens else 1
-        staged = os.path.join(self.root, "_staging", f"{nxt}-{uuid.uuid4().hex}")
-        latest_per_key(incoming, self.key, self.order).write.parquet(staged)
-        if not rename(self.spark, staged, os.path.join(self.root, "state", f"generation={nxt}")):
+        current = self.current_buckets()
+        bucket = self._bucket(len(current))
+        touched = sorted(r[0] for r in fresh.select(bucket).distinct().collect())
+        if not touched:
+            return
+        before = self._rows({b: n for b, n in current.items() if b in touched})
+        incoming = fresh if before is None else before.select(*changes.columns).unionByName(fresh)
+        # One shuffle by bucket serves both the choice of the newest rows and the files.
+        placed = incoming.withColumn("_bucket", bucket).repartition(len(touched), "_bucket")
+        number = self.generation() + 1
+        staged = os.path.join(self.root, "_staging", uuid.uuid4().hex)
+        latest_per_key(placed, ["_bucket", *self.keys], self.order).write.partitionBy("_bucket").parquet(os.path.join(staged, "rows"))
+        (loads if merged is None else merged.unionByName(loads)).coalesce(1).write.parquet(os.path.join(staged, "loads"))
+        self.spark.createDataFrame(sorted((current | dict.fromkeys(touched, number)).items()), "bucket int, generation int").coalesce(
+            1).write.parquet(os.path.join(staged, "buckets"))
+        if exists(self.spark, self._path(number)) or not rename(self.spark, staged, self._path(number)):
             raise RuntimeError("another merge committed the same generation")
-        loads.write.mode("overwrite").parquet(os.path.join(self.root, "merged_loads", f"generation={nxt}"))

@@ -49,9 +49,9 @@ def test_keyed_merge_one_load_at_a_time_equals_all_at_once(spark, folder_small):
         step.merge(sales.where(sales["_load_id"] == load))
     at_once = KeyedMerge(spark, tempfile.mkdtemp(prefix="merge-", dir="/tmp"), "id")
     at_once.merge(sales)
-    before = len(at_once._generations())
+    before = at_once.generation()
     at_once.merge(sales.where(sales["_load_id"] == loads[0]))
-    assert len(at_once._generations()) == before
+    assert at_once.generation() == before
     assert _rows(step.state(), sales.columns) == _rows(at_once.state(), sales.columns)
     pdf = sales.toPandas().sort_values(["_loaded_at", "_load_id"]).drop_duplicates("id", keep="last")
     assert len(pdf) == at_once.state().count()
@@ -62,6 +62,24 @@ def test_keyed_merge_one_load_at_a_time_equals_all_at_once(spark, folder_small):
     assert got == expected
 
 
+def test_small_load_rewrites_only_its_buckets(spark, tmp_path, monkeypatch):
+    row = lambda i, load, value: (i, value, load, dt.datetime(2024, 1, load))
+    frame = lambda rows: spark.createDataFrame(rows, "id long, value string, _load_id long, _loaded_at timestamp_ntz")
+    first = frame([row(i, 1, "old") for i in range(200)])
+    merge = KeyedMerge(spark, str(tmp_path), "id", buckets=16)
+    merge.merge(first)
+    later = first.unionByName(frame([row(7, 2, "new"), row(7, 2, "new"), row(900, 2, "new")]))
+    with monkeypatch.context() as stopped:
+        stopped.setattr("lakecraft.plans.incremental.rename", lambda *_: False)
+        with pytest.raises(RuntimeError):
+            merge.merge(later)
+    assert merge.state().where("value = 'new'").isEmpty()
+    merge.merge(later)
+    assert 1 <= sum(n == 2 for n in merge.current_buckets().values()) <= 2
+    assert {r.id: r.value for r in merge.state().collect()} == {i: "new" if i in (7, 900) else "old" for i in [*range(200), 900]}
+    assert {r.id for r in merge.rows_for(frame([row(7, 3, ""), row(-1, 3, "")])).collect()} == {7}
+
+
 def brute_hourly(pdf: pd.DataFrame, lateness=pd.Timedelta(hours=48)) -> dict:
     """The stream's definition, load by load, in plain pandas."""
     seen, out, max_start = set(), collections.defaultdict(lambda: [0, 0.0, 0]), None
