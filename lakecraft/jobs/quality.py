@@ -2,11 +2,15 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lakecraft.jobs.context import lakehouse
 from lakecraft.operators.checks import run_checks
-from lakecraft.plans import quality
+from lakecraft.plans import arrivals, quality
+from lakecraft.session import new_run_dir
 
 
 def silver_check_suite(spark: SparkSession, folder: str) -> DataFrame:
@@ -52,3 +56,20 @@ def orphan_sales(spark: SparkSession, folder: str) -> DataFrame:
     """Sales that reference no known customer."""
     lh = lakehouse(spark, folder)
     return quality.orphan_sales(lh.silver.sales, lh.silver.customers)
+
+
+def seasonal_volume_anomaly(spark: SparkSession, folder: str) -> DataFrame:
+    """Each day's sales, reviews and sessions graded against the usual level of its weekday."""
+    silver = lakehouse(spark, folder).silver
+    days = {"sales": silver.sales.select(F.col("sale_date").alias("day")),
+            "product_reviews": silver.product_reviews.select(F.col("review_date").alias("day")),
+            "charging_sessions": silver.charging_sessions.select(F.to_date("start_time").alias("day"))}
+    counts = reduce(DataFrame.unionByName, [arrivals.daily_counts(df, name) for name, df in days.items()])
+    return arrivals.seasonal_volume(counts)
+
+
+def load_distribution_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the values of each load lie from those of the load before."""
+    bronze = lakehouse(spark, folder).bronze
+    summaries = arrivals.LoadSummaries(spark, new_run_dir(spark, "load-summaries"))
+    return arrivals.load_drift(summaries.update({name: bronze.table(name) for name in arrivals.measured_columns()}))

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lakecraft.jobs.context import lakehouse
-from lakecraft.plans import reports
+from lakecraft.plans import distinct_counts, next_models, reports
+from lakecraft.session import new_run_dir
 from lakecraft.sources.tables import RAW_KEYS, RAW_TABLES
 
 
@@ -132,3 +133,16 @@ def station_peak_load(spark: SparkSession, folder: str) -> DataFrame:
     """Most simultaneous sessions per station and minutes above its chargers."""
     silver = lakehouse(spark, folder).silver
     return reports.station_peak_load(silver.stations, silver.charging_sessions)
+
+
+def distinct_counts_by_period(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct buyers and used stations per hour up to year, from summaries stored on the way."""
+    silver = lakehouse(spark, folder).silver
+    return distinct_counts.by_period(distinct_counts.store_summaries(
+        spark, new_run_dir(spark, "distinct-counts"), silver.sales, silver.charging_sessions))
+
+
+def next_model_sequences(spark: SparkSession, folder: str) -> DataFrame:
+    """Models that buyers go on to choose after the ones they already bought."""
+    silver = lakehouse(spark, folder).silver
+    return next_models.next_model_sequences(next_models.purchase_histories(silver.customers, silver.sales, silver.vehicles))

@@ -10,8 +10,6 @@ from __future__ import annotations
 
 import datetime as dt
 import os
-import uuid
-from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,14 +18,12 @@ from pyspark.sql import functions as F
 from lakecraft.plans.layers import Layer, gold_from_silver, silver_from_bronze, stored_layer
 from lakecraft.plans.quality import run_gold_suite, run_silver_suite
 from lakecraft.plans.silver import SILVER_MODELS
-from lakecraft.sources.paths import exists, list_dirs, rename
+from lakecraft.sources.commits import Commits
 from lakecraft.sources.tables import Bronze
 
 GOLD_TABLES = ("customers_gold", "customer_lifetime_value", "customer_segmentation", "enriched_sales",
                "vehicle_usage", "charging_station_utilization", "vehicle_health_analysis")
 GOLD_VIEWS = ("customer_vehicle_insights", "sales_with_ratings", "station_performance")
-# Table writes submitted at once by a build.
-CONCURRENT_WRITES = 4
 
 
 class Warehouse:
@@ -43,32 +39,24 @@ class Warehouse:
         self.spark = spark
         self.root = root.rstrip("/")
 
-    def version(self, layer: str) -> int:
-        """Number of the current version, 0 if the layer was never stored."""
-        found = [int(name.split("=")[1]) for name in list_dirs(self.spark, os.path.join(self.root, layer)) if name.startswith("version=")]
-        return max(found, default=0)
+    def versions(self, layer: str) -> Commits:
+        return Commits(self.spark, os.path.join(self.root, layer), "version")
 
     def path(self, layer: str, table: str) -> str:
-        return os.path.join(self.root, layer, f"version={self.version(layer)}", table)
+        versions = self.versions(layer)
+        return versions.path(versions.newest(), table)
 
     def write(self, layer: str, tables: dict[str, DataFrame], if_exists: str = "replace") -> None:
         """Store independent ``tables`` as the new version of ``layer``, or ``refuse``
-        (raise) when the layer already exists.  They are written by concurrent Spark
-        jobs, since small tables alone cannot keep a cluster busy."""
-        version = self.version(layer)
-        if version and if_exists == "refuse":
+        (raise) when the layer already exists."""
+        versions = self.versions(layer)
+        newest = versions.newest()
+        if newest and if_exists == "refuse":
             raise FileExistsError(f"{layer} is already stored")
-        staged = os.path.join(self.root, "_staging", uuid.uuid4().hex)
-        with ThreadPoolExecutor(max_workers=CONCURRENT_WRITES) as pool:
-            for done in [pool.submit(df.write.parquet, os.path.join(staged, name)) for name, df in tables.items()]:
-                done.result()
-        final = os.path.join(self.root, layer, f"version={version + 1}")
-        if exists(self.spark, final) or not rename(self.spark, staged, final):
-            raise RuntimeError(f"another build stored {layer} at the same time")
+        versions.commit({name: df.write for name, df in tables.items()}, newest + 1)
 
     def layer(self, layer: str, names) -> Layer:
-        folder = os.path.join(self.root, layer, f"version={self.version(layer)}")
-        return stored_layer(self.spark, folder, list(names))
+        return stored_layer(self.spark, self.path(layer, ""), list(names))
 
     def row_counts(self, layer: str, names) -> DataFrame:
         """Rows stored per table, one small aggregate per table, unioned."""

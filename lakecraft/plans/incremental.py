@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from lakecraft.operators.current_state import LOAD_ORDER, latest_per_key
+from lakecraft.sources.commits import Commits
 from lakecraft.sources.paths import exists, list_dirs, rename
 
 
@@ -105,28 +106,20 @@ class KeyedMerge:
     def __init__(self, spark: SparkSession, root: str, key: str | Sequence[str],
                  order: Sequence[str] = LOAD_ORDER, buckets: int = 64):
         self.spark = spark
-        self.root = root.rstrip("/")
+        self.merges = Commits(spark, root, "generation")
         self.keys = [key] if isinstance(key, str) else list(key)
         self.order = order
         self.buckets = buckets
 
-    def generation(self) -> int:
-        """Number of the newest merge, 0 before the first."""
-        found = [int(d.split("=")[1]) for d in list_dirs(self.spark, self.root) if d.startswith("generation=")]
-        return max(found, default=0)
-
-    def _path(self, generation: int, *parts: str) -> str:
-        return os.path.join(self.root, f"generation={generation}", *parts)
-
     def current_buckets(self) -> dict[int, int]:
         """Generation with the current rows of each bucket, 0 for an empty bucket."""
-        newest = self.generation()
-        if not newest:
+        stored = self.merges.read_newest("buckets")
+        if stored is None:
             return dict.fromkeys(range(self.buckets), 0)
-        return {r["bucket"]: r["generation"] for r in self.spark.read.parquet(self._path(newest, "buckets")).collect()}
+        return {r["bucket"]: r["generation"] for r in stored.collect()}
 
     def _rows(self, current: dict[int, int]) -> DataFrame | None:
-        paths = [self._path(n, "rows", f"_bucket={bucket}") for bucket, n in current.items() if n]
+        paths = [self.merges.path(n, "rows", f"_bucket={bucket}") for bucket, n in current.items() if n]
         return self.spark.read.parquet(*paths) if paths else None
 
     def state(self) -> DataFrame | None:
@@ -134,8 +127,7 @@ class KeyedMerge:
         return self._rows(self.current_buckets())
 
     def merged_loads(self) -> DataFrame | None:
-        newest = self.generation()
-        return self.spark.read.parquet(self._path(newest, "loads")) if newest else None
+        return self.merges.read_newest("loads")
 
     def _bucket(self, buckets: int) -> Column:
         return F.pmod(F.xxhash64(*self.keys), F.lit(buckets)).cast("int")
@@ -165,11 +157,9 @@ class KeyedMerge:
         incoming = fresh if before is None else before.select(*changes.columns).unionByName(fresh)
         # One shuffle by bucket serves both the choice of the newest rows and the files.
         placed = incoming.withColumn("_bucket", bucket).repartition(len(touched), "_bucket")
-        number = self.generation() + 1
-        staged = os.path.join(self.root, "_staging", uuid.uuid4().hex)
-        latest_per_key(placed, ["_bucket", *self.keys], self.order).write.partitionBy("_bucket").parquet(os.path.join(staged, "rows"))
-        (loads if merged is None else merged.unionByName(loads)).coalesce(1).write.parquet(os.path.join(staged, "loads"))
-        self.spark.createDataFrame(sorted((current | dict.fromkeys(touched, number)).items()), "bucket int, generation int").coalesce(
-            1).write.parquet(os.path.join(staged, "buckets"))
-        if exists(self.spark, self._path(number)) or not rename(self.spark, staged, self._path(number)):
-            raise RuntimeError("another merge committed the same generation")
+        number = self.merges.newest() + 1
+        now = self.spark.createDataFrame(sorted((current | dict.fromkeys(touched, number)).items()), "bucket int, generation int")
+        self.merges.commit({
+            "rows": latest_per_key(placed, ["_bucket", *self.keys], self.order).write.partitionBy("_bucket"),
+            "loads": (loads if merged is None else merged.unionByName(loads)).coalesce(1).write,
+            "buckets": now.coalesce(1).write}, number)

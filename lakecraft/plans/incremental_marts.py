@@ -15,7 +15,6 @@ commits the three, so a restart goes on after the last complete run.
 from __future__ import annotations
 
 import os
-import uuid
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -26,7 +25,7 @@ from lakecraft.functions.parsing import parse_decimal
 from lakecraft.operators.current_state import LOAD_ORDER, latest_per_key
 from lakecraft.plans.incremental import KeyedMerge
 from lakecraft.session import shared_dir
-from lakecraft.sources.paths import exists, list_dirs, rename
+from lakecraft.sources.commits import Commits
 
 # Sums are kept as exact decimals, so that a retraction leaves no rounding behind.
 EXACT = "decimal(38,10)"
@@ -63,28 +62,20 @@ class IncrementalMart:
 
     def __init__(self, spark: SparkSession, root: str, spec: MartSpec):
         self.spark = spark
-        self.root = root.rstrip("/")
         self.spec = spec
-        self.facts = KeyedMerge(spark, os.path.join(self.root, "facts"), "id")
-
-    def _runs(self) -> list[int]:
-        return sorted(int(d.split("=")[1]) for d in list_dirs(self.spark, self.root) if d.startswith("run="))
-
-    def _read(self, part: str) -> DataFrame | None:
-        paths = [os.path.join(self.root, f"run={n}", part) for n in self._runs()]
-        return self.spark.read.parquet(*paths) if paths else None
+        self.runs = Commits(spark, root, "run")
+        self.facts = KeyedMerge(spark, os.path.join(root, "facts"), "id")
 
     def loads(self) -> DataFrame | None:
         """Loads that the mart covers."""
-        runs = self._runs()
-        return self.spark.read.parquet(os.path.join(self.root, f"run={runs[-1]}", "loads")) if runs else None
+        return self.runs.read_newest("loads")
 
     def changes(self) -> DataFrame | None:
         """``mart``, ``load_id``, ``entity_id`` and its new ``entries``, ``total`` and ``average``."""
-        return self._read("changes")
+        return self.runs.read("changes")
 
     def _rows(self) -> DataFrame | None:
-        rows = self._read("rows")
+        rows = self.runs.read("rows")
         return None if rows is None else latest_per_key(rows, "key", ["run"])
 
     def mart(self) -> DataFrame:
@@ -114,16 +105,14 @@ class IncrementalMart:
             return False
         shared_dir(self.spark)
         steps = self._replay(self._deltas(narrow), people.dropDuplicates(["key", "_load_id"])).checkpoint()
-        number = max(self._runs(), default=0) + 1
-        staged = os.path.join(self.root, "_staging", uuid.uuid4().hex)
-        steps.where("last").select("key", "present", "attributes", *SUMS, F.lit(number).alias("run")).write.parquet(os.path.join(staged, "rows"))
-        steps.where("affected").select(
+        number = self.runs.newest() + 1
+        changes = steps.where("affected").select(
             F.lit(spec.name).alias("mart"), F.col("at._load_id").alias("load_id"), F.col("key").alias("entity_id"),
-            "entries", _total().alias("total"), _average().alias("average")).write.parquet(os.path.join(staged, "changes"))
-        (loads if covered is None else covered.unionByName(loads)).coalesce(1).write.parquet(os.path.join(staged, "loads"))
-        final = os.path.join(self.root, f"run={number}")
-        if exists(self.spark, final) or not rename(self.spark, staged, final):
-            raise RuntimeError(f"another run changed {spec.name} at the same time")
+            "entries", _total().alias("total"), _average().alias("average"))
+        self.runs.commit({
+            "rows": steps.where("last").select("key", "present", "attributes", *SUMS, F.lit(number).alias("run")).write,
+            "changes": changes.write,
+            "loads": (loads if covered is None else covered.unionByName(loads)).coalesce(1).write}, number)
         self.facts.merge(narrow)
         return True
 

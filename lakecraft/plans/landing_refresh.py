@@ -15,17 +15,16 @@ from __future__ import annotations
 
 import datetime as dt
 import os
-import uuid
-from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakecraft.operators.current_state import latest_per_key
-from lakecraft.plans.build import CONCURRENT_WRITES, Warehouse, build_gold, build_silver
+from lakecraft.plans.build import Warehouse, build_gold, build_silver
 from lakecraft.session import shared_dir
 from lakecraft.sources import landing
-from lakecraft.sources.paths import exists, filesystem, list_dirs, rename
+from lakecraft.sources.commits import Commits
+from lakecraft.sources.paths import exists, filesystem
 from lakecraft.sources.tables import RAW_KEYS, Bronze
 
 LANDED_TABLES = tuple(landing.DECLARED_SCHEMAS)
@@ -40,20 +39,14 @@ class LandedBronze(Bronze):
 
     def __init__(self, spark: SparkSession, folder: str, root: str):
         super().__init__(spark, folder)
-        self.root = root.rstrip("/")
-
-    def batches(self) -> list[int]:
-        return sorted(int(name.split("=")[1]) for name in list_dirs(self.spark, os.path.join(self.root, "landed")))
-
-    def landed(self, *table: str) -> DataFrame | None:
-        """What all batches hold of ``table``."""
-        paths = [os.path.join(self.root, "landed", f"batch={n}", *table) for n in self.batches()]
-        return self.spark.read.parquet(*paths) if paths else None
+        self.landed = Commits(spark, os.path.join(root, "landed"), "batch")
 
     def table(self, name: str) -> DataFrame:
         """The raw table with the landed rows; within a load, a key has its last record."""
         raw = super().table(name)
-        added = self.landed("load_log") if name == "load_log" else self.landed("bronze", name) if name in LANDED_TABLES else None
+        added = None
+        if name == "load_log" or name in LANDED_TABLES:
+            added = self.landed.read("load_log" if name == "load_log" else os.path.join("bronze", name))
         if added is None:
             return raw
         if name in LANDED_TABLES and name != "vehicle_health":  # readings have no key of their own
@@ -82,7 +75,7 @@ class LandingRefresh:
         no record.  ``at`` is the load time (default: now, UTC), moved behind
         every earlier load if needed.
         """
-        known = self.bronze.landed("files")
+        known = self.bronze.landed.read("files")
         waiting = raw_files if known is None else raw_files.join(known.select("path"), "path", "left_anti")
         if waiting.isEmpty():
             return False
@@ -102,13 +95,7 @@ class LandingRefresh:
                                  ["path", "unit"], "left_semi")
             outputs["quarantine"] = outputs["quarantine"].unionByName(
                 landing.quarantine_rows(keyless.withColumn("accepted", F.lit(False))))
-        staged = os.path.join(self.root, "_staging", uuid.uuid4().hex)
-        with ThreadPoolExecutor(max_workers=CONCURRENT_WRITES) as pool:
-            for done in [pool.submit(df.write.parquet, os.path.join(staged, name)) for name, df in outputs.items()]:
-                done.result()
-        final = os.path.join(self.root, "landed", f"batch={max(self.bronze.batches(), default=0) + 1}")
-        if exists(self.spark, final) or not rename(self.spark, staged, final):
-            raise RuntimeError("another run took landing files at the same time")
+        self.bronze.landed.commit({name: df.write for name, df in outputs.items()})
         return True
 
     def _loads(self, at: dt.datetime | None) -> dict[str, dict]:
@@ -126,7 +113,7 @@ class LandingRefresh:
 
     def refresh(self) -> bool:
         """Rebuild silver and gold unless they hold every batch."""
-        mark = os.path.join(self.root, "built", f"batch={max(self.bronze.batches(), default=0)}")
+        mark = os.path.join(self.root, "built", f"batch={self.bronze.landed.newest()}")
         if exists(self.spark, mark):
             return False
         build_silver(self.bronze, self.warehouse)

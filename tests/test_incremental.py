@@ -49,9 +49,9 @@ def test_keyed_merge_one_load_at_a_time_equals_all_at_once(spark, folder_small):
         step.merge(sales.where(sales["_load_id"] == load))
     at_once = KeyedMerge(spark, tempfile.mkdtemp(prefix="merge-", dir="/tmp"), "id")
     at_once.merge(sales)
-    before = at_once.generation()
+    before = at_once.merges.newest()
     at_once.merge(sales.where(sales["_load_id"] == loads[0]))
-    assert at_once.generation() == before
+    assert at_once.merges.newest() == before
     assert _rows(step.state(), sales.columns) == _rows(at_once.state(), sales.columns)
     pdf = sales.toPandas().sort_values(["_loaded_at", "_load_id"]).drop_duplicates("id", keep="last")
     assert len(pdf) == at_once.state().count()
@@ -70,7 +70,7 @@ def test_small_load_rewrites_only_its_buckets(spark, tmp_path, monkeypatch):
     merge.merge(first)
     later = first.unionByName(frame([row(7, 2, "new"), row(7, 2, "new"), row(900, 2, "new")]))
     with monkeypatch.context() as stopped:
-        stopped.setattr("lakecraft.plans.incremental.rename", lambda *_: False)
+        stopped.setattr("lakecraft.sources.commits.rename", lambda *_: False)
         with pytest.raises(RuntimeError):
             merge.merge(later)
     assert merge.state().where("value = 'new'").isEmpty()

@@ -13,7 +13,6 @@ import pytest
 
 from lakecraft.plans.gold import CUSTOMER_LIFETIME_VALUE_SQL
 from lakecraft.plans.landing_refresh import LandingRefresh
-from lakecraft.sources import paths
 from lakecraft.sources.tables import Bronze
 from tests.compare import assert_same_rows
 from tests.conftest import data_root, duck_for
@@ -80,10 +79,10 @@ def test_later_records_replace_earlier_ones_once(spark, refresh):
     assert refresh.run(files)
     mine = lambda: [tuple(r) for r in figures(refresh).where("customer_id = 7000001").collect()]
     assert mine() == [(7000001, 24.0, 2, 12.0)]
-    rejected = refresh.bronze.landed("quarantine").collect()
+    rejected = refresh.bronze.landed.read("quarantine").collect()
     assert sorted((r.path, r.line_number) for r in rejected) == [("landing/customers/a.jsonl", 2), ("landing/sales/b.csv", 4)]
-    version = refresh.warehouse.version("gold")
-    assert not refresh.run(files) and refresh.warehouse.version("gold") == version
+    version = refresh.warehouse.versions("gold").newest()
+    assert not refresh.run(files) and refresh.warehouse.versions("gold").newest() == version
 
     more = files.unionByName(made_up(spark, ("landing/sales/0b.json", json.dumps([{"id": 901, "customer_id": 7000001, "sale_price": 6}]), 1)))
     assert refresh.take(more)  # stopped before the marts were rebuilt
@@ -96,8 +95,8 @@ def test_later_records_replace_earlier_ones_once(spark, refresh):
 def test_stop_while_writing_leaves_nothing(spark, refresh, monkeypatch):
     files = made_up(spark, ("landing/customers/a.jsonl", '{"id": 7000001}', 1))
     with monkeypatch.context() as stopped:
-        stopped.setattr("lakecraft.plans.landing_refresh.rename", lambda *_: False)
+        stopped.setattr("lakecraft.sources.commits.rename", lambda *_: False)
         with pytest.raises(RuntimeError):
             refresh.run(files)
-    assert refresh.bronze.batches() == [] and not paths.exists(spark, f"{refresh.root}/landed")
+    assert refresh.bronze.landed.numbers() == []
     assert refresh.run(files) and figures(refresh).where("customer_id = 7000001").count() == 1
