@@ -36,6 +36,13 @@ MARKS = set("ad ads advert adverts advertisement advertising sponsor sponsored p
 # Beside these the mark only describes the layout, as in "content with-sidebar".
 WRAPPERS = set("content article main post entry body page wrapper container layout with has no".split())
 LINK_WORD = "link word"
+# Elements of running text: their ids name what they say, so only class and role can mark them.
+TEXTUAL = set("h1 h2 h3 h4 h5 h6 p li dt dd blockquote pre figure figcaption td th tr table".split())
+# Elements that may lack an end tag, with those whose start ends them.
+ENDED_BY = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr"}, "td": {"td", "th", "tr"}, "th": {"td", "th", "tr"},
+            "option": {"option", "optgroup"}, "p": set(
+                "address article aside blockquote details div dl fieldset figcaption figure footer form h1 h2 h3 h4 h5 h6 header hr main "
+                "menu nav ol p pre section table ul".split())}
 
 
 class PageReader(HTMLParser):
@@ -48,7 +55,10 @@ class PageReader(HTMLParser):
         self.blocks: list[tuple[int, list[str]]] = []
         self.landmarks: list[list[int]] = []
         self.open_landmarks: list[list[int]] = []
-        self.skipped, self.skip_depth, self.links = None, 0, 0
+        self.links = 0
+        # Open elements inside the one that is left out, itself first, and how many are open around it.
+        self.left_out: list[str] = []
+        self.open = Counter()
         self.fresh = True
 
     def _left_out(self, tag: str, attrs: list) -> bool:
@@ -59,20 +69,22 @@ class PageReader(HTMLParser):
         values = dict(attrs)
         if "hidden" in values or values.get("aria-hidden") == "true" or "display:none" in (values.get("style") or "").replace(" ", ""):
             return True
-        marks = set(re.findall(r"[a-z]+", " ".join(values.get(k) or "" for k in ("class", "id", "role")).lower()))
+        marks = set(re.findall(r"[a-z]+", " ".join(
+            values.get(k) or "" for k in ("class", "role", *["id"] * (tag not in TEXTUAL))).lower()))
         return bool(marks & MARKS or "header" in marks and not self.open_landmarks) and not marks & WRAPPERS
 
     def handle_starttag(self, tag, attrs):
-        if self.skipped:
-            if tag in LANDMARKS:
-                self.skipped = None
-            else:
-                self.skip_depth += tag == self.skipped
-                return
-        elif tag not in VOID and self._left_out(tag, attrs):
-            self.skipped, self.skip_depth, self.fresh = tag, 1, True
+        if len(self.left_out) == 1 and tag in ENDED_BY.get(self.left_out[0], ()) or tag in LANDMARKS:
+            self.left_out = []
+        if self.left_out:
+            if tag not in VOID:
+                self.left_out.append(tag)
+            return
+        if tag not in VOID and self._left_out(tag, attrs):
+            self.left_out, self.fresh = [tag], True
             return
         self.tokens.append((tag, 0))
+        self.open[tag] += tag not in VOID
         self.links += tag == "a"
         self.fresh |= tag not in INLINE
         if tag in LANDMARKS:
@@ -84,12 +96,15 @@ class PageReader(HTMLParser):
             self.handle_starttag(tag, attrs)
 
     def handle_endtag(self, tag):
-        if self.skipped:
-            self.skip_depth -= tag == self.skipped
-            if self.skip_depth == 0 or tag in LANDMARKS and self.open_landmarks:
-                self.skipped = None
-            if tag not in LANDMARKS:
+        if tag in self.left_out:
+            while self.left_out.pop() != tag:
+                pass
+            return
+        if self.left_out:
+            if not self.open[tag] or tag in ENDED_BY or tag in INLINE:
                 return
+            self.left_out = []  # an element around it ends
+        self.open[tag] -= self.open[tag] > 0
         self.tokens.append(("/" + tag, 0))
         self.links = max(0, self.links - (tag == "a"))
         self.fresh |= tag not in INLINE
@@ -97,7 +112,7 @@ class PageReader(HTMLParser):
             self.open_landmarks.pop()[1] = len(self.tokens)
 
     def handle_data(self, data):
-        if self.skipped or not data:
+        if self.left_out or not data:
             return
         if self.fresh:
             self.blocks.append((len(self.tokens), []))

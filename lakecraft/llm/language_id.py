@@ -1,8 +1,9 @@
 """Language identification by multinomial logistic regression.
 
-Features are character n-grams (one to three letters; everything between two
-words is one separator), weighted by TF-IDF: the share of an n-gram among the
-text's n-grams times its inverse document frequency.  Weights are learned by
+Features are character n-grams (one to three letters of any script; everything
+between two words is one separator), hashed into a fixed number of places and
+weighted by TF-IDF: the share of an n-gram among the text's n-grams times its
+inverse document frequency.  Weights are learned by
 follow-the-regularised-leader with an elastic-net penalty, which leaves
 uninformative n-grams at exactly zero; a temperature fitted on examples kept
 out of training then calibrates the probabilities.
@@ -14,8 +15,9 @@ predictions read every text whole.
 from __future__ import annotations
 
 import pickle
-from collections import Counter
+import unicodedata
 from dataclasses import dataclass
+from functools import cache
 
 import numpy as np
 import pandas as pd
@@ -25,9 +27,12 @@ from pyspark.sql import functions as F
 UNDETERMINED = "und"
 PREDICTION_TYPE = "lang string, score double"
 
-# Letters with a class of their own; class 0 is the separator, and rarer letters fall under it.
-ALPHABET = 63
-BASE = ALPHABET + 1
+# N-grams are hashed into this many places, so no alphabet is too large or too rare.
+PLACES_LOG2 = 18
+PLACES = 1 << PLACES_LOG2
+_MIXERS = np.random.default_rng(3).integers(1, 2 ** 63, (3, 3), np.uint64) | np.uint64(1)
+# Row k leaves out the characters that an n-gram of k + 1 doesn't have.
+_LENGTHS = np.tri(3, dtype=np.uint64)
 CHUNK = 1 << 20
 # The features are shares far below one; this brings them to the scale the learner's steps expect.
 SCALE = 100.0
@@ -35,46 +40,38 @@ SCALE = 100.0
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """``table[g]`` holds the summed weights of a trigram and of the shorter
-    n-grams it begins with, one column per language."""
+    """``table`` holds the weight of each place, one column per language."""
 
     languages: list[str]
-    letters: np.ndarray
     table: np.ndarray
     bias: np.ndarray
     temperature: float
 
 
-def letter_classes(texts: list[str]) -> np.ndarray:
-    """Class of every code point: the most frequent letters of ``texts`` get their own."""
-    counts = Counter()
-    for text in texts:
-        counts.update(text.lower())
-    ranked = sorted((c for c in counts if c.isalpha()), key=lambda c: (-counts[c], c))[:ALPHABET]
-    classes = np.zeros(0x110000, np.uint8)
-    for k, c in enumerate(ranked, 1):
-        classes[ord(c)] = k
-    return classes
+@cache
+def letters() -> np.ndarray:
+    """Which code points are letters or marks on letters."""
+    return np.fromiter((unicodedata.category(chr(c))[0] in "LM" for c in range(0x110000)), bool, 0x110000)
 
 
-def trigrams(text: str, letters: np.ndarray) -> np.ndarray:
-    """Trigram number at each letter or separator; the end is padded with
-    separators, so every shorter n-gram begins exactly one trigram."""
+def ngrams(text: str) -> np.ndarray:
+    """Places of the n-grams of one to three characters (rows) that begin at
+    each letter or separator; the end is padded with separators."""
     codes = np.frombuffer(text.lower().encode("utf-32-le", "surrogatepass"), np.uint32)
-    c = letters[codes]
-    keep = c > 0
-    keep[1:] |= c[:-1] > 0
-    c = np.append(c[keep], [0, 0]).astype(np.int32)
-    return (c[:-2] * BASE + c[1:-1]) * BASE + c[2:]
+    known = letters()[codes]
+    keep = known.copy()
+    keep[1:] |= known[:-1]
+    c = np.append(np.where(known, codes, 0)[keep], [0, 0]).astype(np.uint64)
+    first, second, third = c[:-2], c[1:-1], c[2:]
+    mixed = np.stack([first * a + second * b + third * d for a, b, d in _MIXERS * _LENGTHS])
+    return ((mixed ^ (mixed >> np.uint64(31))) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - PLACES_LOG2)).astype(np.int64)
 
 
-def features(text: str, letters: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct n-grams of one to three letters and their shares in the text.
-    Bigrams and single letters are numbered after the trigrams."""
-    g = trigrams(text, letters)
-    ids, counts = np.unique(np.concatenate([g, BASE ** 3 + g // BASE, BASE ** 3 + BASE ** 2 + g // BASE ** 2]),
-                            return_counts=True)
-    return ids, (counts / max(1, len(g))).astype(np.float32)
+def features(text: str) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct places of the text's n-grams and their shares in the text."""
+    g = ngrams(text)
+    ids, counts = np.unique(g, return_counts=True)
+    return ids, (counts / max(1, g.shape[1])).astype(np.float32)
 
 
 def _softmax(z: np.ndarray) -> np.ndarray:
@@ -86,18 +83,16 @@ def fit(texts: list[str], langs: list[str], epochs: int = 4, alpha: float = 0.5,
         l1: float = 0.02, l2: float = 0.02, seed: int = 7) -> LanguageModel:
     """Train on labelled texts; every fifth example only calibrates."""
     languages = sorted(set(langs))
-    letters = letter_classes(texts)
     rng = np.random.default_rng(seed)
     order = rng.permutation(len(texts))
-    examples = [(*features(texts[i], letters), languages.index(langs[i])) for i in order]
+    examples = [(*features(texts[i]), languages.index(langs[i])) for i in order]
     held, train = examples[::5], [e for k, e in enumerate(examples) if k % 5] or examples
-    size = BASE ** 3 + BASE ** 2 + BASE
-    df = np.zeros(size)
+    df = np.zeros(PLACES)
     for ids, _, _ in train:
         df[ids] += 1
     idf = (SCALE * (np.log((1 + len(train)) / (1 + df)) + 1)).astype(np.float32)
 
-    z, n = np.zeros((size, len(languages))), np.zeros((size, len(languages)))
+    z, n = np.zeros((PLACES, len(languages))), np.zeros((PLACES, len(languages)))
     bias = np.log(np.bincount([y for _, _, y in train], minlength=len(languages)) + 1.0)
     bias -= bias.mean()
 
@@ -116,23 +111,21 @@ def fit(texts: list[str], langs: list[str], epochs: int = 4, alpha: float = 0.5,
             z[ids] += g - (np.sqrt(n[ids] + g * g) - np.sqrt(n[ids])) / alpha * w
             n[ids] += g * g
 
-    w = weights(np.arange(size)) * idf[:, None]
+    w = weights(np.arange(PLACES)) * idf[:, None]
     logits = np.array([share @ w[ids] + bias for ids, share, _ in held])
     truth = np.array([y for _, _, y in held])
     grid = np.geomspace(0.1, 100, 90)
     loss = [-np.log(_softmax(logits / t)[np.arange(len(held)), truth] + 1e-12).mean() for t in grid]
-    g = np.arange(BASE ** 3)
-    table = w[g] + w[BASE ** 3 + g // BASE] + w[BASE ** 3 + BASE ** 2 + g // BASE ** 2]
-    return LanguageModel(languages, letters, table.astype(np.float32), bias, float(grid[int(np.argmin(loss))]))
+    return LanguageModel(languages, w.astype(np.float32), bias, float(grid[int(np.argmin(loss))]))
 
 
 def predict(model: LanguageModel, text: str) -> tuple[str, float]:
     """Most probable language of a text and its probability."""
     total, n = np.zeros(len(model.languages)), 0
     for start in range(0, len(text), CHUNK):
-        g = trigrams(text[start:start + CHUNK], model.letters)
-        total += model.table[g].sum(axis=0, dtype=np.float64)
-        n += len(g)
+        g = ngrams(text[start:start + CHUNK])
+        total += model.table[g.ravel()].sum(axis=0, dtype=np.float64)
+        n += g.shape[1]
     p = _softmax((total / max(1, n) + model.bias) / model.temperature)
     best = int(np.argmax(p))
     return model.languages[best], float(p[best])

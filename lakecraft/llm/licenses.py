@@ -1,12 +1,13 @@
 """Licence texts and notices inside documents.
 
-Every line, every paragraph and the whole of a document are compared with
+Every sentence, line and paragraph and the whole of a document are compared with
 known licence wordings by the Dice coefficient of their word bigrams.  Dice
 cannot reach the threshold if the sizes differ too much, so passages whose
 length suits no template are dropped before any bigram is built, and each
 remaining one meets only the templates of a suitable size.  The same bound
 says how many of its bigrams a template can be missing, hence a few words of
 which a match must hold at least one; texts without any are not split at all.
+Numbers must agree as well, since versions of a licence often differ in nothing else.
 """
 
 from __future__ import annotations
@@ -39,6 +40,40 @@ TEMPLATES = {
         "License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any "
         "later version.",
     ],
+    "GPL-2.0": [
+        "This work is licensed under the GNU General Public License, version 2.",
+        "Licensed under the GNU General Public License v2.0.",
+        "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public "
+        "License as published by the Free Software Foundation; either version 2 of the License, or (at your option) any "
+        "later version.",
+    ],
+    "LGPL-2.1": [
+        "This library is free software; you can redistribute it and/or modify it under the terms of the GNU Lesser General "
+        "Public License as published by the Free Software Foundation; either version 2.1 of the License, or (at your option) "
+        "any later version.",
+    ],
+    "LGPL-3.0": [
+        "Licensed under the GNU Lesser General Public License v3.0.",
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Lesser General "
+        "Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) "
+        "any later version.",
+    ],
+    "AGPL-3.0": [
+        "Licensed under the GNU Affero General Public License v3.0.",
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General "
+        "Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) "
+        "any later version.",
+    ],
+    "BSD-2-Clause": ["Licensed under the BSD 2-Clause License."],
+    "EPL-2.0": [
+        "This program and the accompanying materials are made available under the terms of the Eclipse Public License 2.0 "
+        "which is available at https://www.eclipse.org/legal/epl-2.0/",
+    ],
+    "Unlicense": ["This is free and unencumbered software released into the public domain."],
+    "CC0-1.0": [
+        "To the extent possible under law, the author has waived all copyright and related or neighboring rights to this work.",
+        "Licensed under CC0 1.0.",
+    ],
     "BSD-3-Clause": [
         "Licensed under the BSD 3-Clause License.",
         "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
@@ -67,6 +102,10 @@ def template_bigrams(text: str) -> list[str]:
     return sorted({f"{a} {b}" for a, b in zip(words, words[1:])})
 
 
+def numbers_in(bigrams: list[str]) -> list[str]:
+    return sorted({word for pair in bigrams for word in pair.split() if any(map(str.isdigit, word))})
+
+
 def telling_words(bigrams: list[str], reach: float) -> set[str]:
     """Words, the longest first, that take part in more bigrams than a match can lack."""
     chosen, covered = set(), set()
@@ -97,7 +136,9 @@ def find_licenses(docs: DataFrame, text: str = "text", key: str = "doc_id", thre
     content = F.col(text)
     telling = "|".join(sorted(set().union(*[telling_words(bigrams, reach) for _, bigrams in known])))
     possible = rf"(?i)(?<![a-z0-9])(?:{telling})(?![a-z0-9])"
-    passages = F.array_distinct(F.concat(F.split(content, r"[\r\n]+"), F.split(content, r"\r?\n\s*\r?\n"), F.array(content)))
+    # Lines without a letter or number part paragraphs, those of a comment included.
+    passages = F.array_distinct(F.concat(*[F.split(content, ends) for ends in (
+        r"[\r\n]+", r"[\r\n]+|(?<=[.:;!?])\s+", r"\r?\n[^\p{L}\p{N}]*\n")], F.array(content)))
     units = docs.where(content.rlike(possible)).select(F.col(key).alias("key"), F.explode(passages).alias("passage"))
     units = units.where(F.col("passage").rlike(possible))
     # Repeated bigrams count once, so a passage has at most as many as it has words less one.
@@ -110,7 +151,7 @@ def find_licenses(docs: DataFrame, text: str = "text", key: str = "doc_id", thre
     n = F.size("bigrams")
     # Spark would repeat the comparison inside the filter below; the running number keeps it from doing so.
     scored = bigrams.select("key", "passage", F.monotonically_increasing_id().alias("unit"), F.greatest(*[
-        F.when(suits(n, len(own)), F.struct(
+        F.when(suits(n, len(own)) & (F.size(F.array_except(F.array(*map(F.lit, numbers_in(own))).cast("array<string>"), "words")) == 0), F.struct(
             (2 * F.size(F.array_intersect("bigrams", F.array(*map(F.lit, own)))) / (n + len(own))).alias("similarity"),
             F.lit(-rank).alias("rank"), F.lit(name).alias("license"))) for rank, (name, own) in enumerate(known)]).alias("best"))
     return scored.where(F.col("best.similarity") >= threshold).select(

@@ -24,12 +24,12 @@ from __future__ import annotations
 import hashlib
 import math
 from collections.abc import Iterator
-from zlib import crc32
 
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_intdigest
 
 from lakecraft.llm.components import connected_components
 from lakecraft.llm.storage import durable
@@ -60,7 +60,7 @@ def shingle_set(words: list[bytes]) -> np.ndarray:
     """Distinct hashed shingles; a shorter text is one shingle as a whole."""
     if not words:
         return np.zeros(0, np.uint64)
-    h = _mix(np.fromiter(map(crc32, words), np.uint64, len(words)) + np.uint64(1))
+    h = _mix(np.fromiter(map(xxh3_64_intdigest, words), np.uint64, len(words)))
     width = max(1, len(h) - SHINGLE_WORDS + 1)
     total = np.zeros(width, np.uint64)
     for k in range(min(SHINGLE_WORDS, len(h))):

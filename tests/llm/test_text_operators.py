@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from lakecraft.llm.chat_format import escape, format_conversations, read_back, unescape
 from lakecraft.llm.decontaminate import benchmark_overlap
 from lakecraft.llm.fingerprints import fingerprints, likeness
-from lakecraft.llm.html_text import best_stretch, learn_weights, with_main_text
+from lakecraft.llm.html_text import best_stretch, learn_weights, main_text, with_main_text
 from lakecraft.llm.language_id import train_language_model, with_language
 from lakecraft.llm.licenses import find_licenses
 from lakecraft.llm.lm_scoring import with_lm_score
@@ -178,3 +178,32 @@ def test_mix_of_small_sources_ends_near_its_targets(spark):
         short = mine[0].target - sum(r["size"] * r.copies for r in mine)
         spare = [r["size"] for r in mine if r.copies < 3]
         assert -max(found) / 2 <= short and (not spare or short <= min(spare) / 2)
+
+
+def test_licenses_inside_lines_and_by_version(spark):
+    gpl = ("This program is free software{0} you can redistribute it and/or modify\n * it under the terms of the GNU General Public License as "
+           "published by\n * the Free Software Foundation{1} either version {2} of the License, or\n * (at your option) any later version.\n")
+    texts = ["See the notes. Licensed under the Apache License, Version 2.0. Ask us for more, any time, about anything at all.",
+             "/*\n * A tool, made up for this test.\n *\n * " + gpl.format(":", ",", 3) + " *\n * It comes without any warranty at all.\n */",
+             gpl.format(";", ";", 2), gpl.format(";", ";", 2).replace("General", "Lesser General").replace(" 2 ", " 2.1 "), gpl.format(";", ";", 7)]
+    found = find_licenses(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()
+    assert {(r.doc_id, r.license) for r in found} == {(0, "Apache-2.0"), (1, "GPL-3.0"), (2, "GPL-2.0"), (3, "LGPL-2.1")}
+
+
+def test_languages_of_any_script(spark):
+    # Made-up words of five scripts, one of them in few texts.
+    scripts = {"ru": "бвгдежиклм", "hy": "բգդեզէըթժի", "he": "אבגדהוזחטי", "ka": "აბგდევზთიკ", "hi": "कखगघचछजझटठ"}
+    rows = [(100 * k + i, " ".join("".join(random.Random(i * 9 + w).choices(letters, k=5)) for w in range(20)), lang)
+            for k, (lang, letters) in enumerate(scripts.items()) for i in range(8 if lang == "ka" else 40)]
+    df = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    got = with_language(df, train_language_model(df.where("doc_id % 2 = 0"))).where("doc_id % 2 = 1").collect()
+    assert all(r.language.lang == r.lang and r.language.score > 0.5 for r in got)
+
+
+def test_page_text_with_telling_ids_and_missing_end_tags():
+    weights = {"word": 1.0, "tag": -1.0}
+    page = "<html><body><article><h2 id='share-prices-fall'>Share prices fall</h2>{}</article></body></html>"
+    assert main_text(page.format("<p>The story begins.<p class='notice'>Cookies<p>The story goes on"), weights) == (
+        "Share prices fall\nThe story begins.\nThe story goes on")
+    assert main_text(page.format("<div>One<div class='share'><p>Tell <b>all<ul><li>friends</div></div>Two"), weights) == "Share prices fall\nOne\nTwo"
+    assert main_text(page.format("<section>One<div class='share'>Tell friends</section>Two"), weights) == "Share prices fall\nOne\nTwo"
