@@ -51,8 +51,10 @@ def fit_kmeans(points: DataFrame, cols: Sequence[str], k: int = 5, seed: int = 4
     """Best of ``n_init`` seeded MLlib k-means fits, polished to a converged partition.
 
     ``points`` should be checkpointed or cached by the caller: every start
-    and every polishing step scans it.
+    and every polishing step scans it.  Without points all centres are zero.
     """
+    if points.isEmpty():
+        return [[0.0] * len(cols)] * k
     # One cached copy of the vectors serves every start; an unpersisted input
     # would make each concurrent fit cache its own copy.
     vectors = (VectorAssembler(inputCols=list(cols), outputCol="_features").transform(points)
