@@ -62,7 +62,7 @@ def test_every_change_equals_a_recount(spark, request, tmp_path, which):
     check(use.changes(), recounted(rows(stations), rows(lake.bronze.charging_sessions, "station_id", "energy_consumed_kWh", "session_duration")))
     for mart, built in ((value, lake.gold.customer_lifetime_value), (use, lake.gold.charging_station_utilization)):
         assert_same_rows(mart.mart().select(*built.columns), built.toPandas())
-        assert mart.mart().schema.simpleString() != "" and len(mart._runs()) == 1
+        assert mart.runs.numbers() == [1]
 
 
 def test_one_load_at_a_time(spark, folder_small, tmp_path, monkeypatch):
