@@ -14,6 +14,7 @@ from lakecraft.plans.incremental_marts import CUSTOMER_VALUE, STATION_USE, Incre
 from lakecraft.plans.silver import main_rows
 from lakecraft.session import new_run_dir, shared_dir
 from lakecraft.streaming.hourly_energy import HourlyEnergyStream
+from lakecraft.streaming.silent_stations import SilentStationAlerts
 
 # Relative rank error of the approximate percentiles (1 / accuracy).
 QUANTILE_ACCURACY = 10_000
@@ -76,6 +77,20 @@ def stream_station_hourly_energy(spark: SparkSession, folder: str) -> DataFrame:
     return stream.result()
 
 
+def follow_silent_stations(sessions: DataFrame, root: str) -> SilentStationAlerts:
+    """Append the waiting loads of ``sessions`` to the target under ``root`` and update the alerts after each."""
+    appender = LoadAppender(sessions.sparkSession, os.path.join(root, "bronze"))
+    alerts = SilentStationAlerts(sessions.sparkSession, appender.data_dir, os.path.join(root, "silence"))
+    alerts.run()  # a load that an earlier, stopped run appended but did not follow
+    appender.run(sessions, after_load=alerts.run)
+    return alerts
+
+
+def silent_station_alerts(spark: SparkSession, folder: str) -> DataFrame:
+    """One alert per station and time without a new session for 72 hours, raised load by load."""
+    return follow_silent_stations(lakehouse(spark, folder).bronze.charging_sessions, new_run_dir(spark, "silence")).alerts()
+
+
 def approx_session_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate p50/p90/p99 of energy and duration per station (mergeable sketches,
     so the hub station is summarised in parallel across tasks)."""

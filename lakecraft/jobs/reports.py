@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from lakecraft.jobs.context import lakehouse
-from lakecraft.plans import distinct_counts, next_models, reports
+from lakecraft.plans import demand, distinct_counts, maintenance, next_models, reports
 from lakecraft.session import new_run_dir
 from lakecraft.sources.tables import RAW_KEYS, RAW_TABLES
 
@@ -146,3 +146,14 @@ def next_model_sequences(spark: SparkSession, folder: str) -> DataFrame:
     """Models that buyers go on to choose after the ones they already bought."""
     silver = lakehouse(spark, folder).silver
     return next_models.next_model_sequences(next_models.purchase_histories(silver.customers, silver.sales, silver.vehicles))
+
+
+def station_demand_forecast(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily energy per station for the next four weeks, and for the latest four beside what was delivered."""
+    silver = lakehouse(spark, folder).silver
+    return demand.station_demand_forecast(silver.charging_sessions, silver.stations)
+
+
+def maintenance_prediction(spark: SparkSession, folder: str) -> DataFrame:
+    """Probability that each fleet vehicle needs attention within 90 days, and the outcome."""
+    return maintenance.maintenance_prediction(lakehouse(spark, folder).bronze.vehicle_health)

@@ -20,7 +20,7 @@ from __future__ import annotations
 
 import os
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -57,9 +57,13 @@ class LoadAppender:
         done = self.committed()
         return [r[self.batch_col] for r in loads if r[self.batch_col] not in done]
 
-    def run(self, source: DataFrame, max_batches: int | None = None) -> int:
+    def run(self, source: DataFrame, max_batches: int | None = None,
+            after_load: Callable[[], None] | None = None) -> int:
         """Append pending loads in order; stop after ``max_batches``. Returns loads committed.
 
+        ``after_load`` is called after each commit, for jobs that follow the
+        target load by load.
+
         The pending loads are written by one partitioned job into a private
         staging folder; each load is then committed on its own, in load
         order, by renaming its partition into the target.  A stop between
@@ -76,6 +80,8 @@ class LoadAppender:
                .write.partitionBy(self.batch_col).parquet(staging))
         for load in loads:
             self.commit(os.path.join(staging, f"{self.batch_col}={load}"), load)
+            if after_load:
+                after_load()
         return len(loads)
 
     def commit(self, staged: str, load: int) -> None:
