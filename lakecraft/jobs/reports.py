@@ -82,7 +82,8 @@ def common_health_issues(spark: SparkSession, folder: str) -> DataFrame:
 
 def price_vs_rating(spark: SparkSession, folder: str) -> DataFrame:
     """Mean price and rating per model and their correlation."""
-    return reports.price_vs_rating(lakehouse(spark, folder).gold.sales_with_ratings)
+    gold = lakehouse(spark, folder).gold
+    return reports.price_vs_rating(gold.enriched_sales, gold.vehicle_usage)
 
 
 def session_time_rollup(spark: SparkSession, folder: str) -> DataFrame:

@@ -147,17 +147,19 @@ def common_health_issues(logs: DataFrame, k: int = TOP_K) -> DataFrame:
                  ["code", "occurrences", "readings"])
 
 
-def price_vs_rating(sales_with_ratings: DataFrame) -> DataFrame:
+def price_vs_rating(enriched: DataFrame, usage: DataFrame) -> DataFrame:
     """Mean price and mean rating per model, with their correlation across models.
 
-    The per-model table has one row per distinct model name, so the
-    correlation is a window over that small result.
+    The figures are those of the sales-with-ratings view, where a sale repeats
+    for each vehicle of its model; ``rows`` counts its rows.  Sales are reduced
+    to models before the join, so nothing repeats here.  The correlation is a
+    window over that small result.
     """
-    per_model = (sales_with_ratings.where(F.col("vehicle_model").isNotNull())
-                 .groupBy("vehicle_model")
-                 .agg(F.avg("sale_price").alias("avg_price"),
-                      F.avg("average_rating").alias("avg_rating"),
-                      F.count(F.lit(1)).alias("rows")))
+    sold = enriched.where(F.col("vehicle_model").isNotNull()).groupBy("vehicle_model").agg(
+        F.avg("sale_price").alias("avg_price"), F.count(F.lit(1)).alias("sales"))
+    rated = usage.groupBy(F.col("model_name").alias("vehicle_model")).agg(
+        F.avg("average_rating").alias("avg_rating"), F.count(F.lit(1)).alias("vehicles"))
+    per_model = sold.join(rated, "vehicle_model", "left").withColumn("rows", F.col("sales") * F.coalesce("vehicles", F.lit(1)))
     both = F.col("avg_price").isNotNull() & F.col("avg_rating").isNotNull()
     x = F.when(both, F.col("avg_price"))
     y = F.when(both, F.col("avg_rating"))
