@@ -128,6 +128,32 @@ def test_kmeans_silhouette_and_davies_bouldin(spark):
     assert inertia == pytest.approx(float(own.sum()))
 
 
+def test_fits_of_several_k_share_their_steps(spark, monkeypatch):
+    cols = list(rfm.Z_FEATURES)
+    df = spark.createDataFrame([(i, *p) for i, p in enumerate(_blobs())], "customer_id long, recency_z double, "
+                               "frequency_z double, monetary_z double").checkpoint()
+    calls, lloyd = [], clustering.lloyd
+    monkeypatch.setattr(clustering, "lloyd", lambda *args: (calls.append(len(args[2])), lloyd(*args))[1])
+    two, five = clustering.fit_each_k(df, cols, [2, 5], n_init=4)
+    assert calls == [8, 2]  # all starts together, then the best of each k
+    assert len(two) == 2
+    assert np.array(sorted(five)) == pytest.approx(np.array(sorted(clustering.fit_kmeans(df, cols, 5, n_init=4))))
+
+
+def test_silhouette_copies_no_customer(spark):
+    pts, cols = _blobs(40), list(rfm.Z_FEATURES)
+    df = spark.createDataFrame([(i, *p, i // 40) for i, p in enumerate(pts)], "customer_id long, recency_z double, "
+                               "frequency_z double, monetary_z double, cluster int").checkpoint()
+    scores = clustering.silhouette_exact(df, "customer_id", cols, block_rows=30)
+    plan = scores._jdf.queryExecution().toString()
+    assert "explode" not in plan and "CartesianProduct" in plan
+    # The same scores when the points of an anchor are spread over several tasks.
+    spread = clustering.silhouette_exact(df, "customer_id", cols, block_rows=30, point_rows=50)
+    brute = _brute_silhouette(np.array(pts), np.arange(200) // 40)
+    for found in (scores, spread):
+        assert [r.silhouette for r in found.orderBy("customer_id").collect()] == pytest.approx(list(brute), abs=1e-9)
+
+
 def test_silhouette_of_a_singleton_is_zero(spark):
     df = spark.createDataFrame([(1, 0.0, 0.0, 0.0, 0), (2, 5.0, 0.0, 0.0, 1), (3, 5.1, 0.0, 0.0, 1)],
                                "customer_id long, recency_z double, frequency_z double, monetary_z double, "
