@@ -154,6 +154,17 @@ def test_silhouette_copies_no_customer(spark):
         assert [r.silhouette for r in found.orderBy("customer_id").collect()] == pytest.approx(list(brute), abs=1e-9)
 
 
+def test_silhouette_sums_of_an_anchor_are_added_up_in_its_task(spark, monkeypatch):
+    monkeypatch.setattr(clustering, "SILHOUETTE_TASKS", 1)
+    pts, cols = _blobs(40), list(rfm.Z_FEATURES)
+    df = spark.createDataFrame([(i, *p, i // 40) for i, p in enumerate(pts)], "customer_id long, recency_z double, "
+                               "frequency_z double, monetary_z double, cluster int").checkpoint()
+    scores = clustering.silhouette_exact(df, "customer_id", cols, block_rows=30, point_rows=50)
+    assert "Coalesce 7" in scores._jdf.queryExecution().toString()  # 7 anchor blocks, each with 4 point blocks
+    brute = _brute_silhouette(np.array(pts), np.arange(200) // 40)
+    assert [r.silhouette for r in scores.orderBy("customer_id").collect()] == pytest.approx(list(brute), abs=1e-9)
+
+
 def test_silhouette_of_a_singleton_is_zero(spark):
     df = spark.createDataFrame([(1, 0.0, 0.0, 0.0, 0), (2, 5.0, 0.0, 0.0, 1), (3, 5.1, 0.0, 0.0, 1)],
                                "customer_id long, recency_z double, frequency_z double, monetary_z double, "
