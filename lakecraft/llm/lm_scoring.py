@@ -15,6 +15,7 @@ from __future__ import annotations
 
 from collections import Counter
 from dataclasses import dataclass
+from itertools import repeat
 from zlib import crc32
 
 import numpy as np
@@ -31,6 +32,12 @@ UNKNOWN, EDGE = CLASSES - 1, CLASSES
 SIDES = (-2, -1, 1, 2)
 HIDDEN = 32
 BATCH, FLUSH = 512, 500_000
+# Sums of 256 exponentials up to this one fit into a 32-bit float.
+SAFE_EXPONENT = 40
+EDGES = np.full(2, EDGE, np.int16)
+ONES = np.ones(CLASSES, np.float32)
+# Number of each weight that a neighbour's class has, one row per class.
+READER_PLACES = np.arange((CLASSES + 1) * len(SIDES) * HIDDEN).reshape(CLASSES + 1, -1)
 SCORE_TYPE = "n_tokens long, log_likelihood double"
 
 
@@ -38,13 +45,15 @@ SCORE_TYPE = "n_tokens long, log_likelihood double"
 class Lexicon:
     """Class and log share of its class for each frequent word."""
 
-    words: dict[bytes, tuple[int, float]]
-    unknown: tuple[int, float]
+    numbers: dict[bytes, int]
+    classes: np.ndarray
+    shares: np.ndarray
 
     def read(self, text: bytes | None) -> tuple[np.ndarray, np.ndarray]:
-        found = [self.words.get(w, self.unknown) for w in plain_words(text)]
-        table = np.array(found, np.float64).reshape(-1, 2)
-        return table[:, 0].astype(np.int64), table[:, 1]
+        """Class and log share of each word; the last number stands for all unknown words."""
+        words = plain_words(text)
+        found = np.fromiter(map(self.numbers.get, words, repeat(len(self.numbers))), np.int32, len(words))
+        return self.classes[found], self.shares[found]
 
 
 def build_lexicon(docs: DataFrame, text: str) -> Lexicon:
@@ -73,80 +82,101 @@ def build_lexicon(docs: DataFrame, text: str) -> Lexicon:
     for word, n in top:
         mass[classes[word]] += n
     rare = max(1, distinct - len(top))
-    return Lexicon({w: (classes[w], float(np.log(n / mass[classes[w]]))) for w, n in top}, (UNKNOWN, -float(np.log(rare))))
+    shares = [np.log(n / mass[classes[w]]) for w, n in top] + [-np.log(rare)]
+    return Lexicon({w: number for number, (w, _) in enumerate(top)}, np.array([*classes.values(), UNKNOWN], np.int16), np.array(shares))
 
 
 def initial_network(seed: int = 3) -> np.ndarray:
-    """One row per input (side and class), then one per output class with its bias first."""
-    rng = np.random.default_rng(seed)
-    network = rng.normal(0, 0.1, (len(SIDES) * (CLASSES + 1) + CLASSES, HIDDEN + 1)).astype(np.float32)
-    network[-CLASSES:, 0] = 0
-    return network
-
-
-def _inputs(classes: np.ndarray) -> np.ndarray:
-    """Rows of the network that each position reads: its neighbours, by side."""
-    padded = np.concatenate([[EDGE, EDGE], classes, [EDGE, EDGE]])
-    return np.stack([k * (CLASSES + 1) + padded[2 + side:2 + side + len(classes)] for k, side in enumerate(SIDES)], axis=1)
-
-
-def _forward(network: np.ndarray, inputs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hidden values and log-probabilities of all classes."""
-    hidden = np.tanh(sum(network[inputs[:, k], 1:] for k in range(len(SIDES))))
-    logits = hidden @ network[-CLASSES:, 1:].T + network[-CLASSES:, 0]
-    logits -= logits.max(axis=1, keepdims=True)
-    return hidden, logits - np.log(np.exp(logits).sum(axis=1, keepdims=True))
-
-
-def improve(network: np.ndarray, classes: np.ndarray, inputs: np.ndarray, rate: float) -> None:
-    """One step of gradient descent on a batch of positions, in place."""
-    hidden, logp = _forward(network, inputs)
-    error = np.exp(logp)
-    error[np.arange(len(classes)), classes] -= 1
-    error *= np.float32(rate / len(classes) ** 0.5)
-    back = (error @ network[-CLASSES:, 1:]) * (1 - hidden ** 2)
-    network[-CLASSES:, 1:] -= error.T @ hidden
-    network[-CLASSES:, 0] -= error.sum(axis=0)
-    # One product adds up the steps of all positions that read the same row.
-    readers = np.zeros((len(network) - CLASSES, len(classes)), np.float32)
-    readers[inputs.T, np.arange(len(classes))] = 1
-    network[:-CLASSES, 1:] -= readers @ back
+    """All weights in one row; ``_parts`` tells what they are."""
+    drawn = np.random.default_rng(seed).normal(0, 0.1, (len(SIDES) * (CLASSES + 1) + CLASSES, HIDDEN + 1)).astype(np.float32)
+    drawn[-CLASSES:, 0] = 0
+    readers = drawn[:-CLASSES, 1:].reshape(len(SIDES), CLASSES + 1, HIDDEN).swapaxes(0, 1)
+    return np.concatenate([readers.ravel(), drawn[-CLASSES:].ravel()])
+
+
+def _parts(network: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Views of the weights, one row per class: what a neighbour adds to the
+    hidden values from each side, and the bias and weights of a prediction."""
+    split = (CLASSES + 1) * len(SIDES) * HIDDEN
+    return network[:split].reshape(CLASSES + 1, -1), network[split:].reshape(CLASSES, -1)
+
+
+def _between_edges(classes: np.ndarray) -> np.ndarray:
+    """``classes`` with the two neighbours that the first and last words lack."""
+    return np.concatenate([EDGES, classes, EDGES])
+
+
+def _forward(network: np.ndarray, around: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Hidden values after a leading 1, and scores of all classes, for all positions
+    but the two at either end of ``around``."""
+    readers, predictors = _parts(network)
+    read, n = readers.take(around, axis=0), len(around) - 4
+    hidden = np.ones((n, HIDDEN + 1), np.float32)
+    np.tanh(sum(read[2 + side:2 + side + n, k * HIDDEN:(k + 1) * HIDDEN] for k, side in enumerate(SIDES)), out=hidden[:, 1:])
+    scores = hidden @ predictors.T
+    # Hidden values lie within -1 and 1, so only large weights can lead to an overflow.
+    if np.abs(predictors).sum(axis=1).max() > SAFE_EXPONENT:
+        scores -= scores.max(axis=1, keepdims=True)
+    return hidden, scores
+
+
+def improve(network: np.ndarray, around: np.ndarray, rate: float) -> None:
+    """One step of gradient descent on a batch of positions and their neighbours, in place."""
+    readers, predictors = _parts(network)
+    hidden, error = _forward(network, around)
+    np.exp(error, out=error)
+    n, total = len(hidden), error @ ONES
+    error[np.arange(n), around[2:-2]] -= total
+    step = (np.float32(rate / n ** 0.5) / total)[:, None]
+    back = (error @ predictors[:, 1:]) * (1 - hidden[:, 1:] ** 2) * step
+    predictors -= error.T @ (hidden * step)
+    steps = np.zeros((len(around), readers.shape[1]))
+    for k, side in enumerate(SIDES):
+        steps[2 + side:2 + side + n, k * HIDDEN:(k + 1) * HIDDEN] = back
+    # Adds up the steps of all positions that read the same class.
+    readers -= np.bincount(READER_PLACES.take(around, axis=0).ravel(), steps.ravel(), readers.size).reshape(readers.shape)
 
 
 def train_network(docs: DataFrame, text: str, lexicon, rounds: int = 2, rate: float = 0.02) -> np.ndarray:
     """Train on all documents, averaging the tasks' copies after each round."""
     context, network = docs.sparkSession.sparkContext, initial_network()
-    content = docs.select(F.col(text).cast("binary").alias("content"))
+
+    def classes_only(batches):
+        for batch in batches:
+            yield pd.DataFrame({"around": [_between_edges(lexicon.value.read(t)[0]).tobytes() for t in batch["content"]]})
+
+    # Words are looked up once for all rounds.
+    sequences = durable(docs.select(F.col(text).cast("binary").alias("content")).mapInPandas(classes_only, "around binary"))
     for _ in range(rounds):
         start = context.broadcast(network)
 
         def run(batches, start=start):
             own, seen = start.value.copy(), 0
             for batch in batches:
-                for text in batch["content"]:
-                    classes, _ = lexicon.value.read(text)
-                    inputs = _inputs(classes)
-                    for at in range(0, len(classes), BATCH):
-                        improve(own, classes[at:at + BATCH], inputs[at:at + BATCH], rate)
-                    seen += len(classes)
+                for sequence in batch["around"]:
+                    around = np.frombuffer(sequence, np.int16)
+                    for at in range(0, len(around) - 4, BATCH):
+                        improve(own, around[at:at + BATCH + 4], rate)
+                    seen += len(around) - 4
             if seen:
-                yield pd.DataFrame({"row": np.arange(len(own)), "weights": list(own), "seen": float(seen)})
+                yield pd.DataFrame({"weights": [own], "seen": float(seen)})
 
-        copies = content.mapInPandas(run, "row int, weights array<float>, seen double")
-        values = copies.select("row", "seen", F.posexplode("weights").alias("place", "value"))
-        means = values.groupBy("row", "place").agg((F.sum(F.col("value") * F.col("seen")) / F.sum("seen")).alias("value")).toPandas()
+        copies = sequences.mapInPandas(run, "weights array<float>, seen double")
+        values = copies.select("seen", F.posexplode("weights").alias("place", "value"))
+        means = values.groupBy("place").agg((F.sum(F.col("value") * F.col("seen")) / F.sum("seen")).alias("value")).toPandas()
         network = network.copy()
-        network[means["row"], means["place"]] = means["value"]
+        network[means["place"]] = means["value"]
     return network
 
 
 def pseudo_likelihood(network: np.ndarray, lexicon: Lexicon, text: bytes | None) -> tuple[int, float]:
     """Number of words and the sum of their conditional log-probabilities."""
     classes, within = lexicon.read(text)
-    inputs, total = _inputs(classes), float(within.sum())
+    around, total = _between_edges(classes), float(within.sum())
     for at in range(0, len(classes), BATCH):
-        _, logp = _forward(network, inputs[at:at + BATCH])
-        total += float(logp[np.arange(len(logp)), classes[at:at + BATCH]].sum(dtype=np.float64))
+        _, scores = _forward(network, around[at:at + BATCH + 4])
+        own = scores[np.arange(len(scores)), classes[at:at + BATCH]]
+        total += float((own - np.log(np.exp(scores, out=scores) @ ONES)).sum(dtype=np.float64))
     return len(classes), total
 
 

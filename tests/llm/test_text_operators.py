@@ -7,9 +7,11 @@ from __future__ import annotations
 import random
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from lakecraft.llm import lm_scoring
 from lakecraft.llm.chat_format import escape, format_conversations, read_back, unescape
 from lakecraft.llm.decontaminate import benchmark_overlap
 from lakecraft.llm.fingerprints import fingerprints, likeness
@@ -207,3 +209,22 @@ def test_page_text_with_telling_ids_and_missing_end_tags():
         "Share prices fall\nThe story begins.\nThe story goes on")
     assert main_text(page.format("<div>One<div class='share'><p>Tell <b>all<ul><li>friends</div></div>Two"), weights) == "Share prices fall\nOne\nTwo"
     assert main_text(page.format("<section>One<div class='share'>Tell friends</section>Two"), weights) == "Share prices fall\nOne\nTwo"
+
+
+def test_training_step_follows_the_gradient():
+    classes, rate = np.array([5, 7, 5, 5, 200, 7], np.int16), 0.01
+    around = lm_scoring._between_edges(classes)
+    start = lm_scoring.initial_network()
+    after = start.copy()
+    lm_scoring.improve(after, around, rate)
+
+    def loss(place: int, by: float) -> float:
+        moved = start.copy()
+        moved[place] += by
+        scores = lm_scoring._forward(moved, around)[1].astype(float)
+        return np.log(np.exp(scores).sum(axis=1)).sum() - scores[np.arange(len(classes)), classes].sum()
+
+    gradient = (start - after) / (rate / len(classes) ** 0.5)
+    readers = start.size - lm_scoring.CLASSES * (lm_scoring.HIDDEN + 1)
+    for place in [*np.abs(gradient[:readers]).argsort()[-5:], *(readers + np.abs(gradient[readers:]).argsort()[-5:])]:
+        assert gradient[place] == pytest.approx((loss(place, 0.05) - loss(place, -0.05)) / 0.1, rel=0.02)
