@@ -32,12 +32,18 @@ UNKNOWN, EDGE = CLASSES - 1, CLASSES
 SIDES = (-2, -1, 1, 2)
 HIDDEN = 32
 BATCH, FLUSH = 512, 500_000
+# Sums over more positions than this are slower as one matrix product than as several.
+BLOCK = 112
 # Sums of 256 exponentials up to this one fit into a 32-bit float.
 SAFE_EXPONENT = 40
 EDGES = np.full(2, EDGE, np.int16)
 ONES = np.ones(CLASSES, np.float32)
-# Number of each weight that a neighbour's class has, one row per class.
-READER_PLACES = np.arange((CLASSES + 1) * len(SIDES) * HIDDEN).reshape(CLASSES + 1, -1)
+# Powers of two are computed faster than those of e.
+LOG_2 = float(np.log(2))
+BITS = 1 / LOG_2
+# Number of each pair of weights that a neighbour's class has on the first side, one row per class.
+PAIRS = HIDDEN // 2
+READER_PAIRS = np.arange(CLASSES + 1)[:, None] * len(SIDES) * PAIRS + np.arange(PAIRS)
 SCORE_TYPE = "n_tokens long, log_likelihood double"
 
 
@@ -106,16 +112,20 @@ def _between_edges(classes: np.ndarray) -> np.ndarray:
     return np.concatenate([EDGES, classes, EDGES])
 
 
-def _forward(network: np.ndarray, around: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Hidden values after a leading 1, and scores of all classes, for all positions
-    but the two at either end of ``around``."""
+def _forward(network: np.ndarray, around: np.ndarray, unit: float = 1) -> tuple[np.ndarray, np.ndarray]:
+    """Hidden values after a leading 1, and scores of all classes times ``unit``, for
+    all positions but the two at either end of ``around``."""
     readers, predictors = _parts(network)
     read, n = readers.take(around, axis=0), len(around) - 4
     hidden = np.ones((n, HIDDEN + 1), np.float32)
-    np.tanh(sum(read[2 + side:2 + side + n, k * HIDDEN:(k + 1) * HIDDEN] for k, side in enumerate(SIDES)), out=hidden[:, 1:])
-    scores = hidden @ predictors.T
+    first, second, *others = (read[2 + side:2 + side + n, k * HIDDEN:(k + 1) * HIDDEN] for k, side in enumerate(SIDES))
+    inputs = first + second
+    for other in others:
+        inputs += other
+    np.tanh(inputs, out=hidden[:, 1:])
+    scores = hidden @ np.multiply(predictors.T, unit, order="C", dtype=np.float32)
     # Hidden values lie within -1 and 1, so only large weights can lead to an overflow.
-    if np.abs(predictors).sum(axis=1).max() > SAFE_EXPONENT:
+    if (np.abs(predictors) @ ONES[:HIDDEN + 1]).max() > SAFE_EXPONENT:
         scores -= scores.max(axis=1, keepdims=True)
     return hidden, scores
 
@@ -123,18 +133,21 @@ def _forward(network: np.ndarray, around: np.ndarray) -> tuple[np.ndarray, np.nd
 def improve(network: np.ndarray, around: np.ndarray, rate: float) -> None:
     """One step of gradient descent on a batch of positions and their neighbours, in place."""
     readers, predictors = _parts(network)
-    hidden, error = _forward(network, around)
-    np.exp(error, out=error)
+    hidden, error = _forward(network, around, BITS)
+    np.exp2(error, out=error)
     n, total = len(hidden), error @ ONES
-    error[np.arange(n), around[2:-2]] -= total
+    error.reshape(-1)[np.arange(0, error.size, CLASSES) + around[2:-2]] -= total
     step = (np.float32(rate / n ** 0.5) / total)[:, None]
     back = (error @ predictors[:, 1:]) * (1 - hidden[:, 1:] ** 2) * step
-    predictors -= error.T @ (hidden * step)
-    steps = np.zeros((len(around), readers.shape[1]))
+    hidden *= step
+    for at in range(0, n, BLOCK):
+        predictors -= error[at:at + BLOCK].T @ hidden[at:at + BLOCK]
+    # Every position changes the weights of the classes it read. Two weights at a time
+    # count as one complex number, which halves the number of subtractions.
+    weights, steps = readers.reshape(-1).view(np.complex64), back.reshape(-1).view(np.complex64)
+    places = READER_PAIRS.take(around, axis=0)
     for k, side in enumerate(SIDES):
-        steps[2 + side:2 + side + n, k * HIDDEN:(k + 1) * HIDDEN] = back
-    # Adds up the steps of all positions that read the same class.
-    readers -= np.bincount(READER_PLACES.take(around, axis=0).ravel(), steps.ravel(), readers.size).reshape(readers.shape)
+        np.subtract.at(weights[k * PAIRS:], places[2 + side:2 + side + n].ravel(), steps)
 
 
 def train_network(docs: DataFrame, text: str, lexicon, rounds: int = 2, rate: float = 0.02) -> np.ndarray:
@@ -174,9 +187,9 @@ def pseudo_likelihood(network: np.ndarray, lexicon: Lexicon, text: bytes | None)
     classes, within = lexicon.read(text)
     around, total = _between_edges(classes), float(within.sum())
     for at in range(0, len(classes), BATCH):
-        _, scores = _forward(network, around[at:at + BATCH + 4])
-        own = scores[np.arange(len(scores)), classes[at:at + BATCH]]
-        total += float((own - np.log(np.exp(scores, out=scores) @ ONES)).sum(dtype=np.float64))
+        _, scores = _forward(network, around[at:at + BATCH + 4], BITS)
+        own = scores.reshape(-1)[np.arange(0, scores.size, CLASSES) + classes[at:at + BATCH]]
+        total += float((own - np.log2(np.exp2(scores, out=scores) @ ONES)).sum(dtype=np.float64)) * LOG_2
     return len(classes), total
 
 

@@ -228,3 +228,20 @@ def test_training_step_follows_the_gradient():
     readers = start.size - lm_scoring.CLASSES * (lm_scoring.HIDDEN + 1)
     for place in [*np.abs(gradient[:readers]).argsort()[-5:], *(readers + np.abs(gradient[readers:]).argsort()[-5:])]:
         assert gradient[place] == pytest.approx((loss(place, 0.05) - loss(place, -0.05)) / 0.1, rel=0.02)
+
+
+def test_training_step_adds_up_every_position():
+    n, rate = 300, 0.01
+    classes = np.random.default_rng(5).integers(0, 40, n).astype(np.int16)
+    around, start = lm_scoring._between_edges(classes), lm_scoring.initial_network()
+    after = start.copy()
+    lm_scoring.improve(after, around, rate)
+    hidden, scores = (values.astype(float) for values in lm_scoring._forward(start, around))
+    error = np.exp(scores) / np.exp(scores).sum(axis=1, keepdims=True) - np.eye(lm_scoring.CLASSES)[classes]
+    readers, predictors = map(np.zeros_like, lm_scoring._parts(start.astype(float)))
+    predictors += error.T @ hidden
+    back = error @ lm_scoring._parts(start)[1][:, 1:] * (1 - hidden[:, 1:] ** 2)
+    for k, side in enumerate(lm_scoring.SIDES):
+        np.add.at(readers[:, k * lm_scoring.HIDDEN:(k + 1) * lm_scoring.HIDDEN], around[2 + side:2 + side + n], back)
+    gradient = (start - after) / (rate / n ** 0.5)
+    assert np.abs(gradient - np.concatenate([readers.ravel(), predictors.ravel()])).max() < 1e-3
